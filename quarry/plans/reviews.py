@@ -581,3 +581,87 @@ SELECT b.business_id, b.name, {_ADDRESS} AS business_address,
 FROM businesses b LEFT JOIN r ON b.business_id = r.business_id
 LEFT JOIN t ON b.business_id = t.business_id LEFT JOIN c ON b.business_id = c.business_id
 """
+
+
+# ---------------------------------------------------------------------------
+# The review-site batch job: five JSON Lines sources in, nine outputs out.
+
+# Output names of the batch job and the columns each source contributes.
+REVIEW_SITE_OUTPUTS = (
+    "tip",
+    "checkin",
+    "elite_reviews",
+    "worst_businesses",
+    "best_businesses",
+    "count_reviews",
+    "most_useful",
+    "elite_user",
+    "full_review",
+)
+SOURCE_COLUMNS = {
+    "business": ["business_id", "name", "address", "city", "state", "postal_code"],
+    "user": ["user_id", "name", "elite"],
+    "review": ["review_id", "user_id", "business_id", "stars", "useful", "text", "date"],
+    "tip": ["user_id", "business_id", "text", "date"],
+    "checkin": None,
+}
+
+
+def review_site_reports(spark: SparkSession, inputs: dict, outputs: dict, as_of=None) -> DataFrame:
+    """Read the five review-site JSON Lines sources and write all nine outputs.
+
+    ``inputs`` maps business, user, review, tip and checkin to paths;
+    ``outputs`` maps each name of :data:`REVIEW_SITE_OUTPUTS` to a folder.
+    Sources are read with declared schemas and cut to the columns the
+    reports use.  The review and reviewer projections feed several outputs
+    and are persisted (memory, spilling to disk) for the duration of the
+    writes.  Every output replaces earlier content, so a failed or repeated
+    run followed by a successful one leaves the same files as one clean run.
+
+    Returns one row per output: its name and the number of rows written,
+    counted from the written files.
+    """
+    from pyspark import StorageLevel
+
+    from quarry.sources import read_json_lines
+    from quarry.sources import schemas as S
+
+    schema = {"business": S.BUSINESSES, "user": S.REVIEWERS, "review": S.REVIEWS, "tip": S.TIPS, "checkin": S.CHECKINS}
+    src = {
+        name: read_json_lines(spark, inputs[name], schema=schema[name], columns=SOURCE_COLUMNS[name])
+        for name in SOURCE_COLUMNS
+    }
+    reviews = src["review"].persist(StorageLevel.MEMORY_AND_DISK)
+    users = src["user"].persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        write_parquet_by_year(tips_by_year(src["tip"]), outputs["tip"])
+        write_parquet_by_year(last_checkin(src["checkin"]), outputs["checkin"])
+        write_report_csv(elite_review_counts(users, reviews), outputs["elite_reviews"])
+        write_report_csv(worst_businesses(reviews), outputs["worst_businesses"])
+        write_report_csv(best_businesses(reviews), outputs["best_businesses"])
+        write_report_csv(reviews_per_business(reviews), outputs["count_reviews"])
+        write_report_csv(most_useful_users(reviews), outputs["most_useful"])
+        write_report_csv(years_since_elite(users, as_of), outputs["elite_user"])
+        write_parquet_by_year(full_review(reviews, users, src["business"]), outputs["full_review"])
+    finally:
+        reviews.unpersist()
+        users.unpersist()
+    csv_schemas = {
+        "elite_reviews": ELITE_REVIEW_COUNTS_SCHEMA,
+        "worst_businesses": AVERAGE_STARS_SCHEMA,
+        "best_businesses": AVERAGE_STARS_SCHEMA,
+        "count_reviews": REVIEWS_PER_BUSINESS_SCHEMA,
+        "most_useful": MOST_USEFUL_USERS_SCHEMA,
+        "elite_user": YEARS_SINCE_ELITE_SCHEMA,
+    }
+    counts = []
+    for name in REVIEW_SITE_OUTPUTS:
+        if name in csv_schemas:
+            written = read_report_csv(spark, outputs[name], csv_schemas[name])
+        else:
+            written = spark.read.parquet(outputs[name])
+        counts.append(written.select(F.lit(name).alias("output"), F.count(F.lit(1)).alias("row_count")))
+    result = counts[0]
+    for c in counts[1:]:
+        result = result.unionByName(c)
+    return result

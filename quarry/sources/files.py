@@ -42,7 +42,7 @@ def read_json_concatenated(spark: SparkSession, path: str, schema) -> DataFrame:
     per line.
     """
     raw = spark.read.text(path, lineSep="\n}")
-    body = F.trim(F.col("value"))
+    body = F.regexp_replace(F.col("value"), r"^\s+|\s+$", "")
     doc = F.when(body.endswith("}"), body).otherwise(F.concat(body, F.lit("}")))
     parsed = (
         raw.where(F.length(body) > 0)
