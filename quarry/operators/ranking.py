@@ -41,3 +41,33 @@ def head_rows(df: DataFrame, key: str, n: int = 5) -> DataFrame:
 def argmax_row(df: DataFrame, value: str, key: str) -> DataFrame:
     """One row: the ``key`` and ``value`` of the row with the largest non-null value, ties to the smallest key."""
     return top_k(df.where(F.col(value).isNotNull()).select(key, value), value, 1, keys=[key])
+
+
+def distributed_rank(spark, df: DataFrame, order, name: str = "rank", partitions: int | None = None) -> DataFrame:
+    """Number rows 1, 2, ... in ``order`` without moving all rows into one task.
+
+    Rows are range-partitioned in ``order`` (partition i holds the i-th
+    range), numbered within each partition, and offset by the row counts of
+    all earlier partitions; only the per-partition counts, one row per
+    partition, are combined in a single step.  The sorted rows are written
+    once to the shared work folder so both passes read the same data.
+    """
+    from pyspark.sql import Window
+
+    from quarry.operators.lineage import materialize
+
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranged = df.repartitionByRange(n, *order).withColumn("_pid", F.spark_partition_id())
+    ranged = materialize(spark, ranged, "distributed_rank")
+    counts = ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
+    offsets = counts.select(
+        "_pid",
+        (F.sum("_n").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1))).alias("_off"),
+    )
+    within = Window.partitionBy("_pid").orderBy(*order)
+    numbered = ranged.withColumn("_within", F.row_number().over(within))
+    return (
+        numbered.join(offsets, "_pid")
+        .withColumn(name, (F.coalesce(F.col("_off"), F.lit(0)) + F.col("_within")).cast("long"))
+        .drop("_pid", "_within", "_off")
+    )
