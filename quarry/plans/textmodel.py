@@ -1,19 +1,25 @@
 """Predicting a review's star rating from its text.
 
-An MLlib pipeline: the text (null read as empty) is split into word tokens,
-hashed into a fixed-size term-frequency vector, weighted by inverse document
-frequency and fed to a linear regression on the stars.  Every stage is a
-distributed Spark job: hashing needs no vocabulary pass, IDF is one
+An MLlib pipeline: the text (null read as empty) is split into word tokens;
+words found in at least ``MIN_DOC_SHARE`` of the training reviews form the
+vocabulary, and each review becomes a vector of which of them it contains.
+A multinomial logistic regression gives each review a probability for each
+star rating, and the prediction is the median of that distribution, the
+rating that minimises the expected absolute error.
+
+Every stage is a distributed Spark job: the vocabulary is one word-count
 aggregate, and the regression is fitted by L-BFGS with one aggregate per
-iteration, so training grows linearly with the number of reviews.
-Predictions are clipped to the rating scale [1, 5].
+iteration, so training grows linearly with the number of reviews.  Rare
+words (invented names, typos) are left out of the vocabulary, which keeps
+the model from fitting noise when few reviews are available.
 """
 
 from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import IDF, HashingTF, RegexTokenizer
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import CountVectorizer, RegexTokenizer
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,10 +27,11 @@ from quarry.functions import parse_timestamp
 from quarry.sources import output_dir, read_table
 
 TEST_YEAR = 2022
-HASH_FEATURES = 1 << 16
-MAX_ITERATIONS = 30
-REGULARISATION = 0.1
-MIN_STARS, MAX_STARS = 1.0, 5.0
+MIN_DOC_SHARE = 0.02
+MAX_ITERATIONS = 50
+REGULARISATION = 0.01
+# The star ratings predicted, as classes 0..4 of the classifier.
+RATINGS = (1.0, 2.0, 3.0, 4.0, 5.0)
 
 
 def dated_reviews(reviews: DataFrame) -> DataFrame:
@@ -50,32 +57,43 @@ def split_by_year(dated: DataFrame, test_year: int = TEST_YEAR) -> tuple[DataFra
     return train, test
 
 
-def stars_pipeline(features: int = HASH_FEATURES) -> Pipeline:
+def stars_pipeline(min_doc_share: float = MIN_DOC_SHARE) -> Pipeline:
     return Pipeline(
         stages=[
             RegexTokenizer(inputCol="body", outputCol="tokens", pattern=r"\W+", minTokenLength=1),
-            HashingTF(inputCol="tokens", outputCol="tf", numFeatures=features),
-            IDF(inputCol="tf", outputCol="features"),
-            LinearRegression(
+            CountVectorizer(inputCol="tokens", outputCol="features", minDF=min_doc_share, binary=True),
+            LogisticRegression(
                 featuresCol="features",
-                labelCol="stars",
+                labelCol="label",
+                family="multinomial",
                 maxIter=MAX_ITERATIONS,
                 regParam=REGULARISATION,
-                elasticNetParam=0.0,
             ),
         ]
     )
 
 
+def rating_label(stars) -> F.Column:
+    """Class index 0..4 of a rating, rounding half stars and clipping to the scale."""
+    c = stars if isinstance(stars, F.Column) else F.col(stars)
+    return F.least(F.lit(len(RATINGS) - 1.0), F.greatest(F.lit(0.0), F.round(c) - RATINGS[0]))
+
+
 def fit_stars_model(train: DataFrame) -> PipelineModel:
-    return stars_pipeline().fit(train)
+    return stars_pipeline().fit(train.withColumn("label", rating_label("stars")))
+
+
+def posterior_median(probability: str = "probability") -> F.Column:
+    """The rating at which the cumulative class probability first reaches one half."""
+    p = vector_to_array(probability)
+    cumulative = [F.aggregate(F.slice(p, 1, i + 1), F.lit(0.0), lambda acc, x: acc + x) for i in range(len(RATINGS))]
+    return F.coalesce(*[F.when(c >= 0.5, F.lit(r)) for c, r in zip(cumulative, RATINGS)], F.lit(RATINGS[-1]))
 
 
 def predict_stars(model: PipelineModel, reviews: DataFrame) -> DataFrame:
-    """review_id and predicted_stars, clipped to [1, 5]."""
+    """review_id and predicted_stars, the posterior median rating in [1, 5]."""
     scored = model.transform(reviews)
-    clipped = F.least(F.lit(MAX_STARS), F.greatest(F.lit(MIN_STARS), F.col("prediction")))
-    return scored.select("review_id", clipped.alias("predicted_stars"))
+    return scored.select("review_id", posterior_median().alias("predicted_stars"))
 
 
 def review_stars_from_text(

@@ -78,3 +78,14 @@ def assert_same(spark_df, sql, root, ordered=False):
     assert len(got) == len(expected), (len(got), len(expected))
     for g, e in zip(got, expected):
         assert len(g) == len(e) and all(_same(a, b) for a, b in zip(g, e)), (g, e)
+
+
+def plan_text(df) -> str:
+    """The formatted physical plan of ``df`` as text."""
+    import contextlib
+    import io
+
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        df.explain("formatted")
+    return buf.getvalue()
