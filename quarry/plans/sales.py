@@ -301,3 +301,23 @@ SELECT * FROM (VALUES
                      ORDER BY revenue DESC, order_id LIMIT 1))
 ) AS m(metric, value)
 """
+
+
+def sales_metrics_typed_at(spark: SparkSession, root: str) -> DataFrame:
+    return sales_metrics_row(*_tables(spark, root, "products", "product_orders", "sellers"))
+
+
+SALES_METRICS_TYPED_SQL = f"""
+WITH r AS (
+  SELECT o.order_id, {_REV} AS revenue
+  FROM product_orders o LEFT JOIN products p ON o.product_id = p.product_id),
+s AS (SELECT seller_id, sum(num_pieces_sold) AS pieces FROM product_orders
+      WHERE seller_id IS NOT NULL GROUP BY seller_id)
+SELECT (SELECT count(product_id) FROM products) AS products_count,
+       (SELECT count(order_id) FROM product_orders) AS sales_count,
+       (SELECT count(seller_id) FROM sellers) AS sellers_count,
+       (SELECT avg(revenue) FROM r) AS average_revenue,
+       (SELECT seller_id FROM s WHERE pieces IS NOT NULL ORDER BY pieces DESC, seller_id LIMIT 1) AS best_seller_id,
+       (SELECT seller_id FROM s WHERE pieces IS NOT NULL ORDER BY pieces ASC, seller_id LIMIT 1) AS worst_seller_id,
+       (SELECT order_id FROM r WHERE revenue IS NOT NULL ORDER BY revenue DESC, order_id LIMIT 1) AS best_order_id
+"""
