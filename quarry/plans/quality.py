@@ -9,7 +9,7 @@ source can be corrected.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions import parse_timestamp
@@ -78,12 +78,14 @@ def split_valid(df: DataFrame, rules: dict) -> tuple[DataFrame, DataFrame]:
 def latest_per_key(df: DataFrame, key: str, order_cols=("_file", "_block", "_row")) -> DataFrame:
     """One row per ``key``: the one latest in input order.
 
-    A window per key keeps the row with the largest (file, row index).  A
-    key is one review, so a window partition never exceeds the copies of one
-    record.
+    An aggregate (``max_by`` over the input position) rather than a window:
+    each task first reduces its own copies of a key to one row, so even a
+    key whose copies make up a large share of the input never gathers them
+    into a single task.
     """
-    w = Window.partitionBy(key).orderBy(*[F.desc(c) for c in order_cols])
-    return df.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1).drop("_rank")
+    values = [c for c in df.columns if c != key and c not in order_cols]
+    latest = F.max_by(F.struct(*values), F.struct(*order_cols))
+    return df.groupBy(key).agg(latest.alias("_latest")).select(key, "_latest.*")
 
 
 def typed_reviews(valid: DataFrame) -> DataFrame:

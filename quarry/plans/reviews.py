@@ -613,9 +613,10 @@ def review_site_reports(spark: SparkSession, inputs: dict, outputs: dict, as_of=
     ``inputs`` maps business, user, review, tip and checkin to paths;
     ``outputs`` maps each name of :data:`REVIEW_SITE_OUTPUTS` to a folder.
     Sources are read with declared schemas and cut to the columns the
-    reports use.  The review and reviewer projections feed several outputs
-    and are persisted (memory, spilling to disk) for the duration of the
-    writes.  Every output replaces earlier content, so a failed or repeated
+    reports use.  The reviewer table and the reviews without their text
+    feed several outputs and are persisted (memory, spilling to disk) for
+    the duration of the writes; only the denormalised table reads the review
+    text, in its own pass.  Every output replaces earlier content, so a failed or repeated
     run followed by a successful one leaves the same files as one clean run.
 
     Returns one row per output: its name and the number of rows written,
@@ -631,7 +632,7 @@ def review_site_reports(spark: SparkSession, inputs: dict, outputs: dict, as_of=
         name: read_json_lines(spark, inputs[name], schema=schema[name], columns=SOURCE_COLUMNS[name])
         for name in SOURCE_COLUMNS
     }
-    reviews = src["review"].persist(StorageLevel.MEMORY_AND_DISK)
+    reviews = src["review"].drop("text", "date").persist(StorageLevel.MEMORY_AND_DISK)
     users = src["user"].persist(StorageLevel.MEMORY_AND_DISK)
     try:
         write_parquet_by_year(tips_by_year(src["tip"]), outputs["tip"])
@@ -642,7 +643,7 @@ def review_site_reports(spark: SparkSession, inputs: dict, outputs: dict, as_of=
         write_report_csv(reviews_per_business(reviews), outputs["count_reviews"])
         write_report_csv(most_useful_users(reviews), outputs["most_useful"])
         write_report_csv(years_since_elite(users, as_of), outputs["elite_user"])
-        write_parquet_by_year(full_review(reviews, users, src["business"]), outputs["full_review"])
+        write_parquet_by_year(full_review(src["review"], users, src["business"]), outputs["full_review"])
     finally:
         reviews.unpersist()
         users.unpersist()

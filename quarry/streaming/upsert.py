@@ -23,7 +23,7 @@ expires them.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.streaming.jobs import read_stream, run
@@ -54,9 +54,10 @@ def merge_batch(
 
     ``batch`` holds the source columns and ``_arrival`` (batch id, file, row).
     Only the buckets the batch touches are read and rewritten; the bucket
-    list is bounded by ``buckets``, so it is broadcast.  Rows are shuffled
-    once, by bucket: the per-key choice of the latest row then runs inside
-    each bucket's task, and each bucket is written by one task.
+    list is bounded by ``buckets``, so it is broadcast.  The latest row per
+    key is chosen by an aggregate, so copies of one key are reduced inside
+    each task before any shuffle; the one row left per key is then grouped
+    by bucket so that each bucket is written as one file.
     """
     columns = [f.strip().split(" ")[0] for f in schema.split(",")]
     incoming = batch.where(F.col(key).isNotNull()).select(
@@ -64,10 +65,11 @@ def merge_batch(
     )
     touched = incoming.select("bucket").distinct()
     previous = current(spark, store, schema, before=batch_id).join(touched, "bucket", "left_semi").drop("batch")
-    both = previous.unionByName(incoming).repartition("bucket")
-    latest = Window.partitionBy("bucket", key).orderBy(F.col("_arrival").desc())
-    merged = both.withColumn("_rank", F.row_number().over(latest)).where(F.col("_rank") == 1).drop("_rank")
-    merged.write.mode("overwrite").partitionBy("bucket").parquet(f"{store}/batch={batch_id}")
+    both = previous.unionByName(incoming)
+    values = [c for c in columns if c != key] + ["_arrival"]
+    latest = F.max_by(F.struct(*values), F.col("_arrival"))
+    merged = both.groupBy("bucket", key).agg(latest.alias("_latest")).select("bucket", key, "_latest.*")
+    merged.repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(f"{store}/batch={batch_id}")
 
 
 def read_store(spark: SparkSession, store: str, schema: str) -> DataFrame:
