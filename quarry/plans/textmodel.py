@@ -18,7 +18,8 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer, RegexTokenizer
+from pyspark import StorageLevel
+from pyspark.ml.feature import CountVectorizerModel, RegexTokenizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,7 +29,7 @@ from quarry.sources import output_dir, read_table
 
 TEST_YEAR = 2022
 MIN_DOC_SHARE = 0.02
-MAX_ITERATIONS = 50
+MAX_ITERATIONS = 30
 REGULARISATION = 0.01
 # The star ratings predicted, as classes 0..4 of the classifier.
 RATINGS = (1.0, 2.0, 3.0, 4.0, 5.0)
@@ -57,11 +58,35 @@ def split_by_year(dated: DataFrame, test_year: int = TEST_YEAR) -> tuple[DataFra
     return train, test
 
 
-def stars_pipeline(min_doc_share: float = MIN_DOC_SHARE) -> Pipeline:
+def tokenizer() -> RegexTokenizer:
+    return RegexTokenizer(inputCol="body", outputCol="tokens", pattern=r"\W+", minTokenLength=1)
+
+
+def vocabulary(train: DataFrame, min_doc_share: float = MIN_DOC_SHARE) -> list[str]:
+    """Words found in at least ``min_doc_share`` of the training reviews.
+
+    Document frequencies come from one aggregate (each review contributes
+    each distinct word once, pre-aggregated per task).  The list is bounded
+    by the share itself: a review holding at most ``t`` distinct words lets
+    at most ``t / min_doc_share`` words reach it, whatever the data size, so
+    it is safe to bring to the driver as the model's vocabulary.
+    """
+    tokens = tokenizer().transform(train)
+    documents = tokens.select(F.count(F.lit(1))).scalar()
+    frequencies = (
+        tokens.select(F.explode(F.array_distinct("tokens")).alias("word"))
+        .groupBy("word")
+        .agg(F.count(F.lit(1)).alias("docs"))
+        .where(F.col("docs") >= documents * F.lit(min_doc_share))
+    )
+    return [r.word for r in frequencies.orderBy(F.desc("docs"), "word").collect()]
+
+
+def stars_pipeline(words: list[str]) -> Pipeline:
     return Pipeline(
         stages=[
-            RegexTokenizer(inputCol="body", outputCol="tokens", pattern=r"\W+", minTokenLength=1),
-            CountVectorizer(inputCol="tokens", outputCol="features", minDF=min_doc_share, binary=True),
+            tokenizer(),
+            CountVectorizerModel.from_vocabulary(words, inputCol="tokens", outputCol="features", binary=True),
             LogisticRegression(
                 featuresCol="features",
                 labelCol="label",
@@ -79,8 +104,13 @@ def rating_label(stars) -> F.Column:
     return F.least(F.lit(len(RATINGS) - 1.0), F.greatest(F.lit(0.0), F.round(c) - RATINGS[0]))
 
 
-def fit_stars_model(train: DataFrame) -> PipelineModel:
-    return stars_pipeline().fit(train.withColumn("label", rating_label("stars")))
+def fit_stars_model(train: DataFrame, min_doc_share: float = MIN_DOC_SHARE) -> PipelineModel:
+    """Fit vocabulary and classifier; the training set is persisted for the passes over it."""
+    labelled = train.withColumn("label", rating_label("stars")).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return stars_pipeline(vocabulary(labelled, min_doc_share)).fit(labelled)
+    finally:
+        labelled.unpersist()
 
 
 def posterior_median(probability: str = "probability") -> F.Column:
