@@ -176,22 +176,32 @@ def sales_report(
     """Write statistics, daily distinct products and labelled sales as Parquet; return row counts.
 
     ``outputs`` maps ``statistics``, ``unique_products`` and ``sales`` to
-    folders; each is replaced on a rerun.  The returned frame holds one row
-    per output with the number of rows written there, counted from the
-    written files.
+    folders; each is replaced on a rerun.  The CSV files are parsed once:
+    orders and products feed every output and stay persisted (memory,
+    spilling to disk) while the outputs are written.  The returned frame
+    holds one row per output with the number of rows written there, counted
+    from the written files.
     """
-    products = read_sales_csv(spark, products_csv)
-    orders = read_sales_csv(spark, orders_csv)
+    from pyspark import StorageLevel
+
+    products = read_sales_csv(spark, products_csv).persist(StorageLevel.MEMORY_AND_DISK)
+    orders = read_sales_csv(spark, orders_csv).persist(StorageLevel.MEMORY_AND_DISK)
     sellers = read_sales_csv(spark, sellers_csv)
     results = {
         "statistics": sales_statistics(products, orders, sellers),
         "unique_products": daily_unique_products(orders),
         "sales": sales_profit_level(orders, products),
     }
+    try:
+        for name, df in results.items():
+            write_parquet(df, outputs[name])
+    finally:
+        orders.unpersist()
+        products.unpersist()
     counts = []
-    for name, df in results.items():
-        write_parquet(df, outputs[name])
-        counts.append(spark.read.parquet(outputs[name]).select(F.lit(name).alias("output"), F.count(F.lit(1)).alias("row_count")))
+    for name in results:
+        written = spark.read.parquet(outputs[name])
+        counts.append(written.select(F.lit(name).alias("output"), F.count(F.lit(1)).alias("row_count")))
     out = counts[0]
     for c in counts[1:]:
         out = out.unionByName(c)
