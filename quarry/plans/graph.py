@@ -35,6 +35,19 @@ def review_edges(reviews: DataFrame) -> DataFrame:
     )
 
 
+def partitioned_edges(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Two persisted copies of the edges: hash-partitioned by business_id and by user_id.
+
+    Every step of an iterative job joins the edges once on each key.  With a
+    copy already partitioned on that key, the join shuffles only the small
+    side (one row per business or reviewer) to match, never the edges; the
+    edges are shuffled once, here, instead of twice per step.
+    """
+    by_business = edges.repartition("business_id").persist(StorageLevel.MEMORY_AND_DISK)
+    by_user = edges.select("user_id", "business_id").repartition("user_id").persist(StorageLevel.MEMORY_AND_DISK)
+    return by_business, by_user
+
+
 def business_components(spark: SparkSession, reviews: DataFrame, max_iterations: int = MAX_ITERATIONS) -> DataFrame:
     """Clusters of businesses connected through shared reviewers.
 
@@ -44,16 +57,18 @@ def business_components(spark: SparkSession, reviews: DataFrame, max_iterations:
     decrease, and the loop stops when a step changes none; the label is then
     the smallest business id of the component.  Each step's labels are
     written to the shared work folder, which bounds the plan and survives
-    executor loss.  The edges, used by every step, stay persisted and
-    partitioned by business.
+    executor loss.  The edges stay persisted in two copies, partitioned by
+    business and by reviewer (see :func:`partitioned_edges`).
     """
-    edges = review_edges(reviews).repartition("business_id").persist(StorageLevel.MEMORY_AND_DISK)
+    by_business, by_user = partitioned_edges(review_edges(reviews))
     try:
         nodes = reviews.select("business_id").where(F.col("business_id").isNotNull()).distinct()
         labels = materialize(spark, nodes.withColumn("label", F.col("business_id")), "graph_labels")
         for _ in range(max_iterations):
-            user_label = edges.join(labels, "business_id").groupBy("user_id").agg(F.min("label").alias("label"))
-            reached = edges.join(user_label, "user_id").groupBy("business_id").agg(
+            user_label = by_business.join(labels, "business_id").groupBy("user_id").agg(
+                F.min("label").alias("label")
+            )
+            reached = by_user.join(user_label, "user_id").groupBy("business_id").agg(
                 F.min("label").alias("reached")
             )
             new_label = F.least("label", F.coalesce("reached", "label"))
@@ -66,7 +81,8 @@ def business_components(spark: SparkSession, reviews: DataFrame, max_iterations:
         else:
             raise RuntimeError(f"components did not settle within {max_iterations} steps")
     finally:
-        edges.unpersist()
+        by_business.unpersist()
+        by_user.unpersist()
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("businesses"))
     return labels.join(sizes, "label").select("business_id", F.col("label").alias("component"), "businesses")
 
@@ -91,12 +107,12 @@ def business_centrality(
     edges = review_edges(reviews)
     b_deg = edges.groupBy("business_id").agg(F.count(F.lit(1)).alias("b_deg"))
     u_deg = edges.groupBy("user_id").agg(F.count(F.lit(1)).alias("u_deg"))
-    walk = (
+    weighted = (
         edges.join(b_deg, "business_id")
         .join(u_deg, "user_id")
         .select("user_id", "business_id", (1.0 / F.col("b_deg")).alias("out_b"), (1.0 / F.col("u_deg")).alias("out_u"))
-        .persist(StorageLevel.MEMORY_AND_DISK)
     )
+    walk, back_walk = partitioned_edges(weighted)
     try:
         b_deg = materialize(spark, b_deg, "rank_degrees")
         n = b_deg.select(F.count(F.lit(1))).scalar()
@@ -108,9 +124,7 @@ def business_centrality(
                 .groupBy("user_id")
                 .agg((F.sum(F.col("score") * F.col("out_b")) * F.first("out_u")).alias("share"))
             )
-            walked = walk.select("user_id", "business_id").join(to_users, "user_id").groupBy("business_id").agg(
-                F.sum("share").alias("walked")
-            )
+            walked = back_walk.join(to_users, "user_id").groupBy("business_id").agg(F.sum("share").alias("walked"))
             scores = walked.select("business_id", ((1 - damping) / n + damping * F.col("walked")).alias("score"))
             if step % CUT_EVERY == 0 or step == iterations:
                 scores = materialize(spark, scores, "rank_scores")
@@ -122,6 +136,7 @@ def business_centrality(
                     break
     finally:
         walk.unpersist()
+        back_walk.unpersist()
     ranked = scores.join(b_deg.withColumnRenamed("b_deg", "reviewers"), "business_id")
     return distributed_rank(spark, ranked, [F.desc("score"), F.asc("business_id")])
 
