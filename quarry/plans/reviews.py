@@ -94,6 +94,11 @@ def elite_reviewers(reviewers: DataFrame) -> DataFrame:
     return reviewers.where(non_empty("elite"))
 
 
+def user_activity(reviews: DataFrame) -> DataFrame:
+    """Per user id in the reviews: reviews with an id (repeats counted) and useful votes."""
+    return group_agg(reviews, "user_id", number_of_reviews=F.count("review_id"), useful_reviews=F.sum("useful"))
+
+
 def elite_review_counts(reviewers: DataFrame, reviews: DataFrame) -> DataFrame:
     """Review count of every elite reviewer, most first; null for a reviewer with no reviews.
 
@@ -101,15 +106,22 @@ def elite_review_counts(reviewers: DataFrame, reviews: DataFrame) -> DataFrame:
     per user instead of one per review.
     """
     counts = group_agg(reviews, "user_id", number_of_reviews=F.count("review_id"))
+    return elite_counts_from_activity(reviewers, counts)
+
+
+def elite_counts_from_activity(reviewers: DataFrame, activity: DataFrame) -> DataFrame:
     elite = elite_reviewers(reviewers).select("user_id", "name")
-    joined = elite.join(counts, "user_id", "left")
+    joined = elite.join(activity.select("user_id", "number_of_reviews"), "user_id", "left")
     return sort_nulls_last(joined, "number_of_reviews", ascending=False, keys=["user_id"])
 
 
 def most_useful_users(reviews: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` reviewers whose reviews collected the most useful votes."""
-    sums = group_agg(reviews, "user_id", useful_reviews=F.sum("useful"))
-    return top_k(sums, "useful_reviews", k, keys=["user_id"])
+    return most_useful_from_activity(group_agg(reviews, "user_id", useful_reviews=F.sum("useful")), k)
+
+
+def most_useful_from_activity(activity: DataFrame, k: int = 10) -> DataFrame:
+    return top_k(activity.select("user_id", "useful_reviews"), "useful_reviews", k, keys=["user_id"])
 
 
 def years_since_elite(reviewers: DataFrame, as_of=None) -> DataFrame:
@@ -172,14 +184,20 @@ def business_ratings(reviews: DataFrame) -> DataFrame:
 
 def worst_businesses(reviews: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` businesses with the lowest mean rating; no minimum review count."""
-    means = group_agg(reviews, "business_id", average_stars=F.avg("stars"))
-    return bottom_k(means, "average_stars", k, keys=["business_id"])
+    return worst_from_ratings(group_agg(reviews, "business_id", average_stars=F.avg("stars")), k)
 
 
 def best_businesses(reviews: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` businesses with the highest mean rating; no minimum review count."""
-    means = group_agg(reviews, "business_id", average_stars=F.avg("stars"))
-    return top_k(means, "average_stars", k, keys=["business_id"])
+    return best_from_ratings(group_agg(reviews, "business_id", average_stars=F.avg("stars")), k)
+
+
+def worst_from_ratings(ratings: DataFrame, k: int = 10) -> DataFrame:
+    return bottom_k(ratings.select("business_id", "average_stars"), "average_stars", k, keys=["business_id"])
+
+
+def best_from_ratings(ratings: DataFrame, k: int = 10) -> DataFrame:
+    return top_k(ratings.select("business_id", "average_stars"), "average_stars", k, keys=["business_id"])
 
 
 def reviews_per_business(reviews: DataFrame) -> DataFrame:
@@ -613,10 +631,12 @@ def review_site_reports(spark: SparkSession, inputs: dict, outputs: dict, as_of=
     ``inputs`` maps business, user, review, tip and checkin to paths;
     ``outputs`` maps each name of :data:`REVIEW_SITE_OUTPUTS` to a folder.
     Sources are read with declared schemas and cut to the columns the
-    reports use.  The reviewer table and the reviews without their text
-    feed several outputs and are persisted (memory, spilling to disk) for
-    the duration of the writes; only the denormalised table reads the review
-    text, in its own pass.  Every output replaces earlier content, so a failed or repeated
+    reports use.  Sibling reports share one aggregate: worst, best and
+    per-business counts come from one per-business aggregate, elite counts
+    and most useful users from one per-user aggregate.  Those aggregates
+    and the reviewer table are persisted (memory, spilling to disk) while
+    the outputs are written; the denormalised table reads the reviews with
+    their text in its own pass.  Every output replaces earlier content, so a failed or repeated
     run followed by a successful one leaves the same files as one clean run.
 
     Returns one row per output: its name and the number of rows written,
@@ -632,21 +652,23 @@ def review_site_reports(spark: SparkSession, inputs: dict, outputs: dict, as_of=
         name: read_json_lines(spark, inputs[name], schema=schema[name], columns=SOURCE_COLUMNS[name])
         for name in SOURCE_COLUMNS
     }
-    reviews = src["review"].drop("text", "date").persist(StorageLevel.MEMORY_AND_DISK)
     users = src["user"].persist(StorageLevel.MEMORY_AND_DISK)
+    ratings = business_ratings(src["review"]).persist(StorageLevel.MEMORY_AND_DISK)
+    activity = user_activity(src["review"]).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         write_parquet_by_year(tips_by_year(src["tip"]), outputs["tip"])
         write_parquet_by_year(last_checkin(src["checkin"]), outputs["checkin"])
-        write_report_csv(elite_review_counts(users, reviews), outputs["elite_reviews"])
-        write_report_csv(worst_businesses(reviews), outputs["worst_businesses"])
-        write_report_csv(best_businesses(reviews), outputs["best_businesses"])
-        write_report_csv(reviews_per_business(reviews), outputs["count_reviews"])
-        write_report_csv(most_useful_users(reviews), outputs["most_useful"])
+        write_report_csv(elite_counts_from_activity(users, activity), outputs["elite_reviews"])
+        write_report_csv(worst_from_ratings(ratings), outputs["worst_businesses"])
+        write_report_csv(best_from_ratings(ratings), outputs["best_businesses"])
+        write_report_csv(ratings.select("business_id", "reviews_count"), outputs["count_reviews"])
+        write_report_csv(most_useful_from_activity(activity), outputs["most_useful"])
         write_report_csv(years_since_elite(users, as_of), outputs["elite_user"])
         write_parquet_by_year(full_review(src["review"], users, src["business"]), outputs["full_review"])
     finally:
-        reviews.unpersist()
         users.unpersist()
+        ratings.unpersist()
+        activity.unpersist()
     csv_schemas = {
         "elite_reviews": ELITE_REVIEW_COUNTS_SCHEMA,
         "worst_businesses": AVERAGE_STARS_SCHEMA,

@@ -119,6 +119,18 @@ def test_review_site_reports_all_outputs(spark, small_root, out_dir):
     assert first["worst_businesses"] == min(10, first["count_reviews"])
     elite = spark.read.csv(outputs["elite_user"], header=True)
     assert elite.columns == ["user_id", "years_since_elite"]
+    users = read_table(spark, small_root, "reviewers")
+    standalone = {
+        "elite_reviews": (reviews.elite_review_counts(users, reviews_df), reviews.ELITE_REVIEW_COUNTS_SCHEMA),
+        "worst_businesses": (reviews.worst_businesses(reviews_df), reviews.AVERAGE_STARS_SCHEMA),
+        "best_businesses": (reviews.best_businesses(reviews_df), reviews.AVERAGE_STARS_SCHEMA),
+        "count_reviews": (reviews.reviews_per_business(reviews_df), reviews.REVIEWS_PER_BUSINESS_SCHEMA),
+        "most_useful": (reviews.most_useful_users(reviews_df), reviews.MOST_USEFUL_USERS_SCHEMA),
+        "elite_user": (reviews.years_since_elite(users, "2016-06-30"), reviews.YEARS_SINCE_ELITE_SCHEMA),
+    }
+    for name, (expected, schema) in standalone.items():
+        written = reviews.read_report_csv(spark, outputs[name], schema)
+        assert sorted(map(tuple, written.collect()), key=str) == sorted(map(tuple, expected.collect()), key=str), name
     tips = spark.read.parquet(outputs["tip"])
     assert dict(tips.dtypes)["date"] == "timestamp_ntz"
     assert tips.where(F.col("date").isNotNull()).select(F.max(F.hour("date"))).first()[0] == 0
