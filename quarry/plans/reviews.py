@@ -414,7 +414,8 @@ def full_review_at(spark: SparkSession, root: str, out: str | None = None) -> Da
 
 
 def full_review_for_year_at(spark: SparkSession, root: str, year: int = 2019, out: str | None = None) -> DataFrame:
-    path = out or output_dir(spark, "full_review")
+    """Write the denormalised table, then read back only ``year``'s partition."""
+    path = out or output_dir(spark, "full_review_for_year")
     full_review_at(spark, root, path)
     return read_year_partition(spark, path, year)
 
