@@ -634,7 +634,8 @@ def review_site_reports(spark: SparkSession, inputs: dict, outputs: dict, as_of=
     Sources are read with declared schemas and cut to the columns the
     reports use.  Sibling reports share one aggregate: worst, best and
     per-business counts come from one per-business aggregate, elite counts
-    and most useful users from one per-user aggregate.  Those aggregates
+    and most useful users from one per-user aggregate, both over one parse
+    of the reviews without their text.  That projection, the two aggregates
     and the reviewer table are persisted (memory, spilling to disk) while
     the outputs are written; the denormalised table reads the reviews with
     their text in its own pass.  Every output replaces earlier content, so a failed or repeated
@@ -654,8 +655,9 @@ def review_site_reports(spark: SparkSession, inputs: dict, outputs: dict, as_of=
         for name in SOURCE_COLUMNS
     }
     users = src["user"].persist(StorageLevel.MEMORY_AND_DISK)
-    ratings = business_ratings(src["review"]).persist(StorageLevel.MEMORY_AND_DISK)
-    activity = user_activity(src["review"]).persist(StorageLevel.MEMORY_AND_DISK)
+    narrow = src["review"].drop("text", "date").persist(StorageLevel.MEMORY_AND_DISK)
+    ratings = business_ratings(narrow).persist(StorageLevel.MEMORY_AND_DISK)
+    activity = user_activity(narrow).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         write_parquet_by_year(tips_by_year(src["tip"]), outputs["tip"])
         write_parquet_by_year(last_checkin(src["checkin"]), outputs["checkin"])
@@ -667,9 +669,8 @@ def review_site_reports(spark: SparkSession, inputs: dict, outputs: dict, as_of=
         write_report_csv(years_since_elite(users, as_of), outputs["elite_user"])
         write_parquet_by_year(full_review(src["review"], users, src["business"]), outputs["full_review"])
     finally:
-        users.unpersist()
-        ratings.unpersist()
-        activity.unpersist()
+        for cached in (users, narrow, ratings, activity):
+            cached.unpersist()
     csv_schemas = {
         "elite_reviews": ELITE_REVIEW_COUNTS_SCHEMA,
         "worst_businesses": AVERAGE_STARS_SCHEMA,
