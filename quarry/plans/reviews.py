@@ -264,6 +264,35 @@ def business_review_profile(
     )
 
 
+def category_ratings(businesses: DataFrame, reviews: DataFrame, sep: str = ", ") -> DataFrame:
+    """Per business category: businesses listing it, their reviews and the mean rating of those reviews.
+
+    Reviews are reduced to one row per business first; the category lists are
+    exploded on the business table only (each business counts once per
+    category it lists), so no review row is ever multiplied by its categories.
+    """
+    from quarry.functions.common import regex_escape
+
+    per_business = group_agg(
+        reviews, "business_id", n=F.count("review_id"), star_sum=F.sum("stars"), star_n=F.count("stars")
+    )
+    tokens = F.split("categories", regex_escape(sep))
+    listed = F.filter(tokens, lambda c: F.length(F.trim(c)) > 0)
+    categories = businesses.select("business_id", F.explode(listed).alias("category")).select(
+        "business_id", F.trim("category").alias("category")
+    ).distinct()
+    joined = categories.join(per_business, "business_id", "left")
+    return joined.groupBy("category").agg(
+        F.count(F.lit(1)).alias("businesses"),
+        F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("reviews"),
+        (F.sum("star_sum") / F.sum("star_n")).alias("average_stars"),
+    )
+
+
+def category_ratings_at(spark: SparkSession, root: str) -> DataFrame:
+    return category_ratings(read_table(spark, root, "businesses"), read_table(spark, root, "reviews"))
+
+
 # ---------------------------------------------------------------------------
 # Denormalised reviews
 
@@ -690,3 +719,12 @@ def review_site_reports(spark: SparkSession, inputs: dict, outputs: dict, as_of=
     for c in counts[1:]:
         result = result.unionByName(c)
     return result
+
+CATEGORY_RATINGS_SQL = """
+WITH r AS (SELECT business_id, count(review_id) AS n, sum(stars) AS s, count(stars) AS k FROM reviews
+           WHERE business_id IS NOT NULL GROUP BY business_id),
+c AS (SELECT DISTINCT business_id, trim(unnest(string_split(categories, ', '))) AS category FROM businesses)
+SELECT c.category, count(*) AS businesses, CAST(coalesce(sum(r.n), 0) AS BIGINT) AS reviews,
+       sum(r.s) / sum(r.k) AS average_stars
+FROM c LEFT JOIN r ON c.business_id = r.business_id WHERE length(c.category) > 0 GROUP BY c.category
+"""

@@ -132,6 +132,35 @@ def product_revenue_top10(orders: DataFrame, products: DataFrame, k: int = TOP_P
     return top_k(priced, "revenue", k, keys=["product_id"])
 
 
+def seller_target_attainment(sellers: DataFrame, orders: DataFrame) -> DataFrame:
+    """Per seller: days with orders, and days whose pieces sold reached the seller's daily target.
+
+    Orders are summed per (seller, day) first, so the join with the seller
+    table sees one row per seller and day; sellers without orders get zeros.
+    """
+    daily = (
+        orders.select("seller_id", parse_date_text("date").alias("day"), "num_pieces_sold")
+        .where(F.col("seller_id").isNotNull() & F.col("day").isNotNull())
+        .groupBy("seller_id", "day")
+        .agg(F.coalesce(F.sum(F.col("num_pieces_sold").cast("long")), F.lit(0)).alias("pieces"))
+    )
+    judged = daily.join(sellers.select("seller_id", "daily_target"), "seller_id").groupBy("seller_id").agg(
+        F.count(F.lit(1)).alias("active_days"),
+        F.count(F.when(F.col("pieces") >= F.col("daily_target"), 1)).alias("target_days"),
+    )
+    return sellers.select("seller_id", "seller_name", "daily_target").join(judged, "seller_id", "left").select(
+        "seller_id",
+        "seller_name",
+        "daily_target",
+        F.coalesce("active_days", F.lit(0)).cast("long").alias("active_days"),
+        F.coalesce("target_days", F.lit(0)).cast("long").alias("target_days"),
+    )
+
+
+def seller_target_attainment_at(spark: SparkSession, root: str) -> DataFrame:
+    return seller_target_attainment(read_table(spark, root, "sellers"), read_table(spark, root, "product_orders"))
+
+
 def sales_metrics_row(products: DataFrame, orders: DataFrame, sellers: DataFrame) -> DataFrame:
     """The seven sales metrics as one typed row (ids keep their exact integer values).
 
@@ -331,3 +360,14 @@ SELECT (SELECT count(product_id) FROM products) AS products_count,
        (SELECT seller_id FROM s WHERE pieces IS NOT NULL ORDER BY pieces ASC, seller_id LIMIT 1) AS worst_seller_id,
        (SELECT order_id FROM r WHERE revenue IS NOT NULL ORDER BY revenue DESC, order_id LIMIT 1) AS best_order_id
 """
+
+SELLER_TARGET_ATTAINMENT_SQL = f"""
+WITH d AS (
+  SELECT seller_id, {_DATE.replace('o.date', 'date')} AS day, coalesce(sum(num_pieces_sold), 0) AS pieces
+  FROM product_orders WHERE seller_id IS NOT NULL GROUP BY 1, 2),
+j AS (SELECT d.seller_id, count(*) AS active_days, count(*) FILTER (WHERE d.pieces >= s.daily_target) AS target_days
+      FROM d JOIN sellers s ON d.seller_id = s.seller_id WHERE d.day IS NOT NULL GROUP BY d.seller_id)
+SELECT s.seller_id, s.seller_name, s.daily_target, CAST(coalesce(j.active_days, 0) AS BIGINT) AS active_days,
+       CAST(coalesce(j.target_days, 0) AS BIGINT) AS target_days
+FROM sellers s LEFT JOIN j ON s.seller_id = j.seller_id
+"""

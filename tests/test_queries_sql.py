@@ -41,6 +41,8 @@ CASES = [
     (sales.product_revenue_top10_at, sales.PRODUCT_REVENUE_TOP10_SQL, True),
     (sales.sales_statistics_at, sales.SALES_STATISTICS_SQL, False),
     (sales.sales_metrics_typed_at, sales.SALES_METRICS_TYPED_SQL, False),
+    (sales.seller_target_attainment_at, sales.SELLER_TARGET_ATTAINMENT_SQL, False),
+    (reviews.category_ratings_at, reviews.CATEGORY_RATINGS_SQL, False),
     (staff.roster_location_counts_at, staff.ROSTER_LOCATION_COUNTS_SQL, False),
     (staff.high_earner_technology_summary_at, staff.HIGH_EARNER_TECHNOLOGY_SUMMARY_SQL, False),
     (quality.tip_date_rejects_at, quality.TIP_DATE_REJECTS_SQL, False),
