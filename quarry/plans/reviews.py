@@ -25,8 +25,8 @@ from quarry.functions import (
     parse_timestamp,
     years_since,
 )
-from quarry.operators import bottom_k, group_agg, keyed, sort_nulls_last, top_k
-from quarry.sinks import write_csv, write_parquet, write_parquet_by_year
+from quarry.operators import bottom_k, group_agg, sort_nulls_last, top_k
+from quarry.sinks import write_csv, write_parquet_by_year
 from quarry.sources import output_dir, read_csv, read_table
 
 # ---------------------------------------------------------------------------
