@@ -15,7 +15,16 @@ from quarry.sources import scratch_dir
 
 
 def materialize(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` to a fresh folder under the shared work folder and read it back."""
+    """Cut ``df``'s lineage by saving it in the shared work folder.
+
+    With a checkpoint folder set on the context, this is Spark's reliable
+    ``checkpoint()`` (files Spark can clean once the result is no longer
+    referenced, with ``spark.cleaner.referenceTracking.cleanCheckpoints``);
+    otherwise ``df`` is written as Parquet to a fresh folder under the shared
+    work folder and read back.
+    """
+    if spark.sparkContext.getCheckpointDir():
+        return df.checkpoint(eager=True)
     path = scratch_dir(spark, name)
     df.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
