@@ -23,6 +23,7 @@ expires them.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -100,7 +101,12 @@ def upsert_stream(
                 F.lit(batch_id).cast("long").alias("batch"), F.col("_file").alias("file"), F.col("_row").alias("row")
             ),
         ).drop("_file", "_row")
-        merge_batch(spark, tagged, store, key, schema, batch_id, buckets)
+        # The batch is read twice (its bucket list and its rows): keep it for the merge.
+        tagged = tagged.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            merge_batch(spark, tagged, store, key, schema, batch_id, buckets)
+        finally:
+            tagged.unpersist()
 
     query = (
         stream.writeStream.option("checkpointLocation", checkpoint)
