@@ -103,7 +103,12 @@ def patient_cohorts(
 
 
 def cohort_previews(cohorts: DataFrame, n: int = PREVIEW_ROWS) -> DataFrame:
-    """The first ``n`` members of each cohort by patientID (a per-cohort top-n)."""
+    """The first ``n`` members of each cohort by patientID (a per-cohort top-n).
+
+    Spark plans the ``row_number() <= n`` filter with a partial group limit
+    before the shuffle, so each task sends at most ``n`` rows per cohort even
+    for the cohort holding every patient.
+    """
     w = Window.partitionBy("cohort").orderBy(F.asc_nulls_last("patientID"))
     return cohorts.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= n).drop("_rn")
 

@@ -29,3 +29,12 @@ def test_year_filter_reaches_parquet_scan(spark, out_dir):
     plan = plan_text(df)
     assert "PushedFilters" in plan and "GreaterThanOrEqual(ts" in plan and "LessThan(ts" in plan
     assert df.count() == 1
+
+
+def test_cohort_previews_limit_each_task_before_the_shuffle(spark, small_root):
+    from quarry.plans import patients
+    from quarry.sources import read_table
+
+    cohorts = patients.patient_cohorts(read_table(spark, small_root, "patients"), "2016-06-30")
+    plan = plan_text(patients.cohort_previews(cohorts))
+    assert "WindowGroupLimit" in plan and "Partial" in plan
