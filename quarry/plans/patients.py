@@ -42,7 +42,12 @@ def recent_visits(patients: DataFrame, start: str = VISIT_START, as_of=None) ->
 
 
 def born_in_year(patients: DataFrame, year: int = BIRTH_YEAR) -> DataFrame:
-    """Patients born in calendar ``year`` (a range test, so Parquet statistics can skip row groups)."""
+    """Patients born in calendar ``year``.
+
+    Written as a range test rather than ``year(date) == year``: on a table
+    that stores the date typed, Parquet receives the range as a pushed filter
+    and skips row groups; on text dates it is an ordinary filter.
+    """
     return parsed_patients(patients).where(year_range("dateOfBirth", year))
 
 

@@ -372,8 +372,13 @@ def read_report_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 
 def export_businesses_by_state(businesses: DataFrame, path: str) -> None:
-    """Business directory as CSV, one folder per state; text survives a round trip unchanged."""
-    write_csv(businesses, path, partition_by="state", lossless=True)
+    """Business directory as CSV, one folder per state; text survives a round trip unchanged.
+
+    Rows are rebalanced on the state first, so each state's folder is
+    written by a few tasks (a large state split across several) instead of
+    every task writing a small file into every state.
+    """
+    write_csv(businesses.hint("rebalance", "state"), path, partition_by="state", lossless=True)
 
 
 # ---------------------------------------------------------------------------
