@@ -107,3 +107,9 @@ def test_expressions_stay_in_code_generation(spark):
 
     plan = plan_text(out)
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_latest_date_skips_unreadable_tokens(spark):
+    rows = [("2016-01-01 10:00:00, garbage, 2015-12-31 23:00:00",), ("garbage",)]
+    got = col_values(spark, rows, "s string", latest_date_in_list("s"))
+    assert got == [dt.date(2016, 1, 1), None]

@@ -67,3 +67,15 @@ def test_distributed_rank_matches_sorted_order(spark):
     expected = sorted(((r.score, r.id) for r in df.collect()), key=lambda t: (-t[0], t[1]))
     assert [(r.score, r.id) for r in ranked] == expected
     assert [r["rank"] for r in ranked] == list(range(1, 501))
+
+
+def test_reviewer_without_reviews_keeps_null_count_and_sorts_last(spark):
+    from quarry.plans.reviews import elite_review_counts
+
+    reviewers = spark.createDataFrame(
+        [("u1", "Ann", "2015"), ("u2", "Bo", "2016,2017"), ("u3", "Cy", ""), ("u0", "Di", "None")],
+        "user_id string, name string, elite string",
+    )
+    reviews = spark.createDataFrame([("r1", "u1"), ("r2", "u1"), ("r3", "u2"), ("r4", "u3")], "review_id string, user_id string")
+    rows = [tuple(r) for r in elite_review_counts(reviewers, reviews).collect()]
+    assert rows == [("u1", "Ann", 2), ("u2", "Bo", 1), ("u0", "Di", None)]
