@@ -45,3 +45,11 @@ def test_centrality_matches_power_iteration(spark, small_root):
     ranked = sorted(got, key=lambda x: x["rank"])
     assert [x["rank"] for x in ranked] == list(range(1, n + 1))
     assert all(ranked[i].score >= ranked[i + 1].score for i in range(n - 1))
+
+
+def test_graph_jobs_on_reviews_without_reviewers(spark):
+    rows = [("r1", None, "b1"), ("r2", None, "b2")]
+    reviews = spark.createDataFrame(rows, "review_id string, user_id string, business_id string")
+    got = {r.business_id: (r.component, r.businesses) for r in graph.business_components(spark, reviews).collect()}
+    assert got == {"b1": ("b1", 1), "b2": ("b2", 1)}
+    assert graph.business_centrality(spark, reviews, iterations=3).count() == 0
