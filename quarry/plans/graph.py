@@ -132,7 +132,8 @@ def business_centrality(
                     F.sum(F.abs(F.col("score") - F.col("_prev")))
                 )
                 snapshot = scores
-                if moved.first()[0] < tolerance:
+                delta = moved.first()[0]
+                if delta is None or delta < tolerance:
                     break
     finally:
         walk.unpersist()
