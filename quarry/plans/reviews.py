@@ -713,12 +713,17 @@ def review_site_reports(spark: SparkSession, inputs: dict, outputs: dict, as_of=
         "most_useful": MOST_USEFUL_USERS_SCHEMA,
         "elite_user": YEARS_SINCE_ELITE_SCHEMA,
     }
+    parquet_schemas = {
+        "tip": TIPS_BY_YEAR_SCHEMA,
+        "checkin": LAST_CHECKIN_SCHEMA,
+        "full_review": FULL_REVIEW_SCHEMA,
+    }
     counts = []
     for name in REVIEW_SITE_OUTPUTS:
         if name in csv_schemas:
             written = read_report_csv(spark, outputs[name], csv_schemas[name])
         else:
-            written = spark.read.parquet(outputs[name])
+            written = spark.read.schema(parquet_schemas[name]).parquet(outputs[name])
         counts.append(written.select(F.lit(name).alias("output"), F.count(F.lit(1)).alias("row_count")))
     result = counts[0]
     for c in counts[1:]:

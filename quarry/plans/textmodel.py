@@ -104,11 +104,18 @@ def rating_label(stars) -> F.Column:
     return F.least(F.lit(len(RATINGS) - 1.0), F.greatest(F.lit(0.0), F.round(c) - RATINGS[0]))
 
 
+# Stands in for an empty vocabulary: the tokenizer never emits an empty word,
+# so the model falls back to its intercepts, the rating distribution of the
+# training reviews.
+NO_WORDS = [""]
+
+
 def fit_stars_model(train: DataFrame, min_doc_share: float = MIN_DOC_SHARE) -> PipelineModel:
     """Fit vocabulary and classifier; the training set is persisted for the passes over it."""
     labelled = train.withColumn("label", rating_label("stars")).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        return stars_pipeline(vocabulary(labelled, min_doc_share)).fit(labelled)
+        words = vocabulary(labelled, min_doc_share) or NO_WORDS
+        return stars_pipeline(words).fit(labelled)
     finally:
         labelled.unpersist()
 
@@ -131,6 +138,10 @@ def review_stars_from_text(
 ) -> DataFrame:
     """Train on reviews before ``test_year``, save the fitted model to ``model_path``, score ``test_year``."""
     train, test = split_by_year(dated_reviews(reviews), test_year)
+    if train.isEmpty():
+        if not test.isEmpty():
+            raise ValueError(f"no rated reviews before {test_year} to learn from")
+        return test.select("review_id", F.lit(None).cast("double").alias("predicted_stars"))
     model = fit_stars_model(train)
     model.write().overwrite().save(model_path)
     return predict_stars(PipelineModel.load(model_path), test)

@@ -30,9 +30,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from quarry.functions import latest_date_in_list, parse_date_text, parse_timestamp
-from quarry.plans.reviews import denormalise, review_facts, tips_by_year
+from quarry.plans.reviews import FULL_REVIEW_SCHEMA, TIPS_BY_YEAR_SCHEMA, denormalise, review_facts, tips_by_year
 from quarry.sources import schemas as S
 
+ENRICHED_SCHEMA = f"review_id string, {FULL_REVIEW_SCHEMA}"
+
 # ---------------------------------------------------------------------------
 # Plumbing
 
@@ -238,7 +240,7 @@ def review_enriched_job(
 ) -> DataFrame:
     rows = enriched_reviews(read_stream(spark, source, S.REVIEWS, files_per_batch), reviewers, businesses)
     run(row_files(rows, out, checkpoint, partition_by="year"))
-    return spark.read.parquet(out)
+    return spark.read.schema(ENRICHED_SCHEMA).parquet(out)
 
 
 def full_review_incremental_job(
@@ -253,7 +255,7 @@ def full_review_incremental_job(
     """Add denormalised rows for review ids not stored yet; a restart adds no row twice."""
     rows = first_seen_reviews(read_stream(spark, source, S.REVIEWS, files_per_batch), reviewers, businesses)
     run(row_files(rows, out, checkpoint, partition_by="year"))
-    return spark.read.parquet(out)
+    return spark.read.schema(ENRICHED_SCHEMA).parquet(out)
 
 
 def tip_year_files_job(
@@ -261,7 +263,7 @@ def tip_year_files_job(
 ) -> DataFrame:
     rows = tips_by_year(read_stream(spark, source, S.TIPS, files_per_batch))
     run(row_files(rows, out, checkpoint, partition_by="year"))
-    return spark.read.parquet(out)
+    return spark.read.schema(TIPS_BY_YEAR_SCHEMA).parquet(out)
 
 
 def checkin_latest_job(

@@ -25,3 +25,14 @@ def test_beats_median_baseline_on_final_year(spark, medium_root, out_dir):
     mae = textmodel.mean_absolute_error(predictions, reviews).first()[0]
     assert mae <= 0.9 * baseline
     assert PipelineModel.load(model_path) is not None
+
+
+def test_without_frequent_words_predicts_the_training_median(spark):
+    import datetime as dt
+
+    rows = [(f"r{i}", f"word{i}", float(s), dt.datetime(2020, 1, 1)) for i, s in enumerate([1, 4, 4, 4, 5])]
+    train = spark.createDataFrame(rows, "review_id string, body string, stars double, ts timestamp_ntz")
+    model = textmodel.fit_stars_model(train, min_doc_share=2.0)
+    test = spark.createDataFrame([("t1", "unseen words", None, dt.datetime(2022, 1, 1))],
+                                 "review_id string, body string, stars double, ts timestamp_ntz")
+    assert [r.predicted_stars for r in textmodel.predict_stars(model, test).collect()] == [4.0]
