@@ -55,3 +55,27 @@ def test_first_listed_year_matches_python(spark):
         first = None if r.e is None else r.e.split(",")[0].strip()
         expected = int(first) if first is not None and len(first) == 4 and first.isdigit() else None
         assert r.y == expected, r
+
+
+def test_roster_merge_follows_the_multiplicity_law(spark):
+    from collections import Counter
+
+    from quarry.plans.staff import merge_rosters
+
+    rng = random.Random(4)
+    values = [(1, "a", "x"), (2, "b", "y"), (3, "c", None), (4, None, "z"), (5, "e", "w")]
+    a_rows = [rng.choice(values) for _ in range(60)]
+    b_rows = [rng.choice(values) for _ in range(45)]
+    schema = "id int, name string, location string"
+    got = Counter(tuple(r) for r in merge_rosters(spark.createDataFrame(a_rows, schema),
+                                                 spark.createDataFrame(b_rows, schema)).collect())
+    ca, cb = Counter(a_rows), Counter(b_rows)
+    expected = Counter()
+    for row in set(ca) | set(cb):
+        if None in row:
+            expected[row] = ca[row] + cb[row]
+        elif ca[row] and cb[row]:
+            expected[row] = ca[row] * cb[row]
+        else:
+            expected[row] = ca[row] or cb[row]
+    assert got == expected
