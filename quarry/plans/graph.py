@@ -21,6 +21,7 @@ from quarry.sources import read_table
 MAX_ITERATIONS = 100
 PAGERANK_ITERATIONS = 20
 DAMPING = 0.85
+# Average change per business below which PageRank stops early.
 TOLERANCE = 1e-6
 # Steps between lineage cuts in iterative jobs.
 CUT_EVERY = 5
@@ -100,8 +101,9 @@ def business_centrality(
     that reviewer's businesses, each chosen uniformly; with probability
     ``1 - damping`` it restarts at a uniformly chosen business.  Scores sum
     to 1.  Iteration stops after ``iterations`` steps, or earlier once a
-    run of steps between lineage cuts moves less than ``tolerance`` of the
-    total score (L1 distance between the written snapshots).  Returns business_id, score, its number of reviewers and its
+    run of steps between lineage cuts moves the scores by less than
+    ``tolerance`` per business on average (L1 distance between the written
+    snapshots, divided by the number of businesses).  Returns business_id, score, its number of reviewers and its
     rank (1 = most central, ties by business id).
     """
     edges = review_edges(reviews)
@@ -115,7 +117,8 @@ def business_centrality(
     walk, back_walk = partitioned_edges(weighted)
     try:
         b_deg = materialize(spark, b_deg, "rank_degrees")
-        n = b_deg.select(F.count(F.lit(1))).scalar()
+        nodes = b_deg.count()
+        n = F.lit(max(nodes, 1)).cast("double")
         scores = materialize(spark, b_deg.select("business_id", (F.lit(1.0) / n).alias("score")), "rank_scores")
         snapshot = scores
         for step in range(1, iterations + 1):
@@ -133,7 +136,7 @@ def business_centrality(
                 )
                 snapshot = scores
                 delta = moved.first()[0]
-                if delta is None or delta < tolerance:
+                if delta is None or delta < tolerance * nodes:
                     break
     finally:
         walk.unpersist()
