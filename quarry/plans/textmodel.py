@@ -62,24 +62,25 @@ def tokenizer() -> RegexTokenizer:
     return RegexTokenizer(inputCol="body", outputCol="tokens", pattern=r"\W+", minTokenLength=1)
 
 
-def vocabulary(train: DataFrame, min_doc_share: float = MIN_DOC_SHARE) -> list[str]:
+def vocabulary(train: DataFrame, min_doc_share: float = MIN_DOC_SHARE) -> tuple[int, list[str]]:
     """Words found in at least ``min_doc_share`` of the training reviews.
 
     Document frequencies come from one aggregate (each review contributes
     each distinct word once, pre-aggregated per task).  The list is bounded
     by the share itself: a review holding at most ``t`` distinct words lets
     at most ``t / min_doc_share`` words reach it, whatever the data size, so
-    it is safe to bring to the driver as the model's vocabulary.
+    it is safe to bring to the driver as the model's vocabulary.  Returns the
+    number of training reviews and the words.
     """
     tokens = tokenizer().transform(train)
-    documents = tokens.select(F.count(F.lit(1))).scalar()
+    documents = tokens.count()
     frequencies = (
         tokens.select(F.explode(F.array_distinct("tokens")).alias("word"))
         .groupBy("word")
         .agg(F.count(F.lit(1)).alias("docs"))
         .where(F.col("docs") >= documents * F.lit(min_doc_share))
     )
-    return [r.word for r in frequencies.orderBy(F.desc("docs"), "word").collect()]
+    return documents, [r.word for r in frequencies.orderBy(F.desc("docs"), "word").collect()]
 
 
 def stars_pipeline(words: list[str]) -> Pipeline:
@@ -110,12 +111,17 @@ def rating_label(stars) -> F.Column:
 NO_WORDS = [""]
 
 
-def fit_stars_model(train: DataFrame, min_doc_share: float = MIN_DOC_SHARE) -> PipelineModel:
-    """Fit vocabulary and classifier; the training set is persisted for the passes over it."""
+def fit_stars_model(train: DataFrame, min_doc_share: float = MIN_DOC_SHARE) -> PipelineModel | None:
+    """Fit vocabulary and classifier (``None`` without training reviews).
+
+    The training set is persisted for the passes over it.
+    """
     labelled = train.withColumn("label", rating_label("stars")).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        words = vocabulary(labelled, min_doc_share) or NO_WORDS
-        return stars_pipeline(words).fit(labelled)
+        documents, words = vocabulary(labelled, min_doc_share)
+        if documents == 0:
+            return None
+        return stars_pipeline(words or NO_WORDS).fit(labelled)
     finally:
         labelled.unpersist()
 
@@ -138,11 +144,11 @@ def review_stars_from_text(
 ) -> DataFrame:
     """Train on reviews before ``test_year``, save the fitted model to ``model_path``, score ``test_year``."""
     train, test = split_by_year(dated_reviews(reviews), test_year)
-    if train.isEmpty():
+    model = fit_stars_model(train)
+    if model is None:
         if not test.isEmpty():
             raise ValueError(f"no rated reviews before {test_year} to learn from")
         return test.select("review_id", F.lit(None).cast("double").alias("predicted_stars"))
-    model = fit_stars_model(train)
     model.write().overwrite().save(model_path)
     return predict_stars(PipelineModel.load(model_path), test)
 
