@@ -13,10 +13,10 @@ Two kinds of output:
   files of an unfinished batch and a replayed batch is not written twice.
 * Keyed results (per business, per day, per seller) live in Spark's
   checkpointed state store; after each micro-batch the complete result is
-  written over the result folder by ``foreachBatch``.  The rewrite is keyed
-  by the batch id, so replaying a batch after a failure writes the same
-  table again.  The result table has one row per key, which is small next
-  to the input that streams through.
+  written over the result folder by ``foreachBatch``.  A batch replayed
+  after a failure yields the same complete result from the same saved
+  state, so writing it again leaves the same table.  The result table has
+  one row per key, which is small next to the input that streams through.
 
 Deduplication across the whole stream (``dropDuplicates`` on an id) keeps
 every id seen in the state store; at scale, run these jobs with the RocksDB
