@@ -79,3 +79,16 @@ def test_reviewer_without_reviews_keeps_null_count_and_sorts_last(spark):
     reviews = spark.createDataFrame([("r1", "u1"), ("r2", "u1"), ("r3", "u2"), ("r4", "u3")], "review_id string, user_id string")
     rows = [tuple(r) for r in elite_review_counts(reviewers, reviews).collect()]
     assert rows == [("u1", "Ann", 2), ("u2", "Bo", 1), ("u0", "Di", None)]
+
+
+def test_attach_column_by_key_and_split_get(spark):
+    from quarry.functions import split_get
+    from quarry.operators import attach_column, head_rows
+
+    sales = spark.createDataFrame([(3, 1), (1, 2), (2, 9)], "order_id int, product_id int")
+    products = spark.createDataFrame([(1, "pen"), (2, "ink")], "product_id int, name string")
+    got = {(r.order_id, r.product) for r in attach_column(sales, products, "product_id", "name", "product").collect()}
+    assert got == {(3, "pen"), (1, "ink"), (2, None)}
+    assert [r.order_id for r in head_rows(sales, "order_id", 2).collect()] == [1, 2]
+    parts = spark.createDataFrame([("a.b.c",), ("x",), (None,)], "s string").select(split_get("s", ".", 1).alias("p"))
+    assert [r.p for r in parts.collect()] == ["b", None, None]
