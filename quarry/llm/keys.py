@@ -38,6 +38,8 @@ def stored(spark: SparkSession, frame: DataFrame, name: str) -> DataFrame:
     """``frame`` written to a fresh folder of the shared work folder and read back.
 
     Later steps start from the files, so a lost executor costs no earlier step.
+    Grouped keys are stored before they are joined back to their rows: only then
+    does the join shuffle both sides itself, and Spark can split a hot key.
     """
     path = scratch_dir(spark, name)
     frame.write.parquet(path)

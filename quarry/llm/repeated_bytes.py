@@ -150,13 +150,13 @@ def _looked_up(texts: DataFrame, ranges: DataFrame, schema: str, cut) -> DataFra
     return texts.join(grouped, KEY).select(*KEY, "text", "ranges").mapInArrow(mapped, schema)
 
 
-def _sharing(frame: DataFrame, digit: str) -> DataFrame:
-    """The rows whose ``digit`` is not alone."""
-    shared = frame.groupBy(digit).agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select(digit)
-    return frame.join(shared, digit, "left_semi")
+def _sharing(spark: SparkSession, frame: DataFrame, columns: list[str]) -> DataFrame:
+    """The rows that are not alone with their values of ``columns``."""
+    shared = frame.groupBy(*columns).agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select(*columns)
+    return frame.join(stored(spark, shared, "repeated_digits"), columns, "left_semi")
 
 
-def _passed(frame: DataFrame, digit: str, whole: list[str]) -> tuple[DataFrame, DataFrame]:
+def _passed(spark: SparkSession, frame: DataFrame, digit: str, whole: list[str]) -> tuple[DataFrame, DataFrame]:
     """Split grouped ranges into those settled as repeated whole and those that need a deeper pass.
 
     The next pass gets one range of each kind in a group of several kinds; the
@@ -164,19 +164,18 @@ def _passed(frame: DataFrame, digit: str, whole: list[str]) -> tuple[DataFrame,
     """
     place = [F.first(name).alias(name) for name in (*KEY, "start", "length", "anchor_at")]
     kinds = frame.groupBy(digit, *whole).agg(F.count(F.lit(1)).alias("_n"), *place)
-    settled = frame.join(kinds.where("_n > 1").select(digit, *whole), [digit, *whole], "left_semi")
-    return settled.select(*KEY, "start", "length"), _sharing(kinds, digit).select(*KEY, "start", "length", "anchor_at")
+    settled = _sharing(spark, frame, [digit, *whole])
+    return settled.select(*KEY, "start", "length"), _sharing(spark, kinds, [digit]).select(*KEY, "start", "length", "anchor_at")
 
 
 def repeated_ranges(spark: SparkSession, texts: DataFrame) -> DataFrame:
     """(_doc, _hash, start, length): ranges of places where a string starts that also starts elsewhere."""
-    runs = stored(spark, _sharing(texts.mapInArrow(_runs, RUNS), "anchor"), "repeated_runs")
-    whole_runs, rest = _passed(runs, "anchor", ["whole"])
-    blocks = _sharing(_looked_up(texts, rest, BLOCKS, _cut), "part").withColumn("anchor_at", F.lit(0))
-    whole_blocks, rest = _passed(stored(spark, blocks, "repeated_blocks"), "part", ["whole", "other"])
+    runs = stored(spark, _sharing(spark, texts.mapInArrow(_runs, RUNS), ["anchor"]), "repeated_runs")
+    whole_runs, rest = _passed(spark, runs, "anchor", ["whole"])
+    blocks = _sharing(spark, _looked_up(texts, rest, BLOCKS, _cut), ["part"]).withColumn("anchor_at", F.lit(0))
+    whole_blocks, rest = _passed(spark, stored(spark, blocks, "repeated_blocks"), "part", ["whole", "other"])
     strings = stored(spark, _looked_up(texts, rest, STRINGS, _strings), "repeated_strings")
-    again = strings.groupBy("part", "other").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").drop("_n")
-    single = strings.join(again, ["part", "other"], "left_semi").select(*KEY, "start", F.lit(1).alias("length"))
+    single = _sharing(spark, strings, ["part", "other"]).select(*KEY, "start", F.lit(1).alias("length"))
     return whole_runs.unionByName(whole_blocks).unionByName(single)
 
 

@@ -95,13 +95,14 @@ def candidate_pairs(spark: SparkSession, texts: DataFrame) -> DataFrame:
     schema = "id long, " + ", ".join(f"path{d} long" for d in DEPTHS)
     rows = stored(spark, texts.mapInArrow(_paths, schema).distinct(), "text_paths")
     met = rows.groupBy("path2").agg(F.count(F.lit(1)).alias("met")).where("met > 1")
+    met = stored(spark, met, "text_path_sizes")
     shared = rows.select("id", "path2").join(met, "path2").groupBy("id").agg(F.sum("met").alias("shared"))
     rows = rows.join(shared, "id", "left").withColumn("shared", F.coalesce("shared", F.lit(0)))
     pairs = []
     for level, depth in enumerate(DEPTHS):
         path = f"path{depth}"
         groups = rows.groupBy(path).agg(F.count(F.lit(1)).alias("texts"), F.max_by("id", "shared").alias("lead")).where("texts > 1")
-        rows = stored(spark, rows.join(groups, path), "text_groups")
+        rows = stored(spark, rows.join(stored(spark, groups, "text_path_sizes"), path), "text_groups")
         small = rows.where(F.col("texts") <= SMALL).groupBy(path).agg(F.collect_set("id").alias("ids"))
         first = small.select("ids", F.explode("ids").alias("a"))
         pairs.append(first.select("a", F.explode(F.filter("ids", lambda b: b > F.col("a"))).alias("b")))
@@ -174,4 +175,4 @@ def similar_documents_at(spark: SparkSession, root: str) -> DataFrame:
     labelled = ids.join(text_classes(spark, documents), "_hash", "left")
     labelled = labelled.select("doc_id", F.coalesce("class", "_hash").alias("class"), F.coalesce("n_links", F.lit(0)).alias("n_links"))
     names = labelled.groupBy("class").agg(F.min("doc_id").alias("class_id"), F.count(F.lit(1)).alias("class_size"))
-    return labelled.join(names, "class").select("doc_id", "class_id", "class_size", "n_links")
+    return labelled.join(stored(spark, names, "class_names"), "class").select("doc_id", "class_id", "class_size", "n_links")

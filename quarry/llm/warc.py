@@ -22,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.llm.keys import stored
 from quarry.sources import read_table, scratch_dir
 
 #: Payloads below this many bytes are not worth a revisit record.
@@ -45,6 +46,7 @@ def resolve_revisits(pages: DataFrame, least_bytes: int = LEAST_BYTES) -> DataFr
         .where("records > 1 AND refers_to IS NOT NULL")
         .drop("records")
     )
+    originals = stored(pages.sparkSession, originals, "original_payloads")
     revisits = (
         headers.join(originals, "payload_digest")
         .where(~F.col("page_id").eqNullSafe(F.col("refers_to")))
