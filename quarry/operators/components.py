@@ -24,9 +24,12 @@ def connected_components(spark: SparkSession, edges: DataFrame) -> DataFrame:
     while True:
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = both.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("least"))
+        # Written first, so that the join shuffles both sides and Spark can split a hub.
+        least = materialize(spark, least, "component_least")
         larger = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b"))
         larger = materialize(spark, larger.where("a <> b").distinct(), "component_edges")
         least = larger.groupBy("a").agg(F.min("b").alias("least"))
+        least = materialize(spark, least, "component_least")
         smaller = larger.join(least, "a").select(F.explode(F.array("a", "b")).alias("a"), F.col("least").alias("b"))
         edges = materialize(spark, smaller.where("a <> b").distinct(), "component_edges")
         state = edges.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("a", "b"))).first()
