@@ -29,6 +29,11 @@ def with_key(documents: DataFrame) -> DataFrame:
     )
 
 
+def whole_rows(documents: DataFrame) -> DataFrame:
+    """(_row, _doc, _hash): every row as one struct beside its key, so that none of its columns can clash."""
+    return with_key(documents.select(F.struct("*").alias("_row"), "doc_id", "text")).select("_row", *KEY)
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body`` of ``value``, which is evaluated once for a row even if lambdas of ``body`` use it."""
     return F.transform(F.array(value), body)[0]

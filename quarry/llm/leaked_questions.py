@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.keys import KEY, keyed_texts, let, stored, with_key
+from quarry.llm.keys import KEY, keyed_texts, let, stored, whole_rows, with_key
 from quarry.sources import read_table
 
 #: Words of a window.
@@ -109,7 +109,7 @@ def leaked_questions(spark: SparkSession, documents: DataFrame, benchmark: DataF
 def drop_leaking_documents(spark: SparkSession, documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents that hold no question of the benchmark."""
     leaks = stored(spark, leaked_questions(spark, documents, benchmark).select(*KEY).distinct(), "leaking_documents")
-    return with_key(documents).join(leaks, KEY, "left_anti").select(*documents.columns)
+    return whole_rows(documents).join(leaks, KEY, "left_anti").select("_row.*")
 
 
 def leaked_questions_at(spark: SparkSession, root: str) -> DataFrame:

@@ -21,7 +21,7 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.keys import KEY, keyed_texts, let, stored, with_key
+from quarry.llm.keys import KEY, keyed_texts, let, stored, whole_rows
 from quarry.sources import read_table
 
 #: Documents that must hold a line for it to be common.
@@ -109,7 +109,7 @@ def without_lines(text: Column, dropped: Column) -> Column:
 
 
 def drop_common_lines(spark: SparkSession, documents: DataFrame, common: int = COMMON) -> DataFrame:
-    """``documents`` with the common lines taken out of ``text``, and the columns n_lines and n_dropped added."""
+    """(row, n_lines, n_dropped): the rows of ``documents`` with the common lines taken out of ``text``, and their counts."""
     found = stored(spark, common_lines(spark, documents, common), "common_lines")
     places = (
         keyed_texts(documents)
@@ -120,19 +120,21 @@ def drop_common_lines(spark: SparkSession, documents: DataFrame, common: int = C
         .groupBy(*KEY)
         .agg(F.array_sort(F.collect_list("place")).alias("_dropped"))
     )
-    text = F.coalesce(F.col("text"), F.lit(""))
-    out = with_key(documents.drop("n_lines", "n_dropped")).join(places, KEY, "left")
-    return out.withColumns(
-        {
-            "n_lines": F.size(F.split(text, "\n", -1)).cast("long"),
-            "n_dropped": F.coalesce(F.size("_dropped"), F.lit(0)).cast("long"),
-            "text": F.when(F.col("_dropped").isNull(), text).otherwise(without_lines(text, F.col("_dropped"))),
-        }
-    ).drop(*KEY, "_dropped")
+    text, dropped = F.coalesce("_row.text", F.lit("")), F.col("_dropped")
+    kept = F.when(dropped.isNull(), text).otherwise(without_lines(text, dropped))
+    return (
+        whole_rows(documents)
+        .join(places, KEY, "left")
+        .select(
+            F.col("_row").withField("text", kept).alias("row"),
+            F.size(F.split(text, "\n", -1)).cast("long").alias("n_lines"),
+            F.coalesce(F.size(dropped), F.lit(0)).cast("long").alias("n_dropped"),
+        )
+    )
 
 
 def common_lines_dropped_at(spark: SparkSession, root: str) -> DataFrame:
     """Per document: lines before dropping, lines dropped, and a digest of the text that stays."""
     documents = read_table(spark, root, "documents").select("doc_id", "text")
     kept = drop_common_lines(spark, documents)
-    return kept.select("doc_id", "n_lines", "n_dropped", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))
+    return kept.select("row.doc_id", "n_lines", "n_dropped", F.sha2(F.col("row.text").cast("binary"), 256).alias("kept_sha256"))

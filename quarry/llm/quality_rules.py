@@ -170,8 +170,11 @@ def accepted() -> F.Column:
 
 def keep_good_documents(documents: DataFrame) -> DataFrame:
     """The documents that pass the quality rules, with their own columns."""
-    slim = documents.select(*documents.columns)
-    return measure_quality(slim).where(accepted()).select(*documents.columns)
+    names = documents.columns
+    # Columns of the documents may have the names of measures.
+    rows = documents.select("text", F.struct(*(name for name in names if name != "text")).alias("_row"))
+    kept = measure_quality(rows).where(accepted())
+    return kept.select(*(F.col(name) if name == "text" else F.col("_row")[name].alias(name) for name in names))
 
 
 def document_quality_at(spark: SparkSession, root: str) -> DataFrame:

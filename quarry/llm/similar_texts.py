@@ -161,7 +161,7 @@ def text_classes(spark: SparkSession, documents: DataFrame) -> DataFrame:
 def keep_one_of_each_class(spark: SparkSession, documents: DataFrame) -> DataFrame:
     """``documents`` with one row of each class of equal or similar texts: that of the least doc_id."""
     classes = text_classes(spark, documents)
-    row = F.struct(*documents.columns)
+    row = F.struct("*")
     order = F.struct(F.col("doc_id").isNull(), F.col("doc_id"))
     hashed = documents.select(row.alias("_row"), order.alias("_order"), F.xxhash64(F.coalesce("text", F.lit(""))).alias("_hash"))
     labelled = hashed.join(classes.drop("n_links"), "_hash", "left").withColumn("class", F.coalesce("class", "_hash"))
