@@ -2,8 +2,8 @@
 
 The pieces come from an existing tokenizer file.  A forward recursion in log
 space adds up the probabilities of every way to cut a word into pieces.  The
-piece scores start from the order of the file and are fitted to the words of the
-training documents by expected counts.  A word seen in training is a piece of its
+piece scores start from the order of the file and are fitted, for each language,
+to the words of the training documents by expected counts.  A word seen in training is a piece of its
 own as well, so it has one more segmentation, weighted by how often it was seen.
 
 A text belongs to one of a few groups, its language, which is not looked up but
@@ -40,71 +40,83 @@ GROUPS = 8
 FREQUENT = 1 << 16
 #: Passes that fit the piece scores.
 FITS = 2
-#: Words handled at once; a word's recursion runs over its bytes.
-WORDS_AT_ONCE = 1 << 14
+#: Words handled at once, and bytes of a word that one recursion runs over.
+WORDS_AT_ONCE = 1 << 13
+LONGEST_PART = 64
 
 
 class PieceLattice:
-    """Piece scores and the recursion over segmentations; words are bytes that begin with a space."""
+    """Piece scores by group and the recursion over segmentations; words are bytes that begin with a space.
+
+    ``scores`` has a row for each piece and a column for each group.  Pieces may
+    not cross every 64th byte of a word, which bounds the work for endless words.
+    """
 
     def __init__(self, pieces: list[bytes], scores: np.ndarray):
         ends = np.cumsum([len(piece) for piece in pieces])
         starts = ends - [len(piece) for piece in pieces]
         hashes = segment_hasher(np.frombuffer(b"".join(pieces), np.uint8))(starts, ends)
         self.order = np.argsort(hashes)
-        self.hashes, self.scores = hashes[self.order], np.append(scores[self.order], -np.inf)
+        self.hashes, self.scores = hashes[self.order], scores[self.order]
         self.longest = max(map(len, pieces))
 
-    def _found(self, hashes: np.ndarray) -> np.ndarray:
-        at = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
-        return np.where(self.hashes[at] == hashes, at, len(self.hashes))
-
-    def forward(self, words: list[bytes]) -> tuple[np.ndarray, list, np.ndarray]:
-        """Log sums by word and end; the pieces of every (start, end); the words' order, longest first."""
-        lengths = np.array([len(word) for word in words])
+    def _forward(self, parts: list[bytes]) -> tuple[np.ndarray, list, np.ndarray, np.ndarray]:
+        """Log sums by part, end and group; the pieces found; the parts' order, longest first; their totals."""
+        lengths = np.array([len(part) for part in parts])
         order = np.argsort(-lengths, kind="stable")
         ends = np.cumsum(lengths)
         starts, lengths = (ends - lengths)[order], lengths[order]
-        hashed = segment_hasher(np.frombuffer(b"".join(words), np.uint8))
-        sums = np.full((len(words), lengths[0] + 1), -np.inf)
-        sums[:, 0] = 0
+        hashed = segment_hasher(np.frombuffer(b"".join(parts), np.uint8))
+        sums = np.full((lengths[0] + 1, len(parts), self.scores.shape[1]), -np.inf)
+        sums[0] = 0
         pieces = []
         for end in range(1, lengths[0] + 1):
-            live = int(np.searchsorted(-lengths, -end, "right"))
-            at, total = starts[:live], np.full(live, -np.inf)
+            at = starts[: np.searchsorted(-lengths, -end, "right")]
             for size in range(1, min(end, self.longest) + 1):
-                piece = self._found(hashed(at + end - size, at + end))
-                pieces.append((end, size, piece))
-                total = np.logaddexp(total, sums[:live, end - size] + self.scores[piece])
-            sums[:live, end] = total
-        return sums, pieces, order
+                hashes = hashed(at + end - size, at + end)
+                piece = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
+                rows = np.flatnonzero(self.hashes[piece] == hashes)
+                if len(rows):
+                    piece = piece[rows]
+                    pieces.append((end, size, rows, piece))
+                    sums[end, rows] = np.logaddexp(sums[end, rows], sums[end - size, rows] + self.scores[piece])
+        return sums, pieces, order, sums[lengths, np.arange(len(parts))]
 
     def log_probabilities(self, words: list[bytes]) -> np.ndarray:
-        """The log probability of every word, summed over its segmentations."""
-        out = np.empty(len(words))
-        sums, _, order = self.forward(words)
-        out[order] = sums[np.arange(len(words)), np.array([len(word) for word in words])[order]]
+        """The log probability of every word in every group, summed over its segmentations."""
+        parts, owner = _parts(words)
+        _, _, order, totals = self._forward(parts)
+        out = np.zeros((len(words), totals.shape[1]))
+        np.add.at(out, owner[order], totals)
         return out
 
-    def expected(self, words: list[bytes], counts: np.ndarray) -> np.ndarray:
-        """How often each piece is expected in the words, over all segmentations, in the order of the pieces given."""
-        sums, pieces, order = self.forward(words)
-        lengths = np.array([len(word) for word in words])[order]
-        rows = np.arange(len(words))
+    def expected(self, words: list[bytes], weights: np.ndarray) -> np.ndarray:
+        """How often each group expects each piece in words of the given weights, in the order of the pieces given."""
+        parts, owner = _parts(words)
+        sums, pieces, order, totals = self._forward(parts)
+        weights = weights[owner[order]]
         after = np.full(sums.shape, -np.inf)
-        after[rows, lengths] = 0
-        total, weights = sums[rows, lengths], counts[order]
-        found = np.zeros(len(self.scores))
-        for end, size, piece in reversed(pieces):
-            live = slice(len(piece))
-            onward = after[live, end] + self.scores[piece]
-            after[live, end - size] = np.logaddexp(after[live, end - size], onward)
-            found += np.bincount(piece, np.exp(sums[live, end - size] + onward - total[live]) * weights[live], len(found))
-        out = np.empty(len(self.order))
-        out[self.order] = found[:-1]
+        after[np.array([len(part) for part in parts])[order], np.arange(len(parts))] = 0
+        found = np.zeros(self.scores.shape)
+        for end, size, rows, piece in reversed(pieces):
+            onward = after[end, rows] + self.scores[piece]
+            after[end - size, rows] = np.logaddexp(after[end - size, rows], onward)
+            share = np.exp(sums[end - size, rows] + onward - totals[rows]) * weights[rows]
+            for group in range(share.shape[1]):
+                found[:, group] += np.bincount(piece, share[:, group], len(found))
+        out = np.empty(found.shape)
+        out[self.order] = found
         return out
 
 
+def _parts(words: list[bytes]) -> tuple[list[bytes], np.ndarray]:
+    """The words in parts of bounded length, and the word that each part belongs to."""
+    if max(map(len, words)) <= LONGEST_PART:
+        return words, np.arange(len(words))
+    parts = [(word[at : at + LONGEST_PART], i) for i, word in enumerate(words) for at in range(0, len(word), LONGEST_PART)]
+    return [part for part, _ in parts], np.array([i for _, i in parts])
+
+
 def piece_list(model: bytes) -> list[bytes]:
     """The distinct pieces of a tokenizer file and all single bytes, in the order of the file."""
     proto = sentencepiece_model_pb2.ModelProto.FromString(model)
@@ -140,30 +152,33 @@ def _words(batch: pa.RecordBatch) -> Iterator[tuple[int, list[bytes]]]:
         yield at, [b" " + word for word in batch["word"].slice(at, WORDS_AT_ONCE).to_pylist()]
 
 
-def fitted_lattice(words: DataFrame, pieces: list[bytes], fits: int = FITS) -> PieceLattice:
-    """Piece scores fitted to the words seen in training; what a pass gathers is one number for each piece.
+def fitted_lattice(words: DataFrame, pieces: list[bytes], groups: int, fits: int = FITS) -> PieceLattice:
+    """Piece scores fitted to each group's training words; what a pass gathers is a row for each piece.
 
-    Every word counts once: the pieces have to explain new words, which are like
-    rare words and not like the frequent ones.
+    ``words`` holds word and the counts n0, n1, ... by group.  Every word counts
+    once: the pieces have to explain new words, which are like rare words and not
+    like the frequent ones.
     """
-    scores = -np.log(np.arange(len(pieces)) + 10.0)
+    names = [f"n{group}" for group in range(groups)]
+    shares = lambda counts: np.log(counts) - np.log(counts.sum(axis=0))
+    lattice = PieceLattice(pieces, shares(np.repeat(1 / (np.arange(len(pieces)) + 10.0), groups).reshape(-1, groups)))
     for _ in range(fits):
-        lattice = PieceLattice(pieces, scores - np.logaddexp.reduce(scores))
 
         def expected(batches: Iterator[pa.RecordBatch], lattice: PieceLattice = lattice) -> Iterator[pa.RecordBatch]:
-            found = np.zeros(len(pieces))
+            found = np.zeros((len(pieces), groups))
             for batch in batches:
                 for at, own in _words(batch):
-                    found += lattice.expected(own, np.ones(len(own)))
-            yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(found))), pa.array(found)], names=["piece", "n"])
+                    part = batch.slice(at, len(own))
+                    found += lattice.expected(own, np.stack([part[name].to_numpy() > 0 for name in names], axis=1))
+            yield pa.RecordBatch.from_arrays(list(map(pa.array, [np.arange(len(found)), *found.T])), names=["piece", *names])
 
-        sums = words.where("total > 0").select("word").mapInArrow(expected, "piece long, n double")
-        rows = sums.groupBy("piece").agg(F.sum("n").alias("n")).collect()
-        counts = np.full(len(pieces), 0.1)
-        for row in rows:
-            counts[row["piece"]] += row["n"]
-        scores = np.log(counts)
-    return PieceLattice(pieces, scores - np.logaddexp.reduce(scores))
+        schema = "piece long, " + ", ".join(f"{name} double" for name in names)
+        sums = words.where("total > 0").select("word", *names).mapInArrow(expected, schema)
+        counts = np.full((len(pieces), groups), 0.1)
+        for row in sums.groupBy("piece").agg(*(F.sum(name) for name in names)).collect():
+            counts[row[0]] += row[1:]
+        lattice = PieceLattice(pieces, shares(counts))
+    return lattice
 
 
 def _hashed_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -202,7 +217,7 @@ def lattice_scores(spark: SparkSession, documents: DataFrame, model: bytes) -> D
     tokens = int(sizes.sum())
     # New words get as many counts as there were words seen once.
     prior = float(max(1, facts["once"]))
-    lattice = fitted_lattice(words, piece_list(model))
+    lattice = fitted_lattice(words, piece_list(model), len(shares))
 
     names = ["word", "base", "known", *(f"s{g}" for g in groups)]
     base_total = np.log10(tokens + 0.5 * (facts["known"] + 1))
@@ -217,7 +232,7 @@ def lattice_scores(spark: SparkSession, documents: DataFrame, model: bytes) -> D
                 total = part["total"].to_numpy()
                 new = prior * np.exp(lattice.log_probabilities(own))
                 columns = [hashes.view(np.int64), np.log10(total + 0.5) - base_total, (total > 0).astype(np.int64)]
-                columns += [np.log10(part[f"n{g}"].to_numpy() + new + 1e-300) - np.log10(sizes[g] + prior) for g in groups]
+                columns += [np.log10(part[f"n{g}"].to_numpy() + new[:, g] + 1e-300) - np.log10(sizes[g] + prior) for g in groups]
                 yield pa.RecordBatch.from_arrays([*map(pa.array, columns), part["total"]], names=[*names, "total"])
 
     kinds = "word long, base double, known long, " + ", ".join(f"s{g} double" for g in groups)

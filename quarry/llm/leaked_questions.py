@@ -40,8 +40,8 @@ def words_of(text: Column) -> Column:
 def template_of(text: Column) -> Column:
     """The words of a text with numbers, names and units replaced by 0, 1 and 2; as many words as :func:`words_of`."""
     text = F.regexp_replace(text, r"\p{N}+(?:[.,:]\p{N}+)*", "0")
-    # A capital letter within a sentence begins a name.
-    text = F.regexp_replace(text, r"(?<=[^.!?\s]\s)\p{Lu}\p{L}*", "1")
+    # A capital letter within a sentence begins a name, unless all letters are capitals.
+    text = F.regexp_replace(text, r"(?<=[^.!?\s]\s)\p{Lu}\p{Ll}\p{L}*", "1")
     return words_of(F.regexp_replace(text, rf"(?<=\b0\s)(?:{UNITS})\b", "2"))
 
 

@@ -23,6 +23,13 @@ def odd_rows() -> list[tuple]:
     copy = prose(400).split()
     for at in (3, 200, 390):
         texts.append(" ".join([*copy[:at], "changed", *copy[at + 1 :]]))
+    # Versions of one text, more and more changed.
+    version = prose(300).split()
+    for count in range(45):
+        own = version.copy()
+        for at in rng.sample(range(300), count // 4):
+            own[at] = "edited"
+        texts.append(" ".join(own))
     rows = [(i + 10_000_000, text) for i, text in enumerate(texts)]
     # Repeated rows, one id with two texts, and texts without an id.
     rows += [rows[9], rows[9], (rows[10][0], prose(50)), (None, prose(80)), (None, texts[9]), (None, None)]
