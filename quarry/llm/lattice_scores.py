@@ -59,6 +59,9 @@ class PieceLattice:
         self.order = np.argsort(hashes)
         self.hashes, self.scores = hashes[self.order], scores[self.order]
         self.longest = max(map(len, pieces))
+        # Most strings are no piece, which the first bits of their hash tell.
+        self.begun = np.zeros(1 << 20, bool)
+        self.begun[self.hashes >> np.uint64(44)] = True
 
     def _forward(self, parts: list[bytes]) -> tuple[np.ndarray, list, np.ndarray, np.ndarray]:
         """Log sums by part, end and group; the pieces found; the parts' order, longest first; their totals."""
@@ -74,10 +77,11 @@ class PieceLattice:
             at = starts[: np.searchsorted(-lengths, -end, "right")]
             for size in range(1, min(end, self.longest) + 1):
                 hashes = hashed(at + end - size, at + end)
-                piece = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
-                rows = np.flatnonzero(self.hashes[piece] == hashes)
+                rows = np.flatnonzero(self.begun[hashes >> np.uint64(44)])
+                piece = np.minimum(np.searchsorted(self.hashes, hashes[rows]), len(self.hashes) - 1)
+                hit = self.hashes[piece] == hashes[rows]
+                rows, piece = rows[hit], piece[hit]
                 if len(rows):
-                    piece = piece[rows]
                     pieces.append((end, size, rows, piece))
                     sums[end, rows] = np.logaddexp(sums[end, rows], sums[end - size, rows] + self.scores[piece])
         return sums, pieces, order, sums[lengths, np.arange(len(parts))]
