@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from quarry.functions.common import as_column, regex_escape
 
 # Accepted text layouts: 'yyyy-MM-dd HH:mm:ss' for timestamps, 'yyyy-MM-dd' for dates.
-TIMESTAMP_LAYOUT = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
-DATE_LAYOUT = r"^\d{4}-\d{2}-\d{2}$"
+TIMESTAMP_LAYOUT = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\z"
+DATE_LAYOUT = r"^\d{4}-\d{2}-\d{2}\z"
 
 
 def parse_timestamp(col) -> Column:
@@ -90,13 +90,13 @@ def first_listed_year(col, sep: str = ",") -> Column:
     (null, empty, 'None', the '20' of a split '20,20') gives null.
     """
     first = F.trim(F.get(F.split(as_column(col), regex_escape(sep)), 0))
-    return F.when(first.rlike(r"^\d{4}$"), first.cast("int"))
+    return F.when(first.rlike(r"^\d{4}\z"), first.cast("int"))
 
 
 def listed_years(col, sep: str = ",") -> Column:
     """Distinct four-digit years of a ``sep``-list, as ``array<int>``."""
     tokens = F.split(as_column(col), regex_escape(sep))
-    years = F.filter(tokens, lambda t: F.trim(t).rlike(r"^\d{4}$"))
+    years = F.filter(tokens, lambda t: F.trim(t).rlike(r"^\d{4}\z"))
     return F.array_distinct(F.transform(years, lambda t: F.trim(t).cast("int")))
 
 

@@ -15,16 +15,12 @@ from quarry.sources import scratch_dir
 
 
 def materialize(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
-    """Cut ``df``'s lineage by saving it in the shared work folder.
+    """``df`` written as Parquet to a fresh folder under the shared work folder, and read back.
 
-    With a checkpoint folder set on the context, this is Spark's reliable
-    ``checkpoint()`` (files Spark can clean once the result is no longer
-    referenced, with ``spark.cleaner.referenceTracking.cleanCheckpoints``);
-    otherwise ``df`` is written as Parquet to a fresh folder under the shared
-    work folder and read back.
+    The next step plans with the true size of the files.  After Spark's own
+    ``checkpoint()`` it would go on from the estimate of the step before, which
+    joins multiply at every step of a loop until planning runs out of memory.
     """
-    if spark.sparkContext.getCheckpointDir():
-        return df.checkpoint(eager=True)
     path = scratch_dir(spark, name)
-    df.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

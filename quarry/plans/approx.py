@@ -1,6 +1,6 @@
 """Approximate and sampled summaries of the review site and sales.
 
-Distinct counts use HyperLogLog++ (``approx_count_distinct``), whose
+Distinct counts use HyperLogLog sketches, nearly exact for small groups, whose
 per-task sketches merge in a fixed-size shuffle regardless of how many rows
 or distinct values a group holds.  Quantiles use Spark's mergeable quantile
 summaries (``percentile_approx``).  Samples are drawn by hashing the record
@@ -16,12 +16,8 @@ from pyspark.sql import functions as F
 from quarry.functions import parse_date_text, parse_timestamp
 from quarry.sources import read_table
 
-DEFAULT_RSD = 0.05
-# The sketch is built at this fraction of the requested relative error: the
-# requested figure is met as a bound for every group (six standard deviations
-# of the sketch), not only on average.  Halving the error quadruples the
-# registers, to a few kilobytes per group.
-SKETCH_MARGIN = 0.5
+# Logarithm of a sketch's registers: 4096 of them give a relative error of about 1.6 %.
+SKETCH_BITS = 12
 QUANTILES = (0.5, 0.9, 0.99)
 QUANTILE_ACCURACY = 10_000
 HEAVY_SHARE = 0.01
@@ -31,19 +27,23 @@ SAMPLE_SEED = 42
 HASH_RESOLUTION = 2**31
 
 
-def daily_unique_products_approx(orders: DataFrame, rsd: float = DEFAULT_RSD) -> DataFrame:
-    """Estimated distinct products per order date, each within a few ``rsd`` of the exact count."""
+def _distinct(column: str) -> F.Column:
+    return F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(column, SKETCH_BITS)), F.lit(0))
+
+
+def daily_unique_products_approx(orders: DataFrame) -> DataFrame:
+    """Estimated distinct products per order date, each within a few hundredths of the exact count."""
     dated = orders.select(parse_date_text("date").alias("date"), "product_id").where(F.col("date").isNotNull())
-    estimate = F.approx_count_distinct("product_id", rsd * SKETCH_MARGIN)
+    estimate = _distinct("product_id")
     return dated.groupBy("date").agg(estimate.alias("unique_products_estimate"))
 
 
-def business_unique_reviewers_approx(reviews: DataFrame, rsd: float = DEFAULT_RSD) -> DataFrame:
-    """Estimated distinct reviewers per business, each within a few ``rsd`` of the exact count."""
+def business_unique_reviewers_approx(reviews: DataFrame) -> DataFrame:
+    """Estimated distinct reviewers per business, each within a few hundredths of the exact count."""
     return (
         reviews.where(F.col("business_id").isNotNull())
         .groupBy("business_id")
-        .agg(F.approx_count_distinct("user_id", rsd * SKETCH_MARGIN).alias("reviewers_estimate"))
+        .agg(_distinct("user_id").alias("reviewers_estimate"))
     )
 
 

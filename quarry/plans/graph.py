@@ -14,17 +14,18 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.operators.components import connected_components
 from quarry.operators.lineage import materialize
 from quarry.operators.ranking import distributed_rank
 from quarry.sources import read_table
 
-MAX_ITERATIONS = 100
-PAGERANK_ITERATIONS = 20
 DAMPING = 0.85
-# Average change per business below which PageRank stops early.
+# Largest relative change of any score at which the ranking has settled.
 TOLERANCE = 1e-6
-# Steps between lineage cuts in iterative jobs.
+# Steps between lineage cuts, after which changes are measured.
 CUT_EVERY = 5
+# Parts that the edges of one business or reviewer are dealt to.
+PARTS = 8
 
 
 def review_edges(reviews: DataFrame) -> DataFrame:
@@ -37,107 +38,76 @@ def review_edges(reviews: DataFrame) -> DataFrame:
 
 
 def partitioned_edges(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Two persisted copies of the edges: hash-partitioned by business_id and by user_id.
+    """Two persisted copies of the edges, dealt by business and by reviewer, with the part of the key in ``part``.
 
-    Every step of an iterative job joins the edges once on each key.  With a
-    copy already partitioned on that key, the join shuffles only the small
-    side (one row per business or reviewer) to match, never the edges; the
-    edges are shuffled once, here, instead of twice per step.
+    Every step of the ranking joins the edges once on each key.  The copies are
+    dealt by that key, so a step shuffles one row per business or reviewer and
+    part, never the edges; the parts keep a busy business out of a single task.
     """
-    by_business = edges.repartition("business_id").persist(StorageLevel.MEMORY_AND_DISK)
-    by_user = edges.select("user_id", "business_id").repartition("user_id").persist(StorageLevel.MEMORY_AND_DISK)
-    return by_business, by_user
-
-
-def business_components(spark: SparkSession, reviews: DataFrame, max_iterations: int = MAX_ITERATIONS) -> DataFrame:
-    """Clusters of businesses connected through shared reviewers.
-
-    Min-label propagation: every business starts labelled with its own id;
-    each step gives every reviewer the smallest label among its businesses
-    and every business the smallest label among its reviewers.  Labels only
-    decrease, and the loop stops when a step changes none; the label is then
-    the smallest business id of the component.  Each step's labels are
-    written to the shared work folder, which bounds the plan and survives
-    executor loss.  The edges stay persisted in two copies, partitioned by
-    business and by reviewer (see :func:`partitioned_edges`).
+    copies = []
+    for key, other in (("business_id", "user_id"), ("user_id", "business_id")):
+        parted = edges.withColumn("part", F.pmod(F.xxhash64(other), F.lit(PARTS)).cast("int"))
+        copies.append(parted.repartition(key, "part").persist(StorageLevel.MEMORY_AND_DISK))
+    return copies[0], copies[1]
+
+
+def _for_parts(frame: DataFrame) -> DataFrame:
+    return frame.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))))
+
+
+def business_components(spark: SparkSession, reviews: DataFrame) -> DataFrame:
+    """Clusters of businesses connected through shared reviewers, named by their smallest business id.
+
+    A business without reviewers is a cluster of its own.
     """
-    by_business, by_user = partitioned_edges(review_edges(reviews))
-    try:
-        nodes = reviews.select("business_id").where(F.col("business_id").isNotNull()).distinct()
-        labels = materialize(spark, nodes.withColumn("label", F.col("business_id")), "graph_labels")
-        for _ in range(max_iterations):
-            user_label = by_business.join(labels, "business_id").groupBy("user_id").agg(
-                F.min("label").alias("label")
-            )
-            reached = by_user.join(user_label, "user_id").groupBy("business_id").agg(
-                F.min("label").alias("reached")
-            )
-            new_label = F.least("label", F.coalesce("reached", "label"))
-            fresh = labels.join(reached, "business_id", "left").select(
-                "business_id", new_label.alias("label"), (new_label != F.col("label")).alias("changed")
-            )
-            labels = materialize(spark, fresh, "graph_labels").select("business_id", "label", "changed")
-            if labels.where("changed").limit(1).count() == 0:
-                break
-        else:
-            raise RuntimeError(f"components did not settle within {max_iterations} steps")
-    finally:
-        by_business.unpersist()
-        by_user.unpersist()
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("businesses"))
-    return labels.join(sizes, "label").select("business_id", F.col("label").alias("component"), "businesses")
+    # The first letters tell businesses from reviewers and put businesses first.
+    edges = review_edges(reviews).select(
+        F.concat(F.lit("b"), "business_id").alias("a"), F.concat(F.lit("u"), "user_id").alias("b")
+    )
+    found = connected_components(spark, edges).where(F.col("node").startswith("b"))
+    found = found.select(F.substring("node", 2, 2**31 - 1).alias("business_id"), F.substring("component", 2, 2**31 - 1).alias("component"))
+    nodes = reviews.select("business_id").where(F.col("business_id").isNotNull()).distinct()
+    labels = nodes.join(found, "business_id", "left").withColumn("component", F.coalesce("component", "business_id"))
+    labels = materialize(spark, labels, "graph_labels")
+    sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("businesses"))
+    return labels.join(sizes, "component").select("business_id", "component", "businesses")
 
 
 def business_centrality(
-    spark: SparkSession,
-    reviews: DataFrame,
-    iterations: int = PAGERANK_ITERATIONS,
-    damping: float = DAMPING,
-    tolerance: float = TOLERANCE,
+    spark: SparkSession, reviews: DataFrame, damping: float = DAMPING, tolerance: float = TOLERANCE
 ) -> DataFrame:
     """Rank businesses by PageRank on the graph of businesses linked through common reviewers.
 
     A walk step goes from a business to one of its reviewers and on to one of
     that reviewer's businesses, each chosen uniformly; with probability
     ``1 - damping`` it restarts at a uniformly chosen business.  Scores sum
-    to 1.  Iteration stops after ``iterations`` steps, or earlier once a
-    run of steps between lineage cuts moves the scores by less than
-    ``tolerance`` per business on average (L1 distance between the written
-    snapshots, divided by the number of businesses).  Returns business_id, score, its number of reviewers and its
-    rank (1 = most central, ties by business id).
+    to 1.  Steps go on until no score changes by more than ``tolerance`` of
+    itself from one written snapshot to the next, whatever the size of the
+    graph.  Returns business_id, score, its number of reviewers and its rank
+    (1 = most central, ties by business id).
     """
     edges = review_edges(reviews)
     b_deg = edges.groupBy("business_id").agg(F.count(F.lit(1)).alias("b_deg"))
     u_deg = edges.groupBy("user_id").agg(F.count(F.lit(1)).alias("u_deg"))
-    weighted = (
-        edges.join(b_deg, "business_id")
-        .join(u_deg, "user_id")
-        .select("user_id", "business_id", (1.0 / F.col("b_deg")).alias("out_b"), (1.0 / F.col("u_deg")).alias("out_u"))
-    )
-    walk, back_walk = partitioned_edges(weighted)
+    walk, back_walk = partitioned_edges(edges)
     try:
         b_deg = materialize(spark, b_deg, "rank_degrees")
-        nodes = b_deg.count()
-        n = F.lit(max(nodes, 1)).cast("double")
+        u_deg = materialize(spark, u_deg, "rank_degrees")
+        n = F.lit(max(b_deg.count(), 1)).cast("double")
         scores = materialize(spark, b_deg.select("business_id", (F.lit(1.0) / n).alias("score")), "rank_scores")
-        snapshot = scores
-        for step in range(1, iterations + 1):
-            to_users = (
-                walk.join(scores, "business_id")
-                .groupBy("user_id")
-                .agg((F.sum(F.col("score") * F.col("out_b")) * F.first("out_u")).alias("share"))
-            )
-            walked = back_walk.join(to_users, "user_id").groupBy("business_id").agg(F.sum("share").alias("walked"))
-            scores = walked.select("business_id", ((1 - damping) / n + damping * F.col("walked")).alias("score"))
-            if step % CUT_EVERY == 0 or step == iterations:
-                scores = materialize(spark, scores, "rank_scores")
-                moved = scores.join(snapshot.withColumnRenamed("score", "_prev"), "business_id").select(
-                    F.sum(F.abs(F.col("score") - F.col("_prev")))
-                )
-                snapshot = scores
-                delta = moved.first()[0]
-                if delta is None or delta < tolerance * nodes:
-                    break
+        changed = 1.0
+        while changed > tolerance:
+            before = scores
+            for _ in range(CUT_EVERY):
+                sent = scores.join(b_deg, "business_id").select("business_id", (F.col("score") / F.col("b_deg")).alias("sent"))
+                at_users = walk.join(_for_parts(sent), ["business_id", "part"]).groupBy("user_id").agg(F.sum("sent").alias("held"))
+                sent = at_users.join(u_deg, "user_id").select("user_id", (F.col("held") / F.col("u_deg")).alias("sent"))
+                walked = back_walk.join(_for_parts(sent), ["user_id", "part"]).groupBy("business_id").agg(F.sum("sent").alias("walked"))
+                scores = walked.select("business_id", ((1 - damping) / n + damping * F.col("walked")).alias("score"))
+            scores = materialize(spark, scores, "rank_scores")
+            moved = F.abs(F.col("score") - F.col("old")) / F.col("score")
+            pairs = scores.join(before.withColumnRenamed("score", "old"), "business_id")
+            changed = pairs.select(F.coalesce(F.max(moved), F.lit(0.0))).first()[0]
     finally:
         walk.unpersist()
         back_walk.unpersist()

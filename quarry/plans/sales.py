@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from quarry.functions import parse_date_midnight, parse_date_text, product_long, threshold_label
 from quarry.operators import arg_extreme_group, group_agg, metrics_table, top_k
 from quarry.sinks import write_parquet
-from quarry.sources import read_csv, read_table
+from quarry.sources import output_dir, read_csv, read_table
 
 PROFIT_THRESHOLD = 50
 TOP_PRODUCTS = 10
@@ -195,8 +195,9 @@ def sales_statistics(products: DataFrame, orders: DataFrame, sellers: DataFrame)
 
 
 def read_sales_csv(spark: SparkSession, path: str) -> DataFrame:
-    """A sales CSV with a header row and inferred column types."""
-    return read_csv(spark, path, schema=None, header=True)
+    """A sales CSV with a header row and inferred column types; ids are always ``bigint``."""
+    table = read_csv(spark, path, schema=None, header=True)
+    return table.withColumns({name: F.col(name).cast("long") for name in table.columns if name.endswith("_id")})
 
 
 def sales_report(
@@ -245,16 +246,23 @@ def _tables(spark, root, *names):
     return [read_table(spark, root, n) for n in names]
 
 
-def sales_profit_level_at(spark: SparkSession, root: str) -> DataFrame:
-    return sales_profit_level(*_tables(spark, root, "product_orders", "products"))
+def _written(spark: SparkSession, result: DataFrame, out: str) -> DataFrame:
+    write_parquet(result, out)
+    return spark.read.parquet(out)
+
+
+def sales_profit_level_at(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    result = sales_profit_level(*_tables(spark, root, "product_orders", "products"))
+    return _written(spark, result, out or output_dir(spark, "sales_profit_level"))
 
 
 def daily_profit_level_counts_at(spark: SparkSession, root: str) -> DataFrame:
     return daily_profit_level_counts(*_tables(spark, root, "product_orders", "products"))
 
 
-def daily_unique_products_at(spark: SparkSession, root: str) -> DataFrame:
-    return daily_unique_products(read_table(spark, root, "product_orders"))
+def daily_unique_products_at(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    result = daily_unique_products(read_table(spark, root, "product_orders"))
+    return _written(spark, result, out or output_dir(spark, "daily_unique_products"))
 
 
 def sales_daily_revenue_at(spark: SparkSession, root: str) -> DataFrame:
@@ -269,8 +277,9 @@ def product_revenue_top10_at(spark: SparkSession, root: str) -> DataFrame:
     return product_revenue_top10(*_tables(spark, root, "product_orders", "products"))
 
 
-def sales_statistics_at(spark: SparkSession, root: str) -> DataFrame:
-    return sales_statistics(*_tables(spark, root, "products", "product_orders", "sellers"))
+def sales_statistics_at(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    result = sales_statistics(*_tables(spark, root, "products", "product_orders", "sellers"))
+    return _written(spark, result, out or output_dir(spark, "sales_statistics"))
 
 
 # ---------------------------------------------------------------------------

@@ -43,7 +43,8 @@ def read_json_concatenated(spark: SparkSession, path: str, schema) -> DataFrame:
     """
     raw = spark.read.text(path, lineSep="\n}")
     body = F.regexp_replace(F.col("value"), r"^\s+|\s+$", "")
-    doc = F.when(body.endswith("}"), body).otherwise(F.concat(body, F.lit("}")))
+    # A piece may end with the brace of a nested object, so its own brace is always added back.
+    doc = F.concat(body, F.lit("}"))
     parsed = (
         raw.where(F.length(body) > 0)
         .select(F.from_json(doc, schema).alias("r"))

@@ -1,19 +1,18 @@
 """Keyed stores fed by batches: new keys inserted, known keys replaced.
 
-A store is a Parquet folder of snapshots, one per merged batch, each
+A store is a Parquet folder of numbered snapshots, one per merged batch, each
 partitioned into hash buckets of the key::
 
-    <store>/batch=<id>/bucket=<b>/part-*.parquet
+    <store>/batch=<number>/maker=<stream and its batch>/bucket=<b>/part-*.parquet
 
 A batch only rewrites the buckets its keys fall into; the current content of
-a bucket is its copy in the highest batch id that holds it.  Rows carry the
-position they arrived at (batch id, source file, row in file), and a merge
-keeps the latest position per key, so:
-
-* within a batch the row latest in input order wins;
-* merging batch ``n`` reads only snapshots of batches before ``n``, so
-  replaying a batch after a failure rewrites the same snapshot;
-* a re-delivered copy of an older row never displaces a newer one.
+a bucket is its copy in the highest snapshot that holds it.  Snapshots are
+numbered by the store, so a stream that starts afresh adds to what is there,
+and a batch merged again after a failure finds its own number and replaces its
+own snapshot.  Rows carry the position they arrived at (snapshot, time and path
+of the file, row in it), and a merge keeps the latest position per key: the row
+latest in input order wins, however the input is split into batches.  A copy of
+an older row that is delivered again later counts as the latest.
 
 The stream driving the merges is an ordinary Structured Streaming query with
 a checkpoint, so a job stopped at any point resumes at the first batch not
@@ -23,7 +22,10 @@ expires them.
 
 from __future__ import annotations
 
+import json
+
 from pyspark import StorageLevel
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,44 +35,69 @@ from quarry.streaming.jobs import read_stream, run
 BUCKETS = 16
 
 
-def current(spark: SparkSession, store: str, schema: str, before: int | None = None) -> DataFrame:
-    """The store's rows: for each bucket, its copy in the latest batch (optionally before ``before``)."""
-    full = f"{schema}, _arrival struct<batch: bigint, file: string, row: bigint>, batch bigint, bucket int"
+ARRIVAL = "_arrival struct<batch: bigint, modified: timestamp, file: string, row: bigint>"
+
+
+def _snapshots(spark: SparkSession, store: str, schema: str) -> DataFrame:
+    full = f"{schema}, {ARRIVAL}, batch bigint, maker string, bucket int"
     try:
-        snapshots = spark.read.schema(full).option("basePath", store).parquet(store)
-    except Exception as err:
-        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-            return spark.createDataFrame([], full)
-        raise
+        return spark.read.schema(full).option("basePath", store).parquet(store)
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], full)
+
+
+def current(spark: SparkSession, store: str, schema: str, before: int | None = None) -> DataFrame:
+    """The store's rows: for each bucket, its copy in the latest snapshot (optionally before ``before``)."""
+    snapshots = _snapshots(spark, store, schema)
     if before is not None:
         snapshots = snapshots.where(F.col("batch") < before)
     latest = snapshots.select("bucket", "batch").distinct().groupBy("bucket").agg(F.max("batch").alias("batch"))
     return snapshots.join(F.broadcast(latest), ["bucket", "batch"], "left_semi")
 
 
+def snapshot_number(spark: SparkSession, store: str, schema: str, maker: str) -> int:
+    """The number of the snapshot that ``maker`` made, or else the next free one."""
+    known = _snapshots(spark, store, schema).agg(
+        F.max(F.when(F.col("maker") == maker, F.col("batch"))).alias("own"), F.max("batch").alias("last")
+    ).first()
+    if known["own"] is not None:
+        return known["own"]
+    return 0 if known["last"] is None else known["last"] + 1
+
+
 def merge_batch(
-    spark: SparkSession, batch: DataFrame, store: str, key: str, schema: str, batch_id: int, buckets: int = BUCKETS
+    spark: SparkSession, batch: DataFrame, store: str, key: str, schema: str, maker: str, buckets: int = BUCKETS
 ) -> None:
-    """Merge one batch into ``store`` as snapshot ``batch_id``.
+    """Merge one batch into ``store``; ``maker`` names the batch, and merging it again changes nothing.
 
-    ``batch`` holds the source columns and ``_arrival`` (batch id, file, row).
+    ``batch`` holds the source columns and ``_modified``, ``_file`` and ``_row``.
     Only the buckets the batch touches are read and rewritten; the bucket
     list is bounded by ``buckets``, so it is broadcast.  The latest row per
     key is chosen by an aggregate, so copies of one key are reduced inside
-    each task before any shuffle; the one row left per key is then grouped
-    by bucket so that each bucket is written as one file.
+    each task before any shuffle.  Rows are then gathered by bucket, and a
+    large bucket is written by several tasks.
     """
+    number = snapshot_number(spark, store, schema, maker)
     columns = [f.strip().split(" ")[0] for f in schema.split(",")]
+    arrival = F.struct(
+        F.lit(number).cast("long").alias("batch"),
+        F.col("_modified").alias("modified"),
+        F.col("_file").alias("file"),
+        F.col("_row").cast("long").alias("row"),
+    )
     incoming = batch.where(F.col(key).isNotNull()).select(
-        *columns, "_arrival", F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int").alias("bucket")
+        *columns, arrival.alias("_arrival"), F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int").alias("bucket")
     )
     touched = incoming.select("bucket").distinct()
-    previous = current(spark, store, schema, before=batch_id).join(touched, "bucket", "left_semi").drop("batch")
+    previous = current(spark, store, schema, before=number).join(touched, "bucket", "left_semi").drop("batch", "maker")
     both = previous.unionByName(incoming)
     values = [c for c in columns if c != key] + ["_arrival"]
     latest = F.max_by(F.struct(*values), F.col("_arrival"))
     merged = both.groupBy("bucket", key).agg(latest.alias("_latest")).select("bucket", key, "_latest.*")
-    merged.repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(f"{store}/batch={batch_id}")
+    path = f"{store}/batch={number}/maker={maker}"
+    merged.hint("rebalance", "bucket").write.mode("overwrite").partitionBy("bucket").parquet(path)
 
 
 def read_store(spark: SparkSession, store: str, schema: str) -> DataFrame:
@@ -91,22 +118,21 @@ def upsert_stream(
 ) -> DataFrame:
     """Merge every batch arriving in ``source`` into ``store``; returns the store's rows after the run."""
     stream = read_stream(spark, source, schema, files_per_batch).select(
-        "*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row")
+        "*",
+        F.col("_metadata.file_modification_time").alias("_modified"),
+        F.col("_metadata.file_path").alias("_file"),
+        F.col("_metadata.row_index").alias("_row"),
     )
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        tagged = batch.withColumn(
-            "_arrival",
-            F.struct(
-                F.lit(batch_id).cast("long").alias("batch"), F.col("_file").alias("file"), F.col("_row").alias("row")
-            ),
-        ).drop("_file", "_row")
+        # Spark keeps the stream's id beside its progress; a new checkpoint is a new stream.
+        stream_id = json.loads(spark.read.text(f"{checkpoint}/metadata").first()[0])["id"]
         # The batch is read twice (its bucket list and its rows): keep it for the merge.
-        tagged = tagged.persist(StorageLevel.MEMORY_AND_DISK)
+        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            merge_batch(spark, tagged, store, key, schema, batch_id, buckets)
+            merge_batch(spark, batch, store, key, schema, f"{stream_id}-{batch_id}", buckets)
         finally:
-            tagged.unpersist()
+            batch.unpersist()
 
     query = (
         stream.writeStream.option("checkpointLocation", checkpoint)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 
+import pytest
 from pyspark.sql import functions as F
 
 from quarry.functions import parse_timestamp
@@ -12,7 +13,9 @@ from quarry.sources import read_table
 from tests.oracle import duck
 
 
-def test_daily_unique_products_within_error(spark, medium_root):
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "sf0.1"])
+def test_daily_unique_products_within_error(spark, medium_root, scale):
+    medium_root = medium_root.replace("sf0.01", scale)
     est = {r.date: r.unique_products_estimate for r in approx.daily_unique_products_approx_at(spark, medium_root).collect()}
     exact = dict(duck(medium_root).execute(approx.EXACT_DAILY_UNIQUE_PRODUCTS_SQL).fetchall())
     assert set(est) == set(exact)
@@ -20,7 +23,9 @@ def test_daily_unique_products_within_error(spark, medium_root):
     assert max(errors) <= 0.15 and sum(errors) / len(errors) <= 0.05
 
 
-def test_business_unique_reviewers_within_error(spark, medium_root):
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "sf0.1"])
+def test_business_unique_reviewers_within_error(spark, medium_root, scale):
+    medium_root = medium_root.replace("sf0.01", scale)
     est = {r.business_id: r.reviewers_estimate
            for r in approx.business_unique_reviewers_approx_at(spark, medium_root).collect()}
     exact = dict(duck(medium_root).execute(approx.EXACT_BUSINESS_UNIQUE_REVIEWERS_SQL).fetchall())

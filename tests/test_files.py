@@ -61,3 +61,11 @@ def test_rewrite_replaces_earlier_output(spark, out_dir):
     write_csv(spark.createDataFrame([("1",), ("2",)], "k string"), path)
     write_csv(spark.createDataFrame([("3",)], "k string"), path)
     assert [r.k for r in read_csv(spark, path, schema="k string", lossless=True).collect()] == ["3"]
+
+
+def test_concatenated_objects_that_end_with_a_nested_one(spark, out_dir):
+    path = os.path.join(out_dir, "nested.json")
+    with open(path, "w") as file:
+        file.write('{\n  "a": 1,\n  "b": {"c": 2}\n}\n{\n  "a": 3,\n  "b": {\n    "c": 4\n  }\n}\n')
+    found = read_json_concatenated(spark, path, "a int, b struct<c: int>")
+    assert sorted((row.a, row.b.c) for row in found.collect()) == [(1, 2), (3, 4)]

@@ -6,6 +6,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from quarry import functions
 from quarry.functions import (
     age_in_years,
     earner_line,
@@ -113,3 +114,9 @@ def test_latest_date_skips_unreadable_tokens(spark):
     rows = [("2016-01-01 10:00:00, garbage, 2015-12-31 23:00:00",), ("garbage",)]
     got = col_values(spark, rows, "s string", latest_date_in_list("s"))
     assert got == [dt.date(2016, 1, 1), None]
+
+
+def test_text_that_ends_in_a_line_break_is_no_date(spark):
+    frame = spark.createDataFrame([("2020-01-02\n", "2020-01-02 03:04:05\n", "2015\n,2016")], "d string, t string, y string")
+    row = frame.select(functions.parse_date_text("d"), functions.parse_timestamp("t"), functions.first_listed_year("y")).first()
+    assert tuple(row) == (None, None, None)

@@ -17,13 +17,20 @@ def test_components_on_small_graph(spark):
     assert got == {"b1": ("b1", 2), "b2": ("b1", 2), "b3": ("b3", 2), "b4": ("b3", 2), "b9": ("b9", 1)}
 
 
+def test_a_long_chain_is_one_component(spark):
+    rows = [(f"u{i}", f"b{i + step:03}") for i in range(299) for step in (0, 1)]
+    reviews = spark.createDataFrame(rows, "user_id string, business_id string")
+    got = {tuple(r) for r in graph.business_components(spark, reviews).select("component", "businesses").collect()}
+    assert got == {("b000", 300)}
+
+
 def test_components_match_sql(spark, medium_root):
     assert_same(graph.review_graph_components_at(spark, medium_root), graph.REVIEW_GRAPH_COMPONENTS_SQL, medium_root)
 
 
 def test_centrality_matches_power_iteration(spark, small_root):
     reviews = read_table(spark, small_root, "reviews")
-    got = graph.business_centrality(spark, reviews, iterations=60, tolerance=0.0).collect()
+    got = graph.business_centrality(spark, reviews).collect()
     edges = {(r.user_id, r.business_id) for r in reviews.collect() if r.user_id and r.business_id}
     businesses = sorted({b for _, b in edges})
     users = sorted({u for u, _ in edges})
@@ -37,10 +44,10 @@ def test_centrality_matches_power_iteration(spark, small_root):
     step = b_to_u @ u_to_b
     n = len(businesses)
     r = np.full(n, 1.0 / n)
-    for _ in range(60):
+    for _ in range(300):
         r = 0.15 / n + 0.85 * (r @ step)
     scores = {row.business_id: row.score for row in got}
-    assert np.allclose([scores[b] for b in businesses], r, atol=1e-9)
+    assert np.allclose([scores[b] for b in businesses], r, rtol=1e-5)
     assert abs(sum(scores.values()) - 1.0) < 1e-9
     ranked = sorted(got, key=lambda x: x["rank"])
     assert [x["rank"] for x in ranked] == list(range(1, n + 1))
@@ -52,4 +59,4 @@ def test_graph_jobs_on_reviews_without_reviewers(spark):
     reviews = spark.createDataFrame(rows, "review_id string, user_id string, business_id string")
     got = {r.business_id: (r.component, r.businesses) for r in graph.business_components(spark, reviews).collect()}
     assert got == {"b1": ("b1", 1), "b2": ("b2", 1)}
-    assert graph.business_centrality(spark, reviews, iterations=3).count() == 0
+    assert graph.business_centrality(spark, reviews).count() == 0

@@ -18,8 +18,8 @@ def write_lines(path, lines):
 
 def test_staff_last_names_export(spark, out_dir):
     src = os.path.join(out_dir, "in", "employee.json")
-    # Made-up staff directory: back-to-back multi-line objects, one null last name.
-    names = [("Asha", "Jain"), ("Imran", "Khan"), ("Ravi", "Khanna"), ("Dev", "Chopra"), ("Ria", "Kapoor"), ("Om", None)]
+    # Made-up staff directory: a shared last name, one with a space, and a missing one.
+    names = [("Tove", "Berglund"), ("Iria", "Berglund"), ("Kofi", "van Dam"), ("Noor", None)]
     blocks = []
     for first, last in names:
         last_json = "null" if last is None else f'"{last}"'
@@ -32,15 +32,14 @@ def test_staff_last_names_export(spark, out_dir):
 def test_high_earner_report(spark, out_dir):
     sal = os.path.join(out_dir, "in", "salary.csv")
     tech = os.path.join(out_dir, "in", "tech.csv")
-    # Made-up staff: one salary exactly at the bound, one pair with a null technology.
-    write_lines(sal, ["first,last,salary", "Mina,kale,150000", "Raji,vekat,154000", "Ravi,Yadav,120000",
-                      "Lee,Park,100000", "Ana,Lo,130000"])
-    write_lines(tech, ["first,last,technology", "Mina,kale,spark", "Raji,vekat,hadoop", "Ravi,Yadav,scala",
-                       "Lee,Park,java", "Ana,Lo,", "ana,Lo,go"])
+    # Made-up staff: a salary at the bound, one just above it, a missing technology, a repeated pair, another case.
+    write_lines(sal, ["first,last,salary", "Tove,Berglund,100000", "Kofi,van Dam,100001", "Noor,Aziz,240000"])
+    write_lines(tech, ["first,last,technology", "Tove,Berglund,cobol", "Kofi,van Dam,fortran", "Kofi,van Dam,fortran",
+                       "Noor,Aziz,", "noor,Aziz,ada"])
     lines = staff.high_earner_report(spark, sal, tech, os.path.join(out_dir, "out"))
-    assert sorted(r.value for r in lines.collect()) == sorted(
-        ["Mina kale,spark,150000", "Raji vekat,hadoop,154000", "Ravi Yadav,scala,120000", "Ana Lo,130000"]
-    )
+    assert sorted(r.value for r in lines.collect()) == [
+        "Kofi van Dam,fortran,100001", "Kofi van Dam,fortran,100001", "Noor Aziz,240000"
+    ]
 
 
 def test_roster_merge_job(spark, out_dir):
@@ -59,16 +58,16 @@ def test_patient_cohorts_job(spark, out_dir):
     src = os.path.join(out_dir, "in", "patients.csv")
     # Made-up register; names keep their leading space.
     write_lines(src, ["patientID,name,dateOfBirth,lastVisitDate",
-                      "1001, Ann,1992-01-01,2012-09-15", "1002, Bo,2011-03-03,2015-01-01",
-                      "1003, Cy,2011-12-31,2016-06-30", "1004, Di,2008-02-29,2016-06-29",
-                      "1005, Ed,1995-07-07,"])
+                      "71, Ann,1992-01-01,2012-09-15", "8, Bo,2011-03-03,2015-01-01",
+                      "350, Cy,2011-12-31,2016-06-30", "29, Di,2008-02-29,2016-06-29",
+                      "6400, Ed,1995-07-07,"])
     cohorts = patients.patient_cohorts_job(spark, src, as_of="2016-06-30", show=False)
     got = {(r.cohort, r.patientID, r.age) for r in cohorts.collect()}
-    assert ("recent_visits", 1002, 5) in got and ("recent_visits", 1004, 8) in got
-    assert not any(c == "recent_visits" and p in (1001, 1003, 1005) for c, p, _ in got)
-    assert {p for c, p, _ in got if c == "born_in_year"} == {1002, 1003}
-    assert {p for c, p, _ in got if c == "all_patients"} == {1001, 1002, 1003, 1004, 1005}
-    assert {p for c, p, _ in got if c == "young_patients"} == {1002, 1003, 1004}
+    assert ("recent_visits", 8, 5) in got and ("recent_visits", 29, 8) in got
+    assert not any(c == "recent_visits" and p in (71, 350, 6400) for c, p, _ in got)
+    assert {p for c, p, _ in got if c == "born_in_year"} == {8, 350}
+    assert {p for c, p, _ in got if c == "all_patients"} == {71, 8, 350, 29, 6400}
+    assert {p for c, p, _ in got if c == "young_patients"} == {8, 350, 29}
     previews = patients.cohort_previews(cohorts, 2).collect()
     assert max(sum(1 for r in previews if r.cohort == c) for c in {r.cohort for r in previews}) == 2
 
@@ -88,6 +87,7 @@ def test_sales_report_and_statistics(spark, out_dir):
     stats = {r.metric: r.value for r in spark.read.parquet(outputs["statistics"]).collect()}
     assert stats["best_order_id"] == 10 and stats["sellers_count"] == 3
     assert stats["best_seller_id"] == 8 and stats["worst_seller_id"] == 7
+    assert {kind for name, kind in spark.read.parquet(outputs["sales"]).dtypes if name.endswith("_id")} == {"bigint"}
     labels = {r.order_id: r.profit_level for r in spark.read.parquet(outputs["sales"]).collect()}
     assert labels == {30: "low", 10: "high", 20: "low"}
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import time
 
 from pyspark.sql import functions as F
 
@@ -75,12 +76,35 @@ def test_upsert_latest_wins_and_replays_change_nothing(spark, out_dir):
             schema, src, "p2")
     second = {tuple(r) for r in upsert.upsert_stream(spark, src + "/*", store, ck, "order_id", schema).collect()}
     assert second == {(1, 10, 5, "2020-01-01", 3), (2, 11, 5, "2020-01-02", 9), (3, 12, 6, "2020-01-02", 1)}
+    # The same batch merged once more, as after a failure between the merge and its commit.
+    maker = upsert.current(spark, store, schema).where("batch = 1").first().maker
     batch = spark.read.parquet(os.path.join(src, "p2")).select(
-        "*", F.struct(F.lit(1).cast("long").alias("batch"), F.lit("f").alias("file"),
-                      F.monotonically_increasing_id().alias("row")).alias("_arrival"))
-    upsert.merge_batch(spark, batch, store, "order_id", schema, 1)
-    replayed = {tuple(r) for r in upsert.read_store(spark, store, schema).collect()}
-    assert replayed == second
+        "*", *(F.col(f"_metadata.{name}").alias(alias) for name, alias in
+               (("file_modification_time", "_modified"), ("file_path", "_file"), ("row_index", "_row"))))
+    upsert.merge_batch(spark, batch, store, "order_id", schema, maker)
+    assert {tuple(r) for r in upsert.read_store(spark, store, schema).collect()} == second
+    assert len([name for name in os.listdir(store) if name.startswith("batch=")]) == 2
+
+
+def test_a_new_checkpoint_adds_to_the_store(spark, out_dir):
+    store, schema = os.path.join(out_dir, "store"), PRODUCT_ORDERS
+    for number, rows in enumerate(([(i, 1, 1, "2020-01-01", 1) for i in range(10)], [(10, 1, 1, "2020-01-02", 1)])):
+        src = os.path.join(out_dir, f"src{number}")
+        os.makedirs(src)
+        deliver(spark, rows, schema, src, "p")
+        out = upsert.upsert_stream(spark, src + "/*", store, os.path.join(out_dir, f"ck{number}"), "order_id", schema)
+    assert sorted(r.order_id for r in out.collect()) == list(range(11))
+
+
+def test_deliveries_in_one_batch_keep_their_order(spark, out_dir):
+    src, schema = os.path.join(out_dir, "src"), PRODUCT_ORDERS
+    os.makedirs(src)
+    # The later delivery has the path that sorts first.
+    deliver(spark, [(1, 1, 1, "2020-01-01", 1)], schema, src, "z")
+    time.sleep(1.1)
+    deliver(spark, [(1, 1, 1, "2020-01-02", 2)], schema, src, "a")
+    out = upsert.upsert_stream(spark, src + "/*", os.path.join(out_dir, "store"), os.path.join(out_dir, "ck"), "order_id", schema)
+    assert [r.date for r in out.collect()] == ["2020-01-02"]
 
 
 def test_order_streams_match_batch_results(spark, small_root, out_dir):
