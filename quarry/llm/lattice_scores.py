@@ -41,10 +41,19 @@ FREQUENT = 1 << 16
 #: Passes that fit the piece scores.
 FITS = 2
 #: Words handled at once, and bytes of a word that one recursion runs over.
-WORDS_AT_ONCE = 1 << 13
+WORDS_AT_ONCE = 1 << 14
 LONGEST_PART = 64
 
 
+#: The logarithm of no probability: finite, so that differences are.
+NOTHING = -1e30
+
+
+def _log_sum(one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """log(exp(one) + exp(other)); numpy runs exp and log on several values at once, but not logaddexp."""
+    return np.maximum(one, other) + np.log(1 + np.exp(-np.abs(one - other)))
+
+
 class PieceLattice:
     """Piece scores by group and the recursion over segmentations; words are bytes that begin with a space.
 
@@ -53,64 +62,81 @@ class PieceLattice:
     """
 
     def __init__(self, pieces: list[bytes], scores: np.ndarray):
-        ends = np.cumsum([len(piece) for piece in pieces])
-        starts = ends - [len(piece) for piece in pieces]
-        hashes = segment_hasher(np.frombuffer(b"".join(pieces), np.uint8))(starts, ends)
-        self.order = np.argsort(hashes)
-        self.hashes, self.scores = hashes[self.order], scores[self.order]
-        self.longest = max(map(len, pieces))
-        # Most strings are no piece, which the first bits of their hash tell.
-        self.begun = np.zeros(1 << 20, bool)
-        self.begun[self.hashes >> np.uint64(44)] = True
-
-    def _forward(self, parts: list[bytes]) -> tuple[np.ndarray, list, np.ndarray, np.ndarray]:
+        self.scores = scores
+        # All beginnings of pieces, with the number of the piece or -1: a string that begins none needs no longer look.
+        number = {piece[:size]: -1 for piece in pieces for size in range(1, len(piece))}
+        number |= {piece: i for i, piece in enumerate(pieces)}
+        ends = np.cumsum([len(begun) for begun in number])
+        starts = np.append(0, ends[:-1])
+        hashes = segment_hasher(np.frombuffer(b"".join(number), np.uint8))(starts, ends)
+        order = np.argsort(hashes)
+        self.hashes, self.piece = hashes[order], np.fromiter(number.values(), np.int64, len(number))[order]
+        # Most other strings are told by the first bits of their hash.
+        self.begun = np.zeros(1 << 22, bool)
+        self.begun[self.hashes >> np.uint64(42)] = True
+
+    def _forward(self, parts: list[bytes], scores: np.ndarray) -> tuple[np.ndarray, list, np.ndarray, np.ndarray]:
         """Log sums by part, end and group; the pieces found; the parts' order, longest first; their totals."""
         lengths = np.array([len(part) for part in parts])
         order = np.argsort(-lengths, kind="stable")
         ends = np.cumsum(lengths)
         starts, lengths = (ends - lengths)[order], lengths[order]
         hashed = segment_hasher(np.frombuffer(b"".join(parts), np.uint8))
-        sums = np.full((lengths[0] + 1, len(parts), self.scores.shape[1]), -np.inf)
+        sums = np.full((lengths[0] + 1, len(parts), scores.shape[1]), NOTHING)
         sums[0] = 0
         pieces = []
-        for end in range(1, lengths[0] + 1):
-            at = starts[: np.searchsorted(-lengths, -end, "right")]
-            for size in range(1, min(end, self.longest) + 1):
-                hashes = hashed(at + end - size, at + end)
-                rows = np.flatnonzero(self.begun[hashes >> np.uint64(44)])
-                piece = np.minimum(np.searchsorted(self.hashes, hashes[rows]), len(self.hashes) - 1)
-                hit = self.hashes[piece] == hashes[rows]
-                rows, piece = rows[hit], piece[hit]
-                if len(rows):
-                    pieces.append((end, size, rows, piece))
-                    sums[end, rows] = np.logaddexp(sums[end, rows], sums[end - size, rows] + self.scores[piece])
+        for start in range(lengths[0]):
+            rows = np.arange(np.searchsorted(-lengths, -start, "left"))
+            for end in range(start + 1, lengths[0] + 1):
+                rows = rows[: np.searchsorted(rows, np.searchsorted(-lengths, -end, "right"))]
+                hashes = hashed(starts[rows] + start, starts[rows] + end)
+                likely = self.begun[hashes >> np.uint64(42)]
+                rows, hashes = rows[likely], hashes[likely]
+                at = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
+                hit = self.hashes[at] == hashes
+                rows, piece = rows[hit], self.piece[at[hit]]
+                if not len(rows):
+                    break
+                whole = piece >= 0
+                own, piece = rows[whole], piece[whole]
+                if len(own):
+                    pieces.append((start, end, own, piece))
+                    sums[end, own] = _log_sum(sums[end, own], sums[start, own] + scores[piece])
         return sums, pieces, order, sums[lengths, np.arange(len(parts))]
 
     def log_probabilities(self, words: list[bytes]) -> np.ndarray:
         """The log probability of every word in every group, summed over its segmentations."""
         parts, owner = _parts(words)
-        _, _, order, totals = self._forward(parts)
+        _, _, order, totals = self._forward(parts, self.scores)
         out = np.zeros((len(words), totals.shape[1]))
         np.add.at(out, owner[order], totals)
         return out
 
     def expected(self, words: list[bytes], weights: np.ndarray) -> np.ndarray:
-        """How often each group expects each piece in words of the given weights, in the order of the pieces given."""
+        """How often each group expects each piece in words of the given weights, in the order of the pieces given.
+
+        Most words are those of one group, so each group runs over its own.
+        """
+        found = np.zeros(self.scores.shape)
+        for group, own in enumerate(weights.T):
+            held = np.flatnonzero(own)
+            if len(held):
+                found[:, group] = self._expected([words[i] for i in held], own[held], self.scores[:, group, None])
+        return found
+
+    def _expected(self, words: list[bytes], weights: np.ndarray, scores: np.ndarray) -> np.ndarray:
         parts, owner = _parts(words)
-        sums, pieces, order, totals = self._forward(parts)
-        weights = weights[owner[order]]
-        after = np.full(sums.shape, -np.inf)
+        sums, pieces, order, totals = self._forward(parts, scores)
+        sums, totals, scores, weights = sums[..., 0], totals[:, 0], scores[:, 0], weights[owner[order]]
+        after = np.full(sums.shape, NOTHING)
         after[np.array([len(part) for part in parts])[order], np.arange(len(parts))] = 0
-        found = np.zeros(self.scores.shape)
-        for end, size, rows, piece in reversed(pieces):
-            onward = after[end, rows] + self.scores[piece]
-            after[end - size, rows] = np.logaddexp(after[end - size, rows], onward)
-            share = np.exp(sums[end - size, rows] + onward - totals[rows]) * weights[rows]
-            for group in range(share.shape[1]):
-                found[:, group] += np.bincount(piece, share[:, group], len(found))
-        out = np.empty(found.shape)
-        out[self.order] = found
-        return out
+        shares = []
+        for start, end, rows, piece in reversed(pieces):
+            onward = after[end, rows] + scores[piece]
+            after[start, rows] = _log_sum(after[start, rows], onward)
+            shares.append(np.exp(sums[start, rows] + onward - totals[rows]) * weights[rows])
+        found = np.concatenate([piece for *_, piece in reversed(pieces)])
+        return np.bincount(found, np.concatenate(shares), len(scores))
 
 
 def _parts(words: list[bytes]) -> tuple[list[bytes], np.ndarray]:
