@@ -49,6 +49,16 @@ def with_input_order(df: DataFrame) -> DataFrame:
     )
 
 
+def read_raw(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """JSON Lines with a declared schema; a line that does not fit it is kept as text in ``_corrupt_record``."""
+    return read_json_lines(spark, path, schema=f"{schema}, _corrupt_record string")
+
+
+def readable() -> dict:
+    """The rule that every value of a line could be read as its declared type."""
+    return {"unreadable_record": F.col("_corrupt_record").isNull()}
+
+
 def review_rules(df: DataFrame) -> dict:
     return {
         "missing_review_id": F.col("review_id").isNotNull(),
@@ -102,8 +112,8 @@ def reviews_ingest(spark: SparkSession, reviews_json: str, out: str, quarantine:
     Returns the typed table read back.  The result depends only on the
     input, so a rerun writes the same table.
     """
-    raw = with_input_order(read_json_lines(spark, reviews_json, schema=S.REVIEWS))
-    valid, rejected = split_valid(raw, review_rules(raw))
+    raw = with_input_order(read_raw(spark, reviews_json, S.REVIEWS))
+    valid, rejected = split_valid(raw, readable() | review_rules(raw))
     write_parquet(rejected.drop("_file", "_block", "_row"), quarantine)
     write_parquet_by_year(typed_reviews(valid), out)
     return spark.read.schema(TYPED_REVIEW_SCHEMA).parquet(out)
@@ -119,8 +129,8 @@ def typed_tips(valid: DataFrame) -> DataFrame:
 
 def tips_ingest(spark: SparkSession, tips_json: str, out: str, quarantine: str) -> DataFrame:
     """Load raw tips (JSON Lines, declared schema), quarantine invalid rows, write typed tips by year."""
-    raw = read_json_lines(spark, tips_json, schema=S.TIPS)
-    valid, rejected = split_valid(raw, tip_rules(raw))
+    raw = read_raw(spark, tips_json, S.TIPS)
+    valid, rejected = split_valid(raw, readable() | tip_rules(raw))
     write_parquet(rejected, quarantine)
     write_parquet_by_year(typed_tips(valid), out)
     return spark.read.schema(TYPED_TIP_SCHEMA).parquet(out)

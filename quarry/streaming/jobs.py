@@ -6,11 +6,14 @@ progress in a checkpoint folder.  Stopping a job at any point and starting it
 again with the same checkpoint resumes from the last committed micro-batch:
 no input row is lost or counted twice.
 
-Two kinds of output:
+Three kinds of output:
 
 * Row outputs (denormalised reviews, tips by year) go to the Parquet file
   sink, which records committed files in its own log, so readers never see
   files of an unfinished batch and a replayed batch is not written twice.
+* The denormalised review table is kept current by ``foreachBatch``: a batch
+  adds the ids that the table lacks, whichever stream wrote the others, and a
+  batch repeated after a failure replaces its own files.
 * Keyed results (per business, per day, per seller) live in Spark's
   checkpointed state store; after each micro-batch the complete result is
   written over the result folder by ``foreachBatch``.  A batch replayed
@@ -25,6 +28,9 @@ state store provider so that state lives on local disk, not in the JVM heap.
 
 from __future__ import annotations
 
+import json
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -47,6 +53,25 @@ def read_stream(spark: SparkSession, path: str, schema: str, files_per_batch: in
     return reader.parquet(path)
 
 
+def read_result(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The table at ``path``, or no rows where no batch has written one yet."""
+    try:
+        return spark.read.schema(schema).option("basePath", path).parquet(path)
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
+def batch_name(spark: SparkSession, checkpoint: str, batch_id: int) -> str:
+    """A name for one batch of one stream, the same when the batch is repeated.
+
+    Spark keeps the stream's id beside its progress; a new checkpoint is a new stream.
+    """
+    stream_id = json.loads(spark.read.text(f"{checkpoint}/metadata").first()[0])["id"]
+    return f"{stream_id}-{batch_id}"
+
+
 def _trigger(writer, available_now: bool, interval: str | None):
     if available_now:
         return writer.trigger(availableNow=True)
@@ -156,10 +181,20 @@ def enriched_reviews(reviews: DataFrame, reviewers: DataFrame, businesses: DataF
     return denormalise(review_facts(reviews, keep_id=True), reviewers, businesses)
 
 
-def first_seen_reviews(reviews: DataFrame, reviewers: DataFrame, businesses: DataFrame) -> DataFrame:
-    """Enriched rows for review ids not seen before in the stream (one row per id)."""
-    fresh = reviews.where(F.col("review_id").isNotNull()).dropDuplicates(["review_id"])
-    return enriched_reviews(fresh, reviewers, businesses)
+def add_missing_reviews(
+    spark: SparkSession, batch: DataFrame, reviewers: DataFrame, businesses: DataFrame, out: str, maker: str
+) -> None:
+    """Add one enriched row for each review id of ``batch`` that the table at ``out`` lacks.
+
+    The rows of a batch lie in folders of their own within each year
+    (``year=<year>/maker=<batch>``).  A batch added again does not count its own
+    earlier rows as stored, and replaces them.
+    """
+    stored = read_result(spark, out, f"{ENRICHED_SCHEMA}, maker string").where(F.col("maker") != maker)
+    fresh = batch.where(F.col("review_id").isNotNull()).join(stored.select("review_id"), "review_id", "left_anti")
+    rows = enriched_reviews(fresh.dropDuplicates(["review_id"]), reviewers, businesses)
+    writer = rows.withColumn("maker", F.lit(maker)).hint("rebalance", "year").write.mode("overwrite")
+    writer.option("partitionOverwriteMode", "dynamic").partitionBy("year", "maker").parquet(out)
 
 
 # ---------------------------------------------------------------------------
@@ -205,14 +240,14 @@ def review_business_stats_job(
     spark: SparkSession, source: str, table: str, checkpoint: str, files_per_batch: int | None = None
 ) -> DataFrame:
     run(keyed_result(business_stats(read_stream(spark, source, S.REVIEWS, files_per_batch)), table, checkpoint))
-    return spark.read.schema("business_id string, reviews_count bigint, average_stars double").parquet(table)
+    return read_result(spark, table, "business_id string, reviews_count bigint, average_stars double")
 
 
 def review_daily_counts_job(
     spark: SparkSession, source: str, table: str, checkpoint: str, files_per_batch: int | None = None
 ) -> DataFrame:
     run(keyed_result(daily_counts(read_stream(spark, source, S.REVIEWS, files_per_batch)), table, checkpoint))
-    return spark.read.schema("day date, reviews bigint").parquet(table)
+    return read_result(spark, table, "day date, reviews bigint")
 
 
 def review_late_drop_job(
@@ -226,7 +261,7 @@ def review_late_drop_job(
     """Finalised daily counts, appended to Parquet as each day closes."""
     counts = daily_counts_with_lateness(read_stream(spark, source, S.REVIEWS, files_per_batch), allowed_lateness)
     run(row_files(counts, out, checkpoint))
-    return spark.read.schema("day date, reviews bigint").parquet(out)
+    return read_result(spark, out, "day date, reviews bigint")
 
 
 def review_enriched_job(
@@ -240,7 +275,7 @@ def review_enriched_job(
 ) -> DataFrame:
     rows = enriched_reviews(read_stream(spark, source, S.REVIEWS, files_per_batch), reviewers, businesses)
     run(row_files(rows, out, checkpoint, partition_by="year"))
-    return spark.read.schema(ENRICHED_SCHEMA).parquet(out)
+    return read_result(spark, out, ENRICHED_SCHEMA)
 
 
 def full_review_incremental_job(
@@ -253,9 +288,13 @@ def full_review_incremental_job(
     files_per_batch: int | None = None,
 ) -> DataFrame:
     """Add denormalised rows for review ids not stored yet; a restart adds no row twice."""
-    rows = first_seen_reviews(read_stream(spark, source, S.REVIEWS, files_per_batch), reviewers, businesses)
-    run(row_files(rows, out, checkpoint, partition_by="year"))
-    return spark.read.schema(ENRICHED_SCHEMA).parquet(out)
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        add_missing_reviews(spark, batch, reviewers, businesses, out, batch_name(spark, checkpoint, batch_id))
+
+    stream = read_stream(spark, source, S.REVIEWS, files_per_batch)
+    run(_trigger(stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(add), True, None).start())
+    return read_result(spark, out, ENRICHED_SCHEMA)
 
 
 def tip_year_files_job(
@@ -263,14 +302,14 @@ def tip_year_files_job(
 ) -> DataFrame:
     rows = tips_by_year(read_stream(spark, source, S.TIPS, files_per_batch))
     run(row_files(rows, out, checkpoint, partition_by="year"))
-    return spark.read.schema(TIPS_BY_YEAR_SCHEMA).parquet(out)
+    return read_result(spark, out, TIPS_BY_YEAR_SCHEMA)
 
 
 def checkin_latest_job(
     spark: SparkSession, source: str, table: str, checkpoint: str, files_per_batch: int | None = None
 ) -> DataFrame:
     run(keyed_result(latest_checkins(read_stream(spark, source, S.CHECKINS, files_per_batch)), table, checkpoint))
-    return spark.read.schema("business_id string, last_checkin date").parquet(table)
+    return read_result(spark, table, "business_id string, last_checkin date")
 
 
 def order_daily_unique_products_job(
@@ -278,14 +317,14 @@ def order_daily_unique_products_job(
 ) -> DataFrame:
     stream = read_stream(spark, source, S.PRODUCT_ORDERS, files_per_batch)
     run(keyed_result(daily_unique_products(stream), table, checkpoint))
-    return spark.read.schema("date date, unique_products bigint").parquet(table)
+    return read_result(spark, table, "date date, unique_products bigint")
 
 
 def order_seller_totals_job(
     spark: SparkSession, source: str, table: str, checkpoint: str, files_per_batch: int | None = None
 ) -> DataFrame:
     run(keyed_result(seller_totals(read_stream(spark, source, S.PRODUCT_ORDERS, files_per_batch)), table, checkpoint))
-    return spark.read.schema("seller_id bigint, orders bigint, pieces_sold bigint").parquet(table)
+    return read_result(spark, table, "seller_id bigint, orders bigint, pieces_sold bigint")
 
 
 # ---------------------------------------------------------------------------

@@ -22,14 +22,11 @@ expires them.
 
 from __future__ import annotations
 
-import json
-
 from pyspark import StorageLevel
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.streaming.jobs import read_stream, run
+from quarry.streaming.jobs import batch_name, read_result, read_stream, run
 
 # Hash buckets of a store; pick so that one bucket holds roughly a file's worth of rows.
 BUCKETS = 16
@@ -39,13 +36,7 @@ ARRIVAL = "_arrival struct<batch: bigint, modified: timestamp, file: string, row
 
 
 def _snapshots(spark: SparkSession, store: str, schema: str) -> DataFrame:
-    full = f"{schema}, {ARRIVAL}, batch bigint, maker string, bucket int"
-    try:
-        return spark.read.schema(full).option("basePath", store).parquet(store)
-    except AnalysisException as err:
-        if err.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return spark.createDataFrame([], full)
+    return read_result(spark, store, f"{schema}, {ARRIVAL}, batch bigint, maker string, bucket int")
 
 
 def current(spark: SparkSession, store: str, schema: str, before: int | None = None) -> DataFrame:
@@ -125,12 +116,10 @@ def upsert_stream(
     )
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        # Spark keeps the stream's id beside its progress; a new checkpoint is a new stream.
-        stream_id = json.loads(spark.read.text(f"{checkpoint}/metadata").first()[0])["id"]
         # The batch is read twice (its bucket list and its rows): keep it for the merge.
         batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            merge_batch(spark, batch, store, key, schema, f"{stream_id}-{batch_id}", buckets)
+            merge_batch(spark, batch, store, key, schema, batch_name(spark, checkpoint, batch_id), buckets)
         finally:
             batch.unpersist()
 

@@ -57,3 +57,18 @@ def test_tips_ingest_collapses_repeats_and_rejects_bad_dates(spark, out_dir):
     typed = quality.tips_ingest(spark, src, os.path.join(out_dir, "typed"), os.path.join(out_dir, "q")).collect()
     assert len(typed) == 1 and typed[0].date == dt.datetime(2019, 5, 5, 8, 0, 0) and typed[0].year == 2019
     assert spark.read.parquet(os.path.join(out_dir, "q")).count() == 5
+
+
+def test_lines_that_do_not_fit_the_schema_keep_their_text(spark, out_dir):
+    src = os.path.join(out_dir, "in", "reviews.json")
+    write_json_lines(src, [review("r1"), review("r2", stars="five")])
+    # A line cut off on purpose.
+    cut = '{"review_id": "r3", "user_id": "u1", "busin'
+    with open(src, "a") as f:
+        f.write(cut + "\n")
+    quarantine = os.path.join(out_dir, "quarantine")
+    typed = quality.reviews_ingest(spark, src, os.path.join(out_dir, "typed"), quarantine)
+    assert [r.review_id for r in typed.collect()] == ["r1"]
+    rejected = {r["_corrupt_record"]: r.reasons for r in spark.read.parquet(quarantine).collect()}
+    assert set(rejected) == {json.dumps(review("r2", stars="five")), cut}
+    assert all("unreadable_record" in reasons for reasons in rejected.values())

@@ -9,7 +9,7 @@ import time
 from pyspark.sql import functions as F
 
 from quarry.sources import read_table
-from quarry.sources.schemas import PRODUCT_ORDERS, REVIEWS
+from quarry.sources.schemas import BUSINESSES, CHECKINS, PRODUCT_ORDERS, REVIEWERS, REVIEWS
 from quarry.streaming import jobs, upsert
 
 
@@ -121,3 +121,59 @@ def test_order_streams_match_batch_results(spark, small_root, out_dir):
     expected = distinct.groupBy("seller_id").agg(F.count(F.lit(1)).alias("orders"),
                                                  F.coalesce(F.sum("num_pieces_sold"), F.lit(0)).cast("long").alias("p"))
     assert sorted(map(tuple, totals.collect())) == sorted(map(tuple, expected.collect()))
+
+
+DIMENSIONS = (
+    [("u1", "Ana", "2010-01-01 00:00:00", "2015", 0)],
+    [("b1", "Cafe", "1 Main St", "Town", "TS", "12345", 1, "Food"), ("b2", "Bar", None, "Town", "TS", "12345", 1, "Food")],
+)
+
+
+def dimensions(spark):
+    return spark.createDataFrame(DIMENSIONS[0], REVIEWERS), spark.createDataFrame(DIMENSIONS[1], BUSINESSES)
+
+
+def test_review_table_gains_only_the_reviews_it_lacks(spark, out_dir):
+    out = os.path.join(out_dir, "out")
+    deliveries = [
+        [review("r1", "b1", 4.0, "2020-01-01 10:00:00"), review("r1", "b1", 4.0, "2020-01-01 10:00:00"), review(None, "b1", 1.0, None)],
+        [review("r1", "b1", 4.0, "2020-01-01 10:00:00"), review("r2", "b2", 2.0, "2021-05-01 10:00:00"), review("r3", "b1", 2.0, None)],
+    ]
+    for number, rows in enumerate(deliveries):
+        src = os.path.join(out_dir, f"src{number}")
+        os.makedirs(src)
+        deliver(spark, rows, REVIEWS, src, "p")
+        # Each delivery comes from a stream of its own, with a new checkpoint.
+        table = jobs.full_review_incremental_job(spark, src + "/*", *dimensions(spark), out, os.path.join(out_dir, f"ck{number}"))
+    expected = [("r1", "TS, Town, 1 Main St, 12345", 2020), ("r2", None, 2021), ("r3", "TS, Town, 1 Main St, 12345", None)]
+    columns = ["review_id", "business_address", "year"]
+    assert sorted(map(tuple, table.select(columns).collect())) == expected
+    # The last batch once more, as after a failure between its files and its commit.
+    maker = jobs.batch_name(spark, os.path.join(out_dir, "ck1"), 0)
+    batch = spark.createDataFrame(deliveries[1], REVIEWS)
+    jobs.add_missing_reviews(spark, batch, *dimensions(spark), out, maker)
+    again = jobs.read_result(spark, out, jobs.ENRICHED_SCHEMA)
+    assert sorted(map(tuple, again.select(columns).collect())) == expected
+
+
+def test_streams_without_input_give_empty_tables(spark, out_dir):
+    src = os.path.join(out_dir, "src")
+    os.makedirs(src)
+    where = lambda name: (os.path.join(out_dir, name), os.path.join(out_dir, f"ck_{name}"))
+    assert jobs.review_business_stats_job(spark, src, *where("stats")).count() == 0
+    assert jobs.full_review_incremental_job(spark, src, *dimensions(spark), *where("full")).count() == 0
+
+
+def test_daily_counts_and_latest_checkins_take_late_rows(spark, out_dir):
+    src, visits = os.path.join(out_dir, "src"), os.path.join(out_dir, "visits")
+    os.makedirs(src)
+    os.makedirs(visits)
+    reviews = [[review("a", "b", 5.0, "2020-01-02 09:00:00")], [review("a", "b", 5.0, "2020-01-02 09:00:00"), review("b", "b", 5.0, "2019-01-01 09:00:00")]]
+    lists = [[("b1", "2020-01-05 10:00:00, 2020-01-01 10:00:00")], [("b1", "2019-01-01 10:00:00"), ("b2", "2018-01-01 10:00:00")]]
+    for number in (0, 1):
+        deliver(spark, reviews[number], REVIEWS, src, f"p{number}")
+        deliver(spark, lists[number], CHECKINS, visits, f"p{number}")
+        days = jobs.review_daily_counts_job(spark, src + "/*", os.path.join(out_dir, "days"), os.path.join(out_dir, "ck_days"))
+        latest = jobs.checkin_latest_job(spark, visits + "/*", os.path.join(out_dir, "latest"), os.path.join(out_dir, "ck_latest"))
+    assert sorted(map(tuple, days.collect())) == [(dt.date(2019, 1, 1), 1), (dt.date(2020, 1, 2), 1)]
+    assert sorted(map(tuple, latest.collect())) == [("b1", dt.date(2020, 1, 5)), ("b2", dt.date(2018, 1, 1))]
