@@ -294,7 +294,7 @@ def full_review_incremental_job(
 
     stream = read_stream(spark, source, S.REVIEWS, files_per_batch)
     run(_trigger(stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(add), True, None).start())
-    return read_result(spark, out, ENRICHED_SCHEMA)
+    return read_result(spark, out, ENRICHED_SCHEMA).drop("maker")
 
 
 def tip_year_files_job(

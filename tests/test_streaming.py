@@ -147,6 +147,7 @@ def test_review_table_gains_only_the_reviews_it_lacks(spark, out_dir):
         table = jobs.full_review_incremental_job(spark, src + "/*", *dimensions(spark), out, os.path.join(out_dir, f"ck{number}"))
     expected = [("r1", "TS, Town, 1 Main St, 12345", 2020), ("r2", None, 2021), ("r3", "TS, Town, 1 Main St, 12345", None)]
     columns = ["review_id", "business_address", "year"]
+    assert "maker" not in table.columns
     assert sorted(map(tuple, table.select(columns).collect())) == expected
     # The last batch once more, as after a failure between its files and its commit.
     maker = jobs.batch_name(spark, os.path.join(out_dir, "ck1"), 0)
