@@ -12,7 +12,6 @@ from quarry.functions.dates import (
     parse_date_text,
     parse_floor_day,
     parse_timestamp,
-    year_of,
     year_range,
     years_since,
 )
@@ -37,7 +36,6 @@ __all__ = [
     "product_long",
     "split_get",
     "threshold_label",
-    "year_of",
     "year_range",
     "years_since",
 ]

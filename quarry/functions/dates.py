@@ -54,11 +54,6 @@ def parse_floor_day(col) -> Column:
     return floor_to_day(parse_timestamp(col))
 
 
-def year_of(col) -> Column:
-    """Calendar year as ``int``."""
-    return F.year(as_column(col))
-
-
 def year_range(col, year: int) -> Column:
     """``col`` lies in calendar ``year``, written as a range so Parquet can prune on it."""
     c = as_column(col)
@@ -125,4 +120,3 @@ def as_of_date(as_of=None) -> Column:
     if isinstance(as_of, Column):
         return as_of.cast("date")
     return F.lit(str(as_of)).cast("date")
-

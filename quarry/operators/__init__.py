@@ -4,14 +4,11 @@ from quarry.operators.aggregates import (
     arg_extreme_group,
     group_agg,
     group_count,
-    group_count_distinct,
-    group_mean,
-    group_sum,
     keyed,
     metrics_table,
 )
 from quarry.operators.filters import strictly_between
-from quarry.operators.joins import attach_column, dimension, lookup
+from quarry.operators.joins import attach_column
 from quarry.operators.ranking import argmax_row, bottom_k, head_rows, order_nulls_last, sort_nulls_last, top_k
 
 __all__ = [
@@ -19,15 +16,10 @@ __all__ = [
     "argmax_row",
     "attach_column",
     "bottom_k",
-    "dimension",
     "group_agg",
     "group_count",
-    "group_count_distinct",
-    "group_mean",
-    "group_sum",
     "head_rows",
     "keyed",
-    "lookup",
     "metrics_table",
     "order_nulls_last",
     "sort_nulls_last",

@@ -37,19 +37,6 @@ def group_count(df: DataFrame, key, col: str, name: str, keep_null_keys: bool =
     return group_agg(df, key, keep_null_keys, **{name: F.count(col)})
 
 
-def group_mean(df: DataFrame, key, col: str, name: str, keep_null_keys: bool = False) -> DataFrame:
-    return group_agg(df, key, keep_null_keys, **{name: F.avg(col)})
-
-
-def group_sum(df: DataFrame, key, col: str, name: str, keep_null_keys: bool = False) -> DataFrame:
-    return group_agg(df, key, keep_null_keys, **{name: F.sum(col)})
-
-
-def group_count_distinct(df: DataFrame, key, col: str, name: str, keep_null_keys: bool = False) -> DataFrame:
-    """Exact distinct count per key (two shuffles: by (key, value), then by key)."""
-    return group_agg(df, key, keep_null_keys, **{name: F.count_distinct(col)})
-
-
 def arg_extreme_group(sums: DataFrame, key: str, value: str, largest: bool) -> DataFrame:
     """One row holding the key of the group with the largest (or smallest) non-null value.
 

@@ -13,17 +13,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def dimension(df: DataFrame, key: str, renames: dict, drop=()) -> DataFrame:
-    """Ready a dimension for a lookup: keep its key and the renamed columns, drop the rest."""
-    kept = [F.col(key)] + [F.col(src).alias(dst) for src, dst in renames.items() if src not in drop]
-    return df.select(*kept)
-
-
-def lookup(fact: DataFrame, dim: DataFrame, key: str, how: str = "left") -> DataFrame:
-    """Add dimension columns to each fact row by ``key``; unmatched fact rows keep nulls."""
-    return fact.join(dim, on=key, how=how)
-
-
 def attach_column(df: DataFrame, other: DataFrame, key: str, col: str, name: str | None = None) -> DataFrame:
     """Copy ``col`` from ``other`` by ``key`` (unique in ``other``), never by row position."""
     return df.join(other.select(key, F.col(col).alias(name or col)), on=key, how="left")

@@ -9,9 +9,11 @@ amount of data moves k rows per task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quarry.operators.lineage import materialize
+
 
 def order_nulls_last(value: str, ascending: bool, keys=()):
     first = F.asc_nulls_last(value) if ascending else F.desc_nulls_last(value)
@@ -44,30 +46,32 @@ def argmax_row(df: DataFrame, value: str, key: str) -> DataFrame:
 
 
 def distributed_rank(spark, df: DataFrame, order, name: str = "rank", partitions: int | None = None) -> DataFrame:
-    """Number rows 1, 2, ... in ``order`` without moving all rows into one task.
+    """Number rows 1, 2, ... in ``order`` without moving all rows into one task."""
+    ahead = distributed_sum_before(spark, df, order, F.lit(1), name, partitions)
+    return ahead.withColumn(name, F.col(name) + 1)
 
-    Rows are range-partitioned in ``order`` (partition i holds the i-th
-    range), numbered within each partition, and offset by the row counts of
-    all earlier partitions; only the per-partition counts, one row per
-    partition, are combined in a single step.  The sorted rows are written
-    once to the shared work folder so both passes read the same data.
-    """
-    from pyspark.sql import Window
 
-    from quarry.operators.lineage import materialize
+def distributed_sum_before(
+    spark, df: DataFrame, order, value: Column, name: str, partitions: int | None = None
+) -> DataFrame:
+    """Add the sum of the whole numbers ``value`` over all rows ahead in ``order``, 0 for the first row.
 
+    Rows are range-partitioned in ``order`` (partition i holds the i-th
+    range), summed up within each partition, and offset by the sums of all
+    earlier partitions; only the per-partition sums, one row per partition,
+    are combined in a single step.  The rows are written once to the shared
+    work folder so both passes read the same data.
+    """
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, *order).withColumn("_pid", F.spark_partition_id())
-    ranged = materialize(spark, ranged, "distributed_rank")
-    counts = ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = counts.select(
-        "_pid",
-        (F.sum("_n").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1))).alias("_off"),
-    )
-    within = Window.partitionBy("_pid").orderBy(*order)
-    numbered = ranged.withColumn("_within", F.row_number().over(within))
+    ranged = df.withColumn("_value", value).repartitionByRange(n, *order).withColumn("_pid", F.spark_partition_id())
+    ranged = materialize(spark, ranged, "distributed_sums")
+    sums = ranged.groupBy("_pid").agg(F.sum("_value").alias("_sum"))
+    earlier = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sums.select("_pid", F.coalesce(F.sum("_sum").over(earlier), F.lit(0)).alias("_offset"))
+    ahead = Window.partitionBy("_pid").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    summed = ranged.withColumn("_ahead", F.coalesce(F.sum("_value").over(ahead), F.lit(0)))
     return (
-        numbered.join(offsets, "_pid")
-        .withColumn(name, (F.coalesce(F.col("_off"), F.lit(0)) + F.col("_within")).cast("long"))
-        .drop("_pid", "_within", "_off")
+        summed.join(offsets, "_pid")
+        .withColumn(name, (F.col("_offset") + F.col("_ahead")).cast("long"))
+        .drop("_pid", "_value", "_ahead", "_offset")
     )

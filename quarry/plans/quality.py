@@ -9,7 +9,9 @@ source can be corrected.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions import parse_timestamp
@@ -17,6 +19,10 @@ from quarry.sinks import write_parquet, write_parquet_by_year
 from quarry.sources import read_json_lines, read_table
 from quarry.sources import schemas as S
 
+SOURCES = (
+    "businesses", "reviewers", "reviews", "tips", "checkins", "salaries",
+    "skills", "rosters", "patients", "products", "product_orders", "sellers",
+)
 REVIEW_COLUMNS = ["review_id", "user_id", "business_id", "stars", "useful", "funny", "cool", "text", "date"]
 TYPED_REVIEW_SCHEMA = (
     "review_id string, user_id string, business_id string, stars double, useful bigint, funny bigint, "
@@ -203,6 +209,38 @@ def duplicate_reviews(reviews: DataFrame) -> DataFrame:
     )
 
 
+def source_profile(tables: dict[str, DataFrame]) -> DataFrame:
+    """Rows, nulls and distinct values of every column of every table.
+
+    Each table is read once.  Its rows become (column, value) pairs, equal
+    pairs are counted within each task before they are shuffled, and a column
+    of a table without rows still gets a row of zeros.  Values are compared
+    as stored; NaN is one value, and 0.0 equals -0.0.
+    """
+    pairs = [_column_values(name, table) for name, table in tables.items()]
+    values = reduce(DataFrame.unionByName, pairs).groupBy("table_name", "column_name", "value").agg(F.sum("n").alias("n"))
+    missing = F.when(F.col("value").isNull(), F.col("n")).otherwise(0)
+    return values.groupBy("table_name", "column_name").agg(
+        F.sum("n").alias("row_count"), F.sum(missing).alias("null_count"), F.count("value").alias("distinct_count")
+    )
+
+
+def _column_values(name: str, table: DataFrame) -> DataFrame:
+    """(table_name, column_name, value as text, n = 1) per value, and one row per column with n = 0."""
+
+    def text(field) -> Column:
+        column = F.col(f"`{field.name}`")
+        if field.dataType.typeName() in ("float", "double"):
+            column = column + F.lit(0.0).cast(field.dataType)
+        return column.cast("string")
+
+    pairs = F.array(*[F.struct(F.lit(f.name).alias("column_name"), text(f).alias("value")) for f in table.schema])
+    found = table.select(F.inline(pairs)).withColumn("n", F.lit(1))
+    names = F.array(*[F.lit(column) for column in table.columns])
+    empty = table.sparkSession.range(1).select(F.explode(names).alias("column_name"), F.lit(None).cast("string").alias("value"), F.lit(0).alias("n"))
+    return found.unionByName(empty).withColumn("table_name", F.lit(name))
+
+
 # ---------------------------------------------------------------------------
 # Bindings to the Parquet tables under a dataset root.
 
@@ -219,6 +257,10 @@ def duplicate_reviews_at(spark: SparkSession, root: str) -> DataFrame:
     return duplicate_reviews(read_table(spark, root, "reviews"))
 
 
+def source_profile_at(spark: SparkSession, root: str) -> DataFrame:
+    return source_profile({name: read_table(spark, root, name) for name in SOURCES})
+
+
 # ---------------------------------------------------------------------------
 # The same results in SQL (DuckDB).
 

@@ -12,6 +12,8 @@ The ``*_SQL`` constants state each result in plain SQL over the same tables
 
 from __future__ import annotations
 
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -46,7 +48,7 @@ FULL_REVIEW_SCHEMA = (
 )
 BUSINESS_CSV_SCHEMA = (
     "business_id string, name string, address string, city string, postal_code string, "
-    "is_open bigint, categories string, state string"
+    "is_open bigint, categories string, stated string, state string"
 )
 
 # ---------------------------------------------------------------------------
@@ -358,6 +360,17 @@ def read_year_partition(spark: SparkSession, path: str, year: int, schema: str =
     return spark.read.schema(schema).parquet(path).where(F.col("year") == F.lit(year))
 
 
+def review_word_ratings(reviews: DataFrame) -> DataFrame:
+    """For every word of the reviews' texts: the reviews that use it and their mean rating.
+
+    A word is a run of letters, marks and digits of any script, in lower case.
+    """
+    texts = reviews.where(F.col("review_id").isNotNull()).select("review_id", "text", "stars").dropDuplicates(["review_id"])
+    words = F.regexp_extract_all("text", F.lit(r"[\p{L}\p{M}\p{Nd}]+"), F.lit(0))
+    used = texts.select("stars", F.explode(F.array_distinct(F.transform(words, F.lower))).alias("word"))
+    return used.groupBy("word").agg(F.count(F.lit(1)).alias("reviews"), F.avg("stars").alias("average_stars"))
+
+
 # ---------------------------------------------------------------------------
 # Writers of the review-site outputs
 
@@ -374,11 +387,21 @@ def read_report_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
 def export_businesses_by_state(businesses: DataFrame, path: str) -> None:
     """Business directory as CSV, one folder per state; text survives a round trip unchanged.
 
+    No folder can be named for a null or an empty state, so both share the
+    default one; the files keep the state as a column too, which tells them apart.
+
     Rows are rebalanced on the state first, so each state's folder is
     written by a few tasks (a large state split across several) instead of
     every task writing a small file into every state.
     """
-    write_csv(businesses.hint("rebalance", "state"), path, partition_by="state", lossless=True)
+    rows = businesses.withColumn("stated", F.col("state")).hint("rebalance", "state")
+    write_csv(rows, path, partition_by="state", lossless=True)
+
+
+def read_businesses_by_state(spark: SparkSession, path: str) -> DataFrame:
+    """The directory as it was before :func:`export_businesses_by_state`."""
+    files = read_csv(spark, path, schema=BUSINESS_CSV_SCHEMA, header=True, lossless=True)
+    return files.withColumn("state", F.col("stated")).drop("stated")
 
 
 # ---------------------------------------------------------------------------
@@ -457,7 +480,7 @@ def full_review_for_year_at(spark: SparkSession, root: str, year: int = 2019, ou
 def business_csv_by_state_at(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     path = out or output_dir(spark, "business_csv_by_state")
     export_businesses_by_state(read_table(spark, root, "businesses"), path)
-    return read_csv(spark, path, schema=BUSINESS_CSV_SCHEMA, header=True, lossless=True)
+    return read_businesses_by_state(spark, path)
 
 
 def monthly_checkins_at(spark: SparkSession, root: str) -> DataFrame:
@@ -494,6 +517,30 @@ def business_review_profile_at(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def review_word_ratings_at(spark: SparkSession, root: str) -> DataFrame:
+    return review_word_ratings(read_table(spark, root, "reviews"))
+
+
+def review_csv_reports_at(spark: SparkSession, root: str, out: str | None = None, as_of=None) -> DataFrame:
+    """Write the six review-site reports as CSV; returns every record of the files as report, id, name and value."""
+    base = out or output_dir(spark, "review_csv_reports")
+    reports = {
+        "elite_reviews": elite_review_counts_at,
+        "worst_businesses": worst_businesses_at,
+        "best_businesses": best_businesses_at,
+        "count_reviews": reviews_per_business_at,
+        "most_useful": most_useful_users_at,
+        "elite_user": partial(years_since_elite_at, as_of=as_of),
+    }
+    records = []
+    for report, write in reports.items():
+        rows = write(spark, root, out=f"{base}/{report}")
+        name = F.col("name") if "name" in rows.columns else F.lit(None).cast("string")
+        value = F.col(rows.columns[-1]).cast("double")
+        records.append(rows.select(F.lit(report).alias("report"), F.col(rows.columns[0]).alias("id"), name.alias("name"), value.alias("value")))
+    return reduce(DataFrame.unionByName, records)
+
+
 # ---------------------------------------------------------------------------
 # The same results in SQL (DuckDB), over tables registered under their names.
 
@@ -570,7 +617,7 @@ LEFT JOIN businesses b ON v.business_id = b.business_id
 FULL_REVIEW_FOR_YEAR_SQL = f"SELECT * FROM ({FULL_REVIEW_SQL}) WHERE year = 2019"
 
 BUSINESS_CSV_BY_STATE_SQL = """
-SELECT business_id, name, address, city, postal_code, is_open, categories, nullif(state, '') AS state
+SELECT business_id, name, address, city, postal_code, is_open, categories, state
 FROM businesses
 """
 
@@ -738,3 +785,9 @@ SELECT c.category, count(*) AS businesses, CAST(coalesce(sum(r.n), 0) AS BIGINT)
        sum(r.s) / sum(r.k) AS average_stars
 FROM c LEFT JOIN r ON c.business_id = r.business_id WHERE length(c.category) > 0 GROUP BY c.category
 """
+
+REVIEW_WORD_RATINGS_SQL = r"""
+WITH r AS (SELECT DISTINCT ON (review_id) review_id, text, stars FROM reviews WHERE review_id IS NOT NULL),
+w AS (SELECT DISTINCT review_id, stars, lower(unnest(regexp_extract_all(text, '[\p{L}\p{M}\p{Nd}]+'))) AS word FROM r)
+SELECT word, count(*) AS reviews, avg(stars) AS average_stars FROM w GROUP BY word
+"""

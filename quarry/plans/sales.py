@@ -13,16 +13,21 @@ shuffle see one row per product instead of that product's orders.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions import parse_date_midnight, parse_date_text, product_long, threshold_label
-from quarry.operators import arg_extreme_group, group_agg, metrics_table, top_k
+from quarry.operators import arg_extreme_group, attach_column, group_agg, metrics_table, top_k
+from quarry.operators.ranking import distributed_sum_before
 from quarry.sinks import write_parquet
 from quarry.sources import output_dir, read_csv, read_table
 
 PROFIT_THRESHOLD = 50
 TOP_PRODUCTS = 10
+# Percent of all revenue that the A products make, and the A and B products together.
+CLASS_BOUNDS = (80, 95)
 
 # Names of the sales metrics, in report order.
 SALES_METRICS = (
@@ -238,6 +243,43 @@ def sales_report(
     return out
 
 
+def full_sales(orders: DataFrame, products: DataFrame, sellers: DataFrame) -> DataFrame:
+    """Every order row with its product's name and price, its revenue and its seller's name."""
+    sold = orders.join(products.select("product_id", "product_name", "price"), "product_id", "left")
+    return attach_column(sold, sellers, "seller_id", "seller_name").select(
+        "order_id",
+        "product_id",
+        "seller_id",
+        parse_date_midnight("date").alias("date"),
+        "num_pieces_sold",
+        "product_name",
+        "price",
+        product_long("num_pieces_sold", "price").alias("revenue"),
+        "seller_name",
+    )
+
+
+def product_revenue_classes(
+    spark: SparkSession, orders: DataFrame, products: DataFrame, bounds: tuple[int, int] = CLASS_BOUNDS
+) -> DataFrame:
+    """Every product with its revenue, the revenue of all better ones, and its class A, B or C.
+
+    Products stand in order of revenue, then id.  A product belongs to class A
+    while those ahead of it make less than the first bound's share of all
+    revenue, to B up to the second bound, and else to C.
+    """
+    pieces = group_agg(orders, "product_id", pieces=F.sum("num_pieces_sold"))
+    revenue = products.join(pieces, "product_id", "left").select(
+        "product_id", F.coalesce(product_long("pieces", "price"), F.lit(0)).alias("revenue")
+    )
+    order = [F.desc("revenue"), F.asc_nulls_last("product_id")]
+    ranked = distributed_sum_before(spark, revenue, order, F.col("revenue"), "revenue_before")
+    total = ranked.agg(F.sum("revenue")).first()[0] or 0
+    share = F.col("revenue_before").cast("decimal(20,0)") * 100
+    within = [share < F.lit(bound * Decimal(total)) for bound in bounds]
+    return ranked.withColumn("revenue_class", F.when(within[0], "A").when(within[1], "B").otherwise("C"))
+
+
 # ---------------------------------------------------------------------------
 # Bindings to the Parquet tables under a dataset root.
 
@@ -282,6 +324,15 @@ def sales_statistics_at(spark: SparkSession, root: str, out: str | None = None)
     return _written(spark, result, out or output_dir(spark, "sales_statistics"))
 
 
+def full_sales_at(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    result = full_sales(*_tables(spark, root, "product_orders", "products", "sellers"))
+    return _written(spark, result, out or output_dir(spark, "full_sales"))
+
+
+def product_revenue_classes_at(spark: SparkSession, root: str) -> DataFrame:
+    return product_revenue_classes(spark, *_tables(spark, root, "product_orders", "products"))
+
+
 # ---------------------------------------------------------------------------
 # The same results in SQL (DuckDB).
 
@@ -380,3 +431,22 @@ SELECT s.seller_id, s.seller_name, s.daily_target, CAST(coalesce(j.active_days,
        CAST(coalesce(j.target_days, 0) AS BIGINT) AS target_days
 FROM sellers s LEFT JOIN j ON s.seller_id = j.seller_id
 """
+
+FULL_SALES_SQL = f"""
+SELECT o.order_id, o.product_id, o.seller_id, CAST({_DATE} AS TIMESTAMP) AS date, o.num_pieces_sold,
+       p.product_name, p.price, {_REV} AS revenue, s.seller_name
+FROM product_orders o LEFT JOIN products p ON o.product_id = p.product_id LEFT JOIN sellers s ON o.seller_id = s.seller_id
+"""
+
+PRODUCT_REVENUE_CLASSES_SQL = """
+WITH o AS (SELECT product_id, sum(num_pieces_sold) AS pieces FROM product_orders GROUP BY product_id),
+r AS (SELECT p.product_id, CAST(coalesce(o.pieces * p.price, 0) AS BIGINT) AS revenue
+      FROM products p LEFT JOIN o ON p.product_id = o.product_id),
+b AS (SELECT *, CAST(coalesce(sum(revenue) OVER (ORDER BY revenue DESC, product_id ROWS BETWEEN UNBOUNDED PRECEDING
+                                                 AND 1 PRECEDING), 0) AS BIGINT) AS revenue_before,
+             sum(revenue) OVER () AS total FROM r)
+SELECT product_id, revenue, revenue_before,
+       CASE WHEN 100 * revenue_before < 80 * total THEN 'A' WHEN 100 * revenue_before < 95 * total THEN 'B' ELSE 'C' END
+         AS revenue_class
+FROM b
+"""

@@ -13,7 +13,7 @@ neither skews the join nor builds one huge array in a single task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions import earner_line
@@ -151,6 +151,35 @@ def high_earner_report(spark: SparkSession, salaries_csv: str, skills_csv: str,
     return spark.read.text(out)
 
 
+def roster_reconciliation(rosters: DataFrame) -> DataFrame:
+    """Per staff id: which roster holds it, and whether its names or locations differ between them.
+
+    An id may have several rows in a roster, so its sets of values are
+    compared, null being a value too.  Each value is first reduced to whether
+    either roster holds it; a set differs if one of its values stands in one
+    roster only.  Whether names and locations differ is null for an id that
+    one roster lacks.
+    """
+    values = F.explode(F.create_map(F.lit("name"), F.col("name"), F.lit("location"), F.col("location")))
+    held = (
+        rosters.where(F.col("roster").isin("inc", "mp") & F.col("id").isNotNull())
+        .select("id", (F.col("roster") == "inc").alias("inc"), values.alias("field", "value"))
+        .groupBy("id", "field", "value")
+        .agg(F.bool_or("inc").alias("inc"), F.bool_or(~F.col("inc")).alias("mp"))
+    )
+
+    def differs(field: str) -> Column:
+        return F.bool_or((F.col("field") == field) & (F.col("inc") != F.col("mp")))
+
+    both = F.bool_or("inc") & F.bool_or("mp")
+    return held.groupBy("id").agg(
+        F.bool_or("inc").alias("in_inc"),
+        F.bool_or("mp").alias("in_mp"),
+        F.when(both, differs("name")).alias("name_differs"),
+        F.when(both, differs("location")).alias("location_differs"),
+    )
+
+
 # ---------------------------------------------------------------------------
 # Bindings to the Parquet tables under a dataset root.
 
@@ -163,6 +192,10 @@ def high_earner_technology_summary_at(spark: SparkSession, root: str) -> DataFra
     return high_earner_technology_summary(read_table(spark, root, "salaries"), read_table(spark, root, "skills"))
 
 
+def roster_reconciliation_at(spark: SparkSession, root: str) -> DataFrame:
+    return roster_reconciliation(read_table(spark, root, "rosters"))
+
+
 # ---------------------------------------------------------------------------
 # The same results in SQL (DuckDB).
 
@@ -191,3 +224,16 @@ SELECT k.technology, count(*) AS lines, avg(s.salary) AS average_salary, max(s.s
 FROM salaries s JOIN skills k ON s.first = k.first AND s.last = k.last
 WHERE s.salary > 100000 GROUP BY k.technology
 """
+
+ROSTER_RECONCILIATION_SQL = """
+WITH g AS (
+  SELECT id, bool_or(roster = 'inc') AS in_inc, bool_or(roster = 'mp') AS in_mp,
+         list_sort(list(DISTINCT coalesce('=' || name, '')) FILTER (WHERE roster = 'inc')) AS n1,
+         list_sort(list(DISTINCT coalesce('=' || name, '')) FILTER (WHERE roster = 'mp')) AS n2,
+         list_sort(list(DISTINCT coalesce('=' || location, '')) FILTER (WHERE roster = 'inc')) AS l1,
+         list_sort(list(DISTINCT coalesce('=' || location, '')) FILTER (WHERE roster = 'mp')) AS l2
+  FROM rosters WHERE roster IN ('inc', 'mp') AND id IS NOT NULL GROUP BY id)
+SELECT id, in_inc, in_mp, CASE WHEN in_inc AND in_mp THEN n1 != n2 END AS name_differs,
+       CASE WHEN in_inc AND in_mp THEN l1 != l2 END AS location_differs
+FROM g
+"""

@@ -1,7 +1,6 @@
 """Sinks: JSON Lines, text, CSV and Parquet writers that replace earlier output."""
 
 from quarry.sinks.files import (
-    with_year,
     write_csv,
     write_json_lines,
     write_parquet,
@@ -10,7 +9,6 @@ from quarry.sinks.files import (
 )
 
 __all__ = [
-    "with_year",
     "write_csv",
     "write_json_lines",
     "write_parquet",

@@ -8,7 +8,6 @@ the same files as one clean run.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from quarry.sources.files import CSV_LOSSLESS
 
@@ -45,11 +44,6 @@ def write_parquet(df: DataFrame, path: str, partition_by=None) -> None:
     writer.parquet(path)
 
 
-def with_year(df: DataFrame, date_col: str, year_col: str = "year") -> DataFrame:
-    """Add the integer calendar year of ``date_col`` (null for a null date)."""
-    return df.withColumn(year_col, F.year(F.col(date_col)))
-
-
 def write_parquet_by_year(df: DataFrame, path: str, year_col: str = "year") -> None:
     """Parquet partitioned by an integer year column; null years land in the default partition.
 

@@ -11,15 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Options that make CSV text survive a write and a read unchanged: quotes are
-# escaped by doubling, leading and trailing spaces are kept, and null is
-# written as the marker \N so that an empty string stays distinct from null.
-# (A value that is literally \N reads back as null.)
-CSV_NULL_MARKER = "\\N"
+# escaped by doubling, and leading and trailing spaces are kept.  Null is an
+# empty field and an empty string a quoted one, as other programs expect.
 CSV_LOSSLESS = {
     "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "nullValue": CSV_NULL_MARKER,
 }
 
 
@@ -72,5 +69,6 @@ def read_csv(
     else:
         reader = reader.option("inferSchema", True)
     if lossless:
-        reader = reader.options(**CSV_LOSSLESS).option("multiLine", True)
+        # Spark gives empty fields this value before it reads it as null; the default would take quoted ones too.
+        reader = reader.options(**CSV_LOSSLESS, nullValue="\0").option("multiLine", True)
     return reader.csv(path)

@@ -18,7 +18,3 @@ def read_table(spark: SparkSession, root: str, name: str, columns=None) -> DataF
     """Read table ``name`` under ``root``, optionally keeping only ``columns``."""
     df = spark.read.parquet(table_path(root, name))
     return df.select(*columns) if columns else df
-
-
-def read_tables(spark: SparkSession, root: str, *names: str) -> list[DataFrame]:
-    return [read_table(spark, root, n) for n in names]

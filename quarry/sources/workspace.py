@@ -17,12 +17,15 @@ def shared_root(spark: SparkSession) -> str:
     """The session's shared work folder.
 
     ``spark.checkpoint.dir`` when set, else the checkpoint folder of the
-    context, else the SQL warehouse folder (shared storage on a cluster).
+    context.  A local session without either uses its SQL warehouse folder; a
+    cluster must name a folder that all its hosts see.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all hosts share")
         root = spark.conf.get("spark.sql.warehouse.dir")
     return root.rstrip("/")
 

@@ -45,6 +45,10 @@ CASES = [
     (reviews.category_ratings_at, reviews.CATEGORY_RATINGS_SQL, False),
     (staff.roster_location_counts_at, staff.ROSTER_LOCATION_COUNTS_SQL, False),
     (staff.high_earner_technology_summary_at, staff.HIGH_EARNER_TECHNOLOGY_SUMMARY_SQL, False),
+    (sales.full_sales_at, sales.FULL_SALES_SQL, False),
+    (sales.product_revenue_classes_at, sales.PRODUCT_REVENUE_CLASSES_SQL, False),
+    (staff.roster_reconciliation_at, staff.ROSTER_RECONCILIATION_SQL, False),
+    (reviews.review_word_ratings_at, reviews.REVIEW_WORD_RATINGS_SQL, False),
     (quality.tip_date_rejects_at, quality.TIP_DATE_REJECTS_SQL, False),
     (quality.orphan_reviews_at, quality.ORPHAN_REVIEWS_SQL, False),
     (quality.duplicate_reviews_at, quality.DUPLICATE_REVIEWS_SQL, False),
