@@ -7,13 +7,12 @@ picked the same tokens share a path.  A path with few texts is compared pair by
 pair; one with many is split by further tokens.  Runs are repeated until a pair
 at the least similarity meets with the target probability.
 
-Texts that stay together on long paths are versions of one text.  Besides being
-split further, they are compared with the one among them that shares the most
-paths with others, usually the text the others derive from, so a large group
-costs a comparison for each text and not for each pair.
+Texts that are still many on the longest path are mostly versions of one text.
+Such a crowd is compared in full: it is cut into blocks, and the common shingles
+of all texts of two blocks are counted at once, as a product of matrices.
 
-Every pair found is then checked on its whole sets.  Classes are the connected
-components of the links.
+Every pair found is checked on its whole sets, and counted once however often it
+meets.  Classes are the connected components of the links.
 
 Defined results: equal texts are one node of the join and share a class; null
 and empty texts are equal.  A text of fewer than five words is one shingle.
@@ -23,10 +22,11 @@ Texts are told apart by a 64-bit hash.  Only doc_id and text are read.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm.blocks import mixed, segment_hashes, text_blocks, window_hashes, word_spans
@@ -36,14 +36,17 @@ from quarry.sources import read_table
 
 WORDS = 5
 SIMILARITY = 0.8
-#: A pair at the least similarity meets in one run with probability 0.41 even on a path of four tokens; eight runs find 98 %.
+#: A pair at the least similarity meets in one run with probability 0.41 on a path of four tokens; eight runs find 98 %.
 RUNS = 8
 #: Tokens on the path at each level of the recursion.
-DEPTHS = (1, 2, 4, 7, 12)
+DEPTHS = (1, 2, 4)
 #: Texts on a path that are compared pair by pair.
 SMALL = 20
-#: Shortest path on which texts are compared with a common lead.
-LEAD_DEPTH = 4
+#: Bytes of shingles in a block of a crowd, and what a text counts for besides its shingles.
+BLOCK = 1 << 23
+TEXT = 1 << 11
+#: Shingles that are counted at once.
+COLUMNS = 1024
 
 
 def shingles(data: np.ndarray, offsets: np.ndarray, words: int = WORDS) -> tuple[np.ndarray, np.ndarray]:
@@ -68,7 +71,7 @@ def shingles(data: np.ndarray, offsets: np.ndarray, words: int = WORDS) -> tuple
 
 
 def _paths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each text and run, the path at every level."""
+    """For each text and run, the number of its shingles and the path at every level."""
     rng = np.random.default_rng(7)
     factors = rng.integers(1 << 62, size=(RUNS, DEPTHS[-1]), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
     for batch in batches:
@@ -86,34 +89,41 @@ def _paths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     if depth + 1 in DEPTHS:
                         levels[:, run, DEPTHS.index(depth + 1)] = path.view(np.int64)
             flat = levels.reshape(-1, len(DEPTHS))
-            columns = [np.repeat(ids[row + text[at]], RUNS), *(np.ascontiguousarray(flat[:, i]) for i in range(len(DEPTHS)))]
-            yield pa.RecordBatch.from_arrays(list(map(pa.array, columns)), names=["id", *(f"path{d}" for d in DEPTHS)])
+            sizes = np.array([len(np.unique(own)) for own in np.split(found, at[1:])])
+            columns = [np.repeat(ids[row + text[at]], RUNS), np.repeat(sizes, RUNS)]
+            columns += [np.ascontiguousarray(flat[:, i]) for i in range(len(DEPTHS))]
+            yield pa.RecordBatch.from_arrays(list(map(pa.array, columns)), names=["id", "size", *(f"path{d}" for d in DEPTHS)])
 
 
-def candidate_pairs(spark: SparkSession, texts: DataFrame) -> DataFrame:
-    """Pairs (a, b), a < b, of text hashes that met on some path."""
-    schema = "id long, " + ", ".join(f"path{d} long" for d in DEPTHS)
+def candidates(spark: SparkSession, texts: DataFrame, similarity: float) -> tuple[DataFrame, DataFrame]:
+    """Texts, by hash, that met on some path: pairs (a, b), a < b, and members of crowds (id, crowd, earlier).
+
+    ``earlier`` names the other meetings of a text that come before the crowd:
+    two texts that share one of them are compared there.  Pairs whose sizes alone
+    rule out the similarity are left out.
+    """
+
+    def alike(a: Column, b: Column) -> Column:
+        return F.least(a["size"], b["size"]) / F.greatest(a["size"], b["size"]) >= similarity
+
+    schema = "id long, size long, " + ", ".join(f"path{d} long" for d in DEPTHS)
     rows = stored(spark, texts.mapInArrow(_paths, schema).distinct(), "text_paths")
-    met = rows.groupBy("path2").agg(F.count(F.lit(1)).alias("met")).where("met > 1")
-    met = stored(spark, met, "text_path_sizes")
-    shared = rows.select("id", "path2").join(met, "path2").groupBy("id").agg(F.sum("met").alias("shared"))
-    rows = rows.join(shared, "id", "left").withColumn("shared", F.coalesce("shared", F.lit(0)))
-    pairs = []
-    for level, depth in enumerate(DEPTHS):
+    pairs, few = [], []
+    for depth in DEPTHS:
         path = f"path{depth}"
-        groups = rows.groupBy(path).agg(F.count(F.lit(1)).alias("texts"), F.max_by("id", "shared").alias("lead")).where("texts > 1")
+        groups = rows.groupBy(path).agg(F.count(F.lit(1)).alias("texts")).where("texts > 1")
         rows = stored(spark, rows.join(stored(spark, groups, "text_path_sizes"), path), "text_groups")
-        small = rows.where(F.col("texts") <= SMALL).groupBy(path).agg(F.collect_set("id").alias("ids"))
-        first = small.select("ids", F.explode("ids").alias("a"))
-        pairs.append(first.select("a", F.explode(F.filter("ids", lambda b: b > F.col("a"))).alias("b")))
-        large = rows.where(F.col("texts") > SMALL)
-        if depth >= LEAD_DEPTH:
-            pairs.append(large.where("id <> lead").select(F.least("id", "lead").alias("a"), F.greatest("id", "lead").alias("b")))
-        rows = large.drop("texts", "lead")
-    union = pairs[0]
-    for more in pairs[1:]:
-        union = union.unionByName(more)
-    return union.distinct()
+        small = rows.where(F.col("texts") <= SMALL)
+        few.append(small.select("id", F.col(path).alias("few"), F.lit(None).cast("long").alias("crowd")))
+        first = small.groupBy(path).agg(F.collect_set(F.struct("id", "size")).alias("texts")).select("texts", F.explode("texts").alias("one"))
+        later = F.filter("texts", lambda b: (b["id"] > F.col("one.id")) & alike(F.col("one"), b))
+        pairs.append(first.select(F.col("one.id").alias("a"), F.explode(F.transform(later, lambda b: b["id"])).alias("b")))
+        rows = rows.where(F.col("texts") > SMALL).drop("texts")
+    meetings = reduce(DataFrame.unionByName, few, rows.select("id", F.lit(None).cast("long").alias("few"), F.col(path).alias("crowd")))
+    meetings = meetings.groupBy("id").agg(F.collect_set("few").alias("few"), F.collect_set("crowd").alias("crowds"))
+    members = meetings.select("id", "few", "crowds", F.explode("crowds").alias("crowd"))
+    earlier = F.concat("few", F.filter("crowds", lambda other: other < F.col("crowd")))
+    return reduce(DataFrame.unionByName, pairs).distinct(), members.select("id", "crowd", earlier.alias("earlier"))
 
 
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -123,7 +133,8 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             bounds = np.searchsorted(text, np.arange(len(offsets)))
             sets = [np.unique(found[a:b]).tobytes() for a, b in zip(bounds, bounds[1:])]
             ids = batch["_hash"].slice(row, len(sets))
-            yield pa.RecordBatch.from_arrays([ids, pa.array(sets, pa.binary())], names=["id", "shingles"])
+            sizes = pa.array(map(len, sets), pa.int64())
+            yield pa.RecordBatch.from_arrays([ids, sizes, pa.array(sets, pa.binary())], names=["id", "size", "shingles"])
 
 
 def _compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -136,25 +147,107 @@ def _compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch["a"], batch["b"], pa.array(values, pa.float64())], names=["a", "b", "similarity"])
 
 
-def similar_pairs(spark: SparkSession, texts: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
-    """(a, b, similarity): pairs of different texts, by hash, whose shingle sets are similar enough."""
-    pairs = stored(spark, candidate_pairs(spark, texts), "text_pairs")
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("_hash")).distinct()
+def common_counts(sets: list[np.ndarray], ones: int, others: int) -> np.ndarray:
+    """How many values each of the first ``ones`` sets shares with each set from ``others`` on."""
+    _, codes, holders = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    owner = np.repeat(np.arange(len(sets)), [len(own) for own in sets])
+    shared = holders[codes] > 1
+    codes, owner = (np.cumsum(holders > 1) - 1)[codes[shared]], owner[shared]
+    order = np.argsort(codes, kind="stable")
+    codes, owner = codes[order], owner[order]
+    out = np.zeros((ones, len(sets) - others), np.float32)
+    for first in range(0, int(codes[-1]) + 1 if len(codes) else 0, COLUMNS):
+        low, high = np.searchsorted(codes, (first, first + COLUMNS))
+        marks = np.zeros((len(sets), COLUMNS), np.float32)
+        marks[owner[low:high], codes[low:high] - first] = 1
+        out += marks[:ones] @ marks[others:].T
+    return out
+
+
+def _block_links(table: pa.Table, similarity: float) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """For each text of two blocks, or of one: its row, and the rows and similarities of later texts linked to it."""
+    ones = int(np.count_nonzero(table["first"].to_numpy()))
+    within = table["one"][0] == table["two"][0]
+    others = 0 if within else ones
+    sets = [np.frombuffer(own.as_buffer(), np.uint64) for own in table["shingles"]]
+    both = common_counts(sets, ones, others)
+    met = common_counts([np.array(own, np.int64) for own in table["earlier"].to_pylist()], ones, others)
+    sizes = np.array([len(own) for own in sets])
+    for row in range(ones):
+        begin = row + 1 if within else 0
+        common = both[row, begin:].astype(np.float64)
+        shares = common / np.maximum(1, sizes[row] + sizes[others + begin :] - common)
+        linked = np.flatnonzero((shares >= similarity) & (met[row, begin:] == 0))
+        if len(linked):
+            yield row, others + begin + linked, shares[linked]
+
+
+def _block_pairs(table: pa.Table, similarity: float) -> pa.Table:
+    """(a, b, similarity) of the links of :func:`_block_links`."""
+    table = table.sort_by([("first", "descending")])
+    ids = table["id"].to_numpy()
+    parts = [(np.repeat(ids[row], len(linked)), ids[linked], shares) for row, linked, shares in _block_links(table, similarity)]
+    one, two, shares = map(np.concatenate, zip(*parts)) if parts else (ids[:0], ids[:0], np.zeros(0))
+    return pa.table({"a": np.minimum(one, two), "b": np.maximum(one, two), "similarity": shares})
+
+
+def _block_classes(table: pa.Table, similarity: float) -> pa.Table:
+    """(a, b, n_links): each linked text, one text of its component within the blocks, and its number of links there."""
+    table = table.sort_by([("first", "descending")])
+    ids = table["id"].to_numpy()
+    component, count = np.arange(len(ids)), np.zeros(len(ids), np.int64)
+    for row, linked, _ in _block_links(table, similarity):
+        count[row] += len(linked)
+        count[linked] += 1
+        joined = np.unique(np.append(component[linked], component[row]))
+        if len(joined) > 1:
+            component[np.isin(component, joined)] = joined[0]
+    linked = np.flatnonzero(count)
+    return pa.table({"a": ids[linked], "b": ids[component[linked]], "n_links": count[linked]})
+
+
+def _links(spark: SparkSession, texts: DataFrame, similarity: float) -> tuple[DataFrame, GroupedData]:
+    """The links (a, b, similarity) of texts that met among few, and the blocks of crowds that are still to be compared."""
+    pairs, members = candidates(spark, texts, similarity)
+    pairs, members = stored(spark, pairs, "text_pairs"), stored(spark, members, "crowd_members")
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("_hash")).unionByName(members.select(F.col("id").alias("_hash"))).distinct()
     needed = texts.select("_hash", "text").join(stored(spark, wanted, "texts_wanted"), "_hash", "left_semi")
-    sets = needed.mapInArrow(_sets, "id long, shingles binary").groupBy("id").agg(F.first("shingles").alias("shingles"))
+    sets = needed.mapInArrow(_sets, "id long, size long, shingles binary")
+    sets = sets.groupBy("id").agg(F.first("size").alias("size"), F.first("shingles").alias("shingles"))
     sets = stored(spark, sets, "text_sets")
     joined = pairs.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("left")), "a")
     joined = joined.join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("right")), "b")
     checked = joined.select("a", "b", "left", "right").mapInArrow(_compared, "a long, b long, similarity double")
-    return checked.where(F.col("similarity") >= similarity)
+
+    blocks = members.join(sets.select("id", "size"), "id").groupBy("crowd").agg(F.ceil(F.sum(F.col("size") + TEXT) / BLOCK).alias("blocks"))
+    dealt = members.join(stored(spark, blocks, "crowd_blocks"), "crowd").withColumn("own", F.pmod(F.xxhash64("id"), "blocks"))
+    dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    dealt = dealt.select(
+        "id",
+        "crowd",
+        "earlier",
+        F.least("own", "other").alias("one"),
+        F.greatest("own", "other").alias("two"),
+        (F.col("own") <= F.col("other")).alias("first"),
+    )
+    return checked.where(F.col("similarity") >= similarity), dealt.join(sets.drop("size"), "id").groupBy("crowd", "one", "two")
+
+
+def similar_pairs(spark: SparkSession, texts: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
+    """(a, b, similarity): pairs of different texts, by hash, whose shingle sets are similar enough."""
+    links, blocks = _links(spark, texts, similarity)
+    return links.unionByName(blocks.applyInArrow(lambda table: _block_pairs(table, similarity), "a long, b long, similarity double"))
 
 
 def text_classes(spark: SparkSession, documents: DataFrame) -> DataFrame:
     """(_hash, class, n_links) for texts that are similar to a different text."""
-    links = stored(spark, similar_pairs(spark, keyed_texts(documents)), "text_links")
-    ends = links.select(F.explode(F.array("a", "b")).alias("node"))
-    degrees = ends.groupBy("node").agg(F.count(F.lit(1)).alias("n_links"))
-    classes = connected_components(spark, links.select("a", "b")).join(degrees, "node")
+    links, blocks = _links(spark, keyed_texts(documents), SIMILARITY)
+    links = stored(spark, links, "text_links")
+    crowds = stored(spark, blocks.applyInArrow(lambda table: _block_classes(table, SIMILARITY), "a long, b long, n_links long"), "crowd_links")
+    ends = links.select(F.explode(F.array("a", "b")).alias("node"), F.lit(1).cast("long").alias("n_links"))
+    ends = ends.unionByName(crowds.select(F.col("a").alias("node"), "n_links"))
+    degrees = ends.groupBy("node").agg(F.sum("n_links").alias("n_links"))
+    classes = connected_components(spark, links.select("a", "b").unionByName(crowds.select("a", "b"))).join(degrees, "node")
     return stored(spark, classes.select(F.col("node").alias("_hash"), F.col("component").alias("class"), "n_links"), "text_classes")
 
 

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import hashlib
+import itertools
+import random
 from collections import Counter, defaultdict
 
 from quarry.llm import repeated_bytes, repeated_passages, similar_texts
@@ -70,6 +72,34 @@ def test_similar_texts(spark, documents, rows, no_documents):
     assert similar_texts.keep_one_of_each_class(spark, no_documents).count() == 0
 
 
+def test_links_within_a_large_group_of_versions(spark, monkeypatch):
+    # Made-up texts: versions of one text, each with its own edits.
+    rng = random.Random(3)
+    base = ["".join(rng.choices("abcdefgh", k=6)) for _ in range(400)]
+    texts = []
+    for i in range(400):
+        own = base.copy()
+        for at in rng.sample(range(400), rng.randint(2, 12)):
+            own[at] = f"edit{i}"
+        texts.append(" ".join(own))
+    sets = [shingles(text) for text in texts]
+    links = Counter()
+    for a, b in itertools.combinations(range(len(sets)), 2):
+        both = len(sets[a] & sets[b])
+        if both >= similar_texts.SIMILARITY * (len(sets[a]) + len(sets[b]) - both):
+            links.update((a, b))
+    monkeypatch.setattr(similar_texts, "BLOCK", 1 << 19)
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(4)
+    classes = {row._hash: row.n_links for row in similar_texts.text_classes(spark, documents).collect()}
+    hashes = {row.doc_id: row._h for row in documents.selectExpr("doc_id", "xxhash64(text) AS _h").collect()}
+    found = Counter({i: classes.get(own, 0) for i, own in hashes.items()})
+    assert all(found[i] <= links[i] for i in hashes)
+    assert found.total() >= 0.98 * links.total() > 0
+    keyed = documents.selectExpr("doc_id AS _doc", "xxhash64(text) AS _hash", "text")
+    pairs = [(row.a, row.b) for row in similar_texts.similar_pairs(spark, keyed).collect()]
+    assert len(pairs) == len(set(pairs)) == found.total() / 2
+
+
 def test_repeated_passages(spark, documents, rows, tmp_path_factory, no_documents):
     root = tmp_path_factory.mktemp("passages")
     documents.write.parquet(f"{root}/documents.parquet")
