@@ -1,18 +1,20 @@
 """Find benchmark questions in documents, also where their numbers, names or units were changed.
 
 Texts are turned into templates: numbers, names and units of measure become typed
-slots, and case and punctuation go.  Windows of words of the templates are joined
-by hash.  Documents give one window after another and questions one at every
-word, so a leaked stretch of 13 words or more always holds a common window.
+slots, and case and punctuation go.  Windows of seven words of the templates,
+one from every word on, are joined by hash.  A window of little but slots would
+meet every table of numbers: it is joined by its own words, and by a longer
+template.
 
-A document and a question that meet are then laid side by side.  The question
-counts as leaked if enough of its words stand in the document in place, and its
-slots are filled consistently: one value of the question always becomes the same
-value of the document.
+A document and a question that meet are then laid side by side at every shift at
+which they share a window.  The question counts as
+leaked if enough of its words are found, and its slots are filled consistently: one
+value of the question always becomes the same value of the document.
 
 Defined results: null and empty texts match nothing.  Repeated questions are
 reported each, repeated documents too.  Questions below seven words are too
-short to tell and match nothing.
+short to tell and match nothing, and so do those of which no seven words in a row
+are left.
 """
 
 from __future__ import annotations
@@ -27,6 +29,10 @@ from quarry.sources import read_table
 WINDOW = 7
 #: Least words of a window that are not slots.
 PLAIN = 4
+#: Words of the longer window where a window has too many slots.
+LONG = 13
+#: Most words of a name to either side of one of them.
+NAME = 8
 #: Share of a question's words that must stand in the document.
 COVERED = 0.6
 UNITS = "kg|g|mg|km|m|cm|mm|l|ml|miles?|feet|inches|hours?|minutes?|seconds?|days?|weeks?|years?|dollars?|euros?|percent"
@@ -45,64 +51,113 @@ def template_of(text: Column) -> Column:
     return words_of(F.regexp_replace(text, rf"(?<=\b0\s)(?:{UNITS})\b", "2"))
 
 
-def _windows(template: Column, step: int) -> Column:
-    """(at, hash) of the windows that begin at every ``step``-th word."""
+def _windows(text: Column) -> Column:
+    """(at, hash) of the windows that begin at every word."""
 
-    def windows(words: Column) -> Column:
-        last = F.size(words) - WINDOW
-        starts = F.sequence(F.lit(0), F.greatest(last, F.lit(0)), F.lit(step))
-        found = F.transform(starts, lambda at: F.struct(at.alias("at"), F.xxhash64(F.slice(words, at + 1, WINDOW)).alias("hash")))
-        return F.when(last >= 0, found)
+    def plain(words: Column) -> Column:
+        return F.size(F.filter(words, lambda word: ~word.isin("0", "1", "2"))) >= PLAIN
 
-    return let(template, windows)
+    def windows(both: Column) -> Column:
+        words, template = both["words"], both["template"]
+        last = F.size(template) - WINDOW
 
+        def window(at: Column) -> Column:
+            def hashed(own: Column) -> Column:
+                tells = plain(own)
+                value = F.when(tells, F.xxhash64(own)).otherwise(F.xxhash64(F.slice(words, at + 1, WINDOW)))
+                return F.struct(at.alias("at"), value.alias("hash"), tells.alias("tells"))
 
-def _question_windows(questions: DataFrame) -> DataFrame:
-    template = F.col("template")
-    windows = questions.select("item_id", "question", F.inline(_windows(template, 1)), "template")
-    slots = F.size(F.filter(F.slice(template, F.col("at") + 1, WINDOW), lambda word: word.isin("0", "1", "2")))
-    return windows.where(WINDOW - slots >= PLAIN).select("item_id", "question", F.col("at").alias("place"), "hash")
+            return let(F.slice(template, at + 1, WINDOW), hashed)
+
+        def with_longer(found: Column) -> Column:
+            full = F.filter(found, lambda x: ~x["tells"] & (x["at"] + LONG <= F.size(template)))
+            full = F.filter(full, lambda x: plain(F.slice(template, x["at"] + 1, LONG)))
+            longer = F.transform(full, lambda x: F.struct(x["at"].alias("at"), F.xxhash64(F.slice(template, x["at"] + 1, LONG)).alias("hash")))
+            return F.concat(F.transform(found, lambda x: F.struct(x["at"].alias("at"), x["hash"].alias("hash"))), longer)
+
+        return F.when(last >= 0, let(F.transform(F.sequence(F.lit(0), F.greatest(last, F.lit(0))), window), with_longer))
+
+    return let(F.struct(words_of(text).alias("words"), template_of(text).alias("template")), windows)
+
+
+def _laid(both: Column, shifts: Column) -> Column:
+    """(at, covered, consistent) of a question laid over a text at some shifts together."""
+
+    def same(place: Column, shift: Column) -> Column:
+        return F.coalesce(F.get(both["doc_template"], place + shift) == F.get(both["own_template"], place), F.lit(False))
+
+    def stands(place: Column, shift: Column) -> Column:
+        # With several shifts to choose from, one common word alone is chance.
+        return same(place, shift) & ((F.size(shifts) == 1) | same(place - 1, shift) | same(place + 1, shift))
+
+    def judged(hits: Column) -> Column:
+        found = F.filter(hits, lambda hit: F.size(hit["shifts"]) > 0)
+        slots = F.filter(found, lambda hit: F.get(both["own_template"], hit["place"]).isin("0", "1"))
+
+        def name(at: Column) -> Column:
+            """All words of the name that the text has at a word."""
+            around = F.sequence(F.lit(-NAME), F.lit(NAME))
+            own = F.filter(around, lambda d: F.forall(F.sequence(F.lit(0), d), lambda k: F.coalesce(F.get(both["doc_template"], at + k) == "1", F.lit(False))))
+            return F.concat_ws(" ", F.transform(own, lambda d: F.get(both["doc_words"], at + d)))
+
+        def values(hit: Column) -> Column:
+            words = F.transform(hit["shifts"], lambda shift: F.get(both["doc_words"], hit["place"] + shift))
+            names = F.transform(hit["shifts"], lambda shift: name(hit["place"] + shift))
+            return F.when(F.get(both["own_template"], hit["place"]) == "1", F.concat(words, names)).otherwise(words)
+
+        fills = F.transform(
+            slots,
+            lambda hit: F.struct(
+                F.get(both["own_words"], hit["place"]).alias("own"),
+                values(hit).alias("doc"),
+            ),
+        )
+
+        def consistent(fills: Column) -> Column:
+            # A slot may be filled by one word or a name of several, and differently at each shift; one value must fit everywhere.
+            return F.forall(
+                fills,
+                lambda fill: F.exists(fill["doc"], lambda value: F.forall(fills, lambda x: (x["own"] != fill["own"]) | F.array_contains(x["doc"], value))),
+            )
+
+        return F.struct(
+            F.get(F.get(found, F.lit(0))["shifts"], F.lit(0)).alias("at"),
+            (F.size(found) / F.size(hits)).alias("covered"),
+            let(fills, consistent).alias("consistent"),
+        )
+
+    places = F.sequence(F.lit(0), F.size(both["own_template"]) - 1)
+    hits = F.transform(places, lambda place: F.struct(place.alias("place"), F.filter(shifts, lambda shift: stands(place, shift)).alias("shifts")))
+    return let(hits, judged)
 
 
 def leaked_questions(spark: SparkSession, documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """(_doc, _hash, item_id, at, covered): the questions found in each text, with the word they begin at."""
     questions = benchmark.select("item_id", F.coalesce("text", F.lit("")).alias("question"))
-    questions = questions.withColumn("template", template_of(F.col("question")))
-    wanted = stored(spark, _question_windows(questions), "question_windows")
+    wanted = questions.select("item_id", "question", F.inline(_windows(F.col("question")))).withColumnRenamed("at", "place")
+    # Within a sentence of a document the first word of a question looks like a name.
+    within = questions.select("item_id", "question", F.inline(_windows(F.concat(F.lit("x "), "question")))).where("at = 1")
+    wanted = wanted.unionByName(within.select("item_id", "question", F.lit(0).alias("place"), "hash")).distinct()
+    wanted = stored(spark, wanted, "question_windows")
     texts = keyed_texts(documents)
-    windows = texts.select(*KEY, F.inline(_windows(template_of(F.col("text")), WINDOW)))
+    windows = texts.select(*KEY, F.inline(_windows(F.col("text"))))
     met = windows.join(wanted, "hash").select(*KEY, "item_id", "question", (F.col("at") - F.col("place")).alias("shift")).distinct()
+    met = met.groupBy(*KEY, "item_id", "question").agg(F.sort_array(F.collect_list("shift")).alias("shifts"))
     met = stored(spark, met, "questions_met")
 
-    pairs = texts.distinct().join(met, KEY)
-    start = F.greatest(F.col("shift"), F.lit(0))
-    skipped = start - F.col("shift")
-    laid = pairs.select(
-        *KEY,
-        "item_id",
-        F.col("shift").alias("at"),
-        F.size(words_of(F.col("question"))).alias("words"),
-        *(
-            F.slice(of(F.col("text")), start + 1, F.size(words_of(F.col("question")))).alias(name)
-            for name, of in (("doc_words", words_of), ("doc_template", template_of))
-        ),
-        *(
-            F.slice(of(F.col("question")), skipped + 1, F.size(words_of(F.col("question")))).alias(name)
-            for name, of in (("own_words", words_of), ("own_template", template_of))
-        ),
-    )
-    same = F.zip_with("doc_template", "own_template", lambda a, b: F.coalesce(a == b, F.lit(False)))
-    fills = F.arrays_zip("own_template", "own_words", "doc_template", "doc_words")
-    fills = F.filter(fills, lambda x: x["own_template"].isin("0", "1") & (x["own_template"] == x["doc_template"]))
-    fills = F.array_distinct(F.transform(fills, lambda x: F.struct(x["own_words"].alias("own"), x["doc_words"].alias("doc"))))
-    checked = laid.select(
-        *KEY,
-        "item_id",
-        "at",
-        (F.size(F.filter(same, lambda x: x)) / F.col("words")).alias("covered"),
-        (F.size(F.array_distinct(F.transform(fills, lambda x: x["own"]))) == F.size(fills)).alias("consistent"),
+    both = F.struct(
+        words_of(F.col("text")).alias("doc_words"),
+        template_of(F.col("text")).alias("doc_template"),
+        words_of(F.col("question")).alias("own_words"),
+        template_of(F.col("question")).alias("own_template"),
     )
-    found = checked.where((F.col("covered") >= COVERED) & F.col("consistent"))
+
+    def tried(both: Column) -> Column:
+        alone = F.transform("shifts", lambda shift: F.array(shift))
+        return F.transform(alone, lambda shifts: _laid(both, shifts))
+
+    laid = texts.distinct().join(met, KEY).select(*KEY, "item_id", F.inline(let(both, tried)))
+    found = laid.where((F.col("covered") >= COVERED) & F.col("consistent"))
     return found.groupBy(*KEY, "item_id").agg(F.min("at").alias("at"), F.max("covered").alias("covered"))
 
 
