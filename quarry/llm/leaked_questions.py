@@ -7,7 +7,8 @@ meet every table of numbers: it is joined by its own words, and by a longer
 template.
 
 A document and a question that meet are then laid side by side at every shift at
-which they share a window.  The question counts as
+which they share a window.  Words put in or left out move the rest of a question,
+so what stands in place at neighbouring shifts is added up.  The question counts as
 leaked if enough of its words are found, and its slots are filled consistently: one
 value of the question always becomes the same value of the document.
 
@@ -154,7 +155,9 @@ def leaked_questions(spark: SparkSession, documents: DataFrame, benchmark: DataF
 
     def tried(both: Column) -> Column:
         alone = F.transform("shifts", lambda shift: F.array(shift))
-        return F.transform(alone, lambda shifts: _laid(both, shifts))
+        near = F.transform("shifts", lambda a: F.filter("shifts", lambda b: (b >= a) & (b < a + F.size(both["own_words"]))))
+        together = F.filter(near, lambda shifts: F.size(shifts) > 1)
+        return F.transform(F.concat(alone, together), lambda shifts: _laid(both, shifts))
 
     laid = texts.distinct().join(met, KEY).select(*KEY, "item_id", F.inline(let(both, tried)))
     found = laid.where((F.col("covered") >= COVERED) & F.col("consistent"))

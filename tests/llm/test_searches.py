@@ -83,16 +83,18 @@ def test_leaked_questions(spark, documents, no_documents):
     assert leaked_questions.drop_leaking_documents(spark, texts, benchmark.limit(0)).count() == len(TEXTS)
 
 
-def test_short_and_dense_questions(spark):
-    # Made-up questions, and texts that hold them at any place, or full of numbers.
+def test_questions_with_moved_words_and_short_ones(spark):
+    # Made-up questions, and texts that hold them with a word put in, a longer name, at any place, or full of numbers.
+    moved = "Explain why the surface of a calm lake reflects the colours of the evening sky better than a rough one does"
+    named = "We all know that last summer Paris sold more tickets for boats than in any year before so how many did Paris sell"
     short = "Which metal melts in a warm hand"
     dense = "Add 3 5 8 13 21 34 55 89 now"
-    benchmark = spark.createDataFrame(list(enumerate([short, dense])), "item_id long, text string")
-    texts = [f"so {dense}"]
+    benchmark = spark.createDataFrame(list(enumerate([moved, named, short, dense])), "item_id long, text string")
+    texts = [moved.replace("reflects the", "reflects all the"), named.replace("Paris", "New York"), f"so {dense}"]
     texts += [" ".join(["x"] * count + [short]) for count in range(7)]
     documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     found = {(row._doc, row.item_id, row.at) for row in leaked_questions.leaked_questions(spark, documents, benchmark).collect()}
-    assert found == {(0, 1, 1)} | {(1 + count, 0, count) for count in range(7)}
+    assert found == {(0, 0, 0), (1, 1, 0), (2, 3, 1)} | {(3 + count, 2, count) for count in range(7)}
 
 
 def test_exact_passages_of_the_benchmark_are_found(spark, medium_root):
