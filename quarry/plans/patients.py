@@ -120,7 +120,7 @@ def cohort_previews(cohorts: DataFrame, n: int = PREVIEW_ROWS) -> DataFrame:
 
 def read_patients_csv(spark: SparkSession, path: str) -> DataFrame:
     """The patient register as CSV with a header row and the declared column types."""
-    return read_csv(spark, path, schema=PATIENTS, header=True)
+    return read_csv(spark, path, schema=PATIENTS, header=True, lossless=True)
 
 
 def patient_cohorts_job(spark: SparkSession, patients_csv: str, as_of=None, show: bool = True) -> DataFrame:

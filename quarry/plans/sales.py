@@ -201,7 +201,7 @@ def sales_statistics(products: DataFrame, orders: DataFrame, sellers: DataFrame)
 
 def read_sales_csv(spark: SparkSession, path: str) -> DataFrame:
     """A sales CSV with a header row and inferred column types; ids are always ``bigint``."""
-    table = read_csv(spark, path, schema=None, header=True)
+    table = read_csv(spark, path, schema=None, header=True, lossless=True)
     return table.withColumns({name: F.col(name).cast("long") for name in table.columns if name.endswith("_id")})
 
 

@@ -82,7 +82,7 @@ def merge_rosters(a: DataFrame, b: DataFrame, keys=ROSTER_KEYS) -> DataFrame:
 
 def read_roster_csv(spark: SparkSession, path: str) -> DataFrame:
     """A roster as headerless CSV with the declared columns id int, name, location."""
-    return read_csv(spark, path, schema=ROSTER, header=False)
+    return read_csv(spark, path, schema=ROSTER, header=False, lossless=True)
 
 
 def roster_merge(spark: SparkSession, roster_a_csv: str, roster_b_csv: str, outputs: dict) -> DataFrame:
@@ -141,7 +141,7 @@ def high_earner_technology_summary(salaries: DataFrame, skills: DataFrame, bound
 
 
 def read_staff_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    return read_csv(spark, path, schema=schema, header=True)
+    return read_csv(spark, path, schema=schema, header=True, lossless=True)
 
 
 def high_earner_report(spark: SparkSession, salaries_csv: str, skills_csv: str, out: str) -> DataFrame:
@@ -151,6 +151,49 @@ def high_earner_report(spark: SparkSession, salaries_csv: str, skills_csv: str,
     return spark.read.text(out)
 
 
+def staff_name_typos(salaries: DataFrame, skills: DataFrame) -> DataFrame:
+    """Names with a salary that no skill row has exactly, each with the skill names one typing error away.
+
+    One error inserts, deletes or replaces one character in either the first or
+    the last name.  Only names that share a form (:func:`_misspelt_forms`) are ever paired.
+    """
+    paid = salaries.select("first", "last").na.drop().distinct()
+    skilled = skills.select("first", "last").na.drop().distinct()
+    missing = paid.join(skilled, ["first", "last"], "left_anti")
+    ask = _misspelt_forms(missing, whole="left", shortened="right")
+    give = _misspelt_forms(skilled, whole="right", shortened="left")
+    give = give.withColumnsRenamed({"first": "skills_first", "last": "skills_last"})
+    return ask.join(give, "form").select("first", "last", "skills_first", "skills_last").distinct()
+
+
+def _misspelt_forms(names: DataFrame, whole: str, shortened: str) -> DataFrame:
+    """(first, last, form): forms that two names share if one typing error turns one into the other.
+
+    A name as it stands equals what a longer one leaves without a character:
+    ``whole`` and ``shortened`` label these, the other way round for the other names.
+    Names of equal length meet where both leave out the character at the same place.
+    """
+    forms = []
+    for changed, kept in (("first", "last"), ("last", "first")):
+        places = F.when(F.char_length(changed) > 0, F.sequence(F.lit(1), F.char_length(changed)))
+        places = F.coalesce(places, F.array().cast("array<int>"))
+
+        def form(kind: str, at: Column, text: Column, changed=changed, kept=kept) -> Column:
+            parts = {"part": F.lit(changed), "kind": F.lit(kind), "at": at, "text": text, "kept": F.col(kept)}
+            return F.struct(*(value.alias(name) for name, value in parts.items()))
+
+        def without(at: Column, changed=changed) -> Column:
+            text = F.col(changed)
+            return F.concat(F.substring(text, F.lit(1), at - 1), F.substring(text, at + 1, F.char_length(text)))
+
+        forms += [
+            F.array(form(whole, F.lit(0), F.col(changed))),
+            F.transform(places, lambda at: form(shortened, F.lit(0), without(at))),
+            F.transform(places, lambda at: form("replaced", at, without(at))),
+        ]
+    return names.select("first", "last", F.explode(F.array_distinct(F.concat(*forms))).alias("form"))
+
+
 def roster_reconciliation(rosters: DataFrame) -> DataFrame:
     """Per staff id: which roster holds it, and whether its names or locations differ between them.
 
@@ -184,6 +227,10 @@ def roster_reconciliation(rosters: DataFrame) -> DataFrame:
 # Bindings to the Parquet tables under a dataset root.
 
 
+def staff_name_typos_at(spark: SparkSession, root: str) -> DataFrame:
+    return staff_name_typos(read_table(spark, root, "salaries"), read_table(spark, root, "skills"))
+
+
 def roster_location_counts_at(spark: SparkSession, root: str) -> DataFrame:
     return roster_location_counts(read_table(spark, root, "rosters"))
 

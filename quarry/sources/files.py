@@ -7,6 +7,8 @@ extra pass over the input.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -60,8 +62,9 @@ def read_csv(
 ) -> DataFrame:
     """CSV with a declared schema (bound by position) or, without one, inferred types.
 
-    ``lossless`` reads files written by :func:`quarry.sinks.write_csv` with
-    ``lossless=True``: quoted multi-line values and padded text come back as written.
+    ``lossless`` returns every text as it was written, also one with quotes, commas,
+    line breaks or padding, or with no characters (a quoted empty field; a bare one is
+    null).  One task reads a whole file then, so keep large inputs in many files.
     """
     reader = spark.read.option("header", header).option("sep", sep)
     if schema is not None:
@@ -69,6 +72,7 @@ def read_csv(
     else:
         reader = reader.option("inferSchema", True)
     if lossless:
-        # Spark gives empty fields this value before it reads it as null; the default would take quoted ones too.
-        reader = reader.options(**CSV_LOSSLESS, nullValue="\0").option("multiLine", True)
+        # Spark gives bare empty fields this value before it reads it as null; the default would take quoted ones too.
+        # It is made up afresh, so that no text can equal it.
+        reader = reader.options(**CSV_LOSSLESS, nullValue=f"null-{uuid.uuid4().hex}").option("multiLine", True)
     return reader.csv(path)

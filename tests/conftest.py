@@ -53,6 +53,11 @@ def medium_root():
     return os.path.join(data_dir(), "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def large_root():
+    return os.path.join(data_dir(), "sf0.1")
+
+
 @pytest.fixture(scope="session")
 def odd_root():
     return os.path.join(data_dir(), "odd")

@@ -11,7 +11,7 @@ import pandas as pd
 
 TABLES = (
     "businesses reviewers reviews tips checkins salaries skills rosters patients "
-    "products product_orders sellers"
+    "products product_orders sellers review_deliveries"
 ).split()
 
 

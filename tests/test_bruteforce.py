@@ -3,9 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
+import math
 import random
+import statistics
 
 from quarry.functions import age_in_years, first_listed_year, latest_date_in_list, parse_date_text
+from quarry.operators.selection import group_medians
+from quarry.plans import staff
 
 CASES = 2000
 
@@ -79,3 +83,40 @@ def test_roster_merge_follows_the_multiplicity_law(spark):
         else:
             expected[row] = ca[row] or cb[row]
     assert got == expected
+
+
+def one_error_apart(one: str, other: str) -> bool:
+    short, long = sorted((one, other), key=len)
+    if len(short) == len(long):
+        return sum(a != b for a, b in zip(one, other)) == 1
+    return len(long) == len(short) + 1 and any(long[:i] + long[i + 1 :] == short for i in range(len(long)))
+
+
+def test_names_one_typing_error_apart(spark):
+    rng = random.Random(7)
+    # Made-up names over few letters, so that many are one or two errors apart.
+    names = lambda count: [tuple("".join(rng.choices("aé\U0001f600b", k=rng.randint(0, 4))) for _ in range(2)) for _ in range(count)]
+    paid, able = names(300), names(300)
+    salaries = spark.createDataFrame([*paid, *paid[:9], (None, "a"), ("a", None)], "first string, last string")
+    skills = spark.createDataFrame([*able, *able[:9], (None, "a"), ("b", None)], "first string, last string")
+    expected = {
+        (*a, *b)
+        for a in set(paid) - set(able)
+        for b in set(able)
+        if (a[1] == b[1] and one_error_apart(a[0], b[0])) or (a[0] == b[0] and one_error_apart(a[1], b[1]))
+    }
+    found = staff.staff_name_typos(salaries, skills).collect()
+    assert len(found) == len(expected) > 0 and set(map(tuple, found)) == expected
+
+
+def test_medians_of_any_whole_numbers(spark):
+    rng = random.Random(8)
+    rows = [(key, rng.choice([rng.randint(-(2**62), 2**62), rng.randint(-3, 3)])) for key in range(40) for _ in range(rng.randint(1, 30))]
+    groups = {}
+    for key, value in rows:
+        groups.setdefault(key, []).append(value)
+    frame = spark.createDataFrame([*rows, (1, None), (99, None)], "key long, value long")
+    found = {row.key: (row["count"], row.median) for row in group_medians(spark, frame, "key", "value").collect()}
+    assert found.keys() == groups.keys()
+    for key, values in groups.items():
+        assert found[key][0] == len(values) and math.isclose(found[key][1], statistics.median(values), rel_tol=1e-12)

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import os
 
+from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from quarry.plans import patients, reviews, sales, staff
+from quarry.sinks import write_csv
 from quarry.sources import read_table
 
 
@@ -134,3 +136,44 @@ def test_review_site_reports_all_outputs(spark, small_root, out_dir):
     tips = spark.read.parquet(outputs["tip"])
     assert dict(tips.dtypes)["date"] == "timestamp_ntz"
     assert tips.where(F.col("date").isNotNull()).select(F.max(F.hour("date"))).first()[0] == 0
+
+
+#: Made-up names that a careless reader or writer of CSV would damage.
+ODD_NAMES = ['say "hi"', "one, two", "line\nbreak", "back\\slash", "", " padded ", "\0", 'a", b', "null"]
+
+
+def odd_csv(spark, path, rows, schema, header=True):
+    write_csv(spark.createDataFrame(rows, schema), path)
+    if not header:
+        lines = spark.read.schema(schema).csv(path, header=True, multiLine=True, escape='"', ignoreLeadingWhiteSpace=False,
+                                              ignoreTrailingWhiteSpace=False, nullValue="no such text")
+        path += "_headerless"
+        lines.write.csv(path, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
+    return path
+
+
+def test_odd_names_survive_the_file_jobs(spark, out_dir):
+    numbered = list(enumerate(ODD_NAMES))
+    roster = odd_csv(spark, f"{out_dir}/roster", [(i, name, None) for i, name in numbered], "id int, name string, location string", False)
+    located = odd_csv(spark, f"{out_dir}/located", [(i, name, name) for i, name in numbered], "id int, name string, location string", False)
+    outputs = {k: f"{out_dir}/merge/{k}" for k in ("roster_a", "roster_b", "merge")}
+    merged = staff.roster_merge(spark, roster, located, outputs).collect()
+    assert sorted(map(str, merged)) == sorted(str(Row(id=i, name=n, location=x)) for i, n in numbered for x in (None, n))
+    assert staff.roster_merge(spark, located, located, outputs).count() == len(numbered)
+
+    paid = odd_csv(spark, f"{out_dir}/paid", [(name, "X", 200000) for name in ODD_NAMES], "first string, last string, salary int")
+    able = odd_csv(spark, f"{out_dir}/able", [(name, "X", name) for name in ODD_NAMES], "first string, last string, technology string")
+    lines = staff.high_earner_report(spark, paid, able, f"{out_dir}/lines").collect()
+    assert "\n".join(sorted(r.value for r in lines if "break" not in r.value and "line" not in r.value)) == "\n".join(
+        sorted(f"{name} X,{name},200000" for name in ODD_NAMES if "break" not in name)
+    )
+
+    register = odd_csv(spark, f"{out_dir}/register", [(i, name, "1990-01-01", "2015-01-01") for i, name in numbered],
+                       "patientID long, name string, dateOfBirth string, lastVisitDate string")
+    cohorts = patients.patient_cohorts_job(spark, register, as_of="2016-06-30", show=False).where("cohort = 'all_patients'")
+    assert sorted((r.patientID, r.age) for r in cohorts.collect()) == [(i, 26) for i, _ in numbered]
+    assert sorted(r.name for r in patients.read_patients_csv(spark, register).collect()) == sorted(ODD_NAMES)
+
+    goods = odd_csv(spark, f"{out_dir}/goods", [(i, name, 60) for i, name in numbered], "product_id long, product_name string, price int")
+    table = sales.read_sales_csv(spark, goods)
+    assert sorted(map(tuple, table.collect())) == [(i, name, 60) for i, name in numbered]

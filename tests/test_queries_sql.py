@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from quarry.plans import approx, graph, patients, quality, reviews, sales, staff
+from quarry.plans import approx, checkins, graph, orders, patients, quality, related, reviews, sales, search, staff
 from tests.oracle import assert_same, plan_text
 
 CASES = [
@@ -53,6 +53,13 @@ CASES = [
     (quality.orphan_reviews_at, quality.ORPHAN_REVIEWS_SQL, False),
     (quality.duplicate_reviews_at, quality.DUPLICATE_REVIEWS_SQL, False),
     (approx.top_reviewed_businesses_approx_at, approx.TOP_REVIEWED_BUSINESSES_SQL, False),
+    (related.related_businesses_at, related.RELATED_BUSINESSES_SQL, False),
+    (checkins.review_last_checkin_at, checkins.REVIEW_LAST_CHECKIN_SQL, False),
+    (checkins.checkin_streaks_at, checkins.CHECKIN_STREAKS_SQL, False),
+    (orders.product_median_revenue_at, orders.PRODUCT_MEDIAN_REVENUE_SQL, False),
+    (orders.month_seller_totals_at, orders.MONTH_SELLER_TOTALS_SQL, False),
+    (orders.products_sold_together_at, orders.PRODUCTS_SOLD_TOGETHER_SQL, False),
+    (search.review_search_at, search.REVIEW_SEARCH_SQL, False),
     (graph.reviewer_business_bipartite_degrees_at, graph.REVIEWER_BUSINESS_BIPARTITE_DEGREES_SQL, False),
 ]
 
