@@ -17,10 +17,10 @@ def all_runs(words: list[str]) -> list[tuple[int, int, int]]:
             while end + period < len(words) and words[end] == words[end + period]:
                 end += 1
             length = end - start + period
-            run = words[start : start + length]
-            shorter = any(all(a == b for a, b in zip(run, run[less:])) for less in range(1, period))
-            if length >= max(periodic_runs.LEAST, periodic_runs.TIMES * period) and not shorter:
-                found.append((start, length, period))
+            if length >= max(periodic_runs.LEAST, periodic_runs.TIMES * period):
+                run = words[start : start + length]
+                if not any(all(a == b for a, b in zip(run, run[less:])) for less in range(1, period)):
+                    found.append((start, length, period))
             start = end + 1
     return sorted(found)
 
