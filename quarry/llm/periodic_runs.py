@@ -36,6 +36,8 @@ TIMES = 4
 LEAST = 6
 #: Words from the start of one tile to that of the next, at least.
 TILE = 1 << 14
+#: Texts whose words are joined at a time.
+ROWS = 1000
 
 RUNS = "array<struct<start: bigint, length: bigint, period: bigint>>"
 
@@ -75,39 +77,56 @@ def _words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return mixed(segment_hashes(data, starts, ends) + owner.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)), owner
 
 
-def _marked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Whether any boundary of a text repeats, as a last column."""
+def _repeating(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Numbers of the texts of a block in which any boundary repeats."""
+    words, owner = _words(data, offsets)
+    longest = int(np.bincount(owner).max(initial=0))
+    found = [owner[at] for _, at, _ in repeated_boundaries(words, longest)]
+    return np.unique(np.concatenate(found)) if found else np.zeros(0, np.int64)
+
+
+def _joined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Texts that repeat no boundary with their words joined by single spaces, and the others as they are."""
     for batch in batches:
-        found = np.zeros(len(batch), bool)
-        for row, data, offsets in text_blocks(batch["text"]):
-            words, owner = _words(data, offsets)
-            longest = int(np.bincount(owner).max(initial=0))
-            for _, at, _ in repeated_boundaries(words, longest):
-                found[row + owner[at]] = True
-        yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(found)], names=[*batch.schema.names, "repeats"])
+        for at in range(0, len(batch), ROWS):
+            part = batch.slice(at, ROWS)
+            repeats = np.zeros(len(part), bool)
+            for row, data, offsets in text_blocks(part["text"]):
+                repeats[row + _repeating(data, offsets)] = True
+            words = [text.as_py().encode().split() for text in part["text"]]
+            joined = [None if own else b" ".join(held).decode() for own, held in zip(repeats, words)]
+            columns = [part["doc_id"], *(part[name] for name in KEY), part["text"], pa.array(list(map(len, words)), pa.int64())]
+            columns.append(pa.array(joined, pa.string()))
+            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", *KEY, "text", "n_words", "collapsed"])
 
 
 def _tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The tiles around the repeated boundaries of every text, their words as numbers."""
     for batch in batches:
-        for row, data, offsets in text_blocks(batch["text"], 1):
-            words, _ = _words(data, offsets)
-            if not len(words):
-                continue
-            numbers = np.unique(words, return_inverse=True)[1].astype(np.int32)
-            keys = [batch[name][row].as_py() for name in KEY]
-            for octave, at, distances in repeated_boundaries(words, len(words)):
-                # Every stretch of this length lies whole in one tile.
-                reach = 2 * TIMES * octave
-                step = max(TILE, 4 * reach)
-                for tile in np.unique(np.maximum(np.concatenate((at, at - reach)), 0) // step).tolist():
-                    first, end = tile * step, (tile + 1) * step + reach
-                    periods = np.unique(distances[(at >= first) & (at < end)]).tolist()
-                    columns = [[keys[0]], [keys[1]], [first], [periods], [numbers[first:end].tobytes()]]
+        for row, data, offsets in text_blocks(batch["text"]):
+            for text in _repeating(data, offsets).tolist():
+                words, _ = _words(data[offsets[text] : offsets[text + 1]], np.array([0, offsets[text + 1] - offsets[text]]))
+                key = [batch[name][row + text].as_py() for name in KEY]
+                tiles = list(_tiles_of(words))
+                if tiles:
+                    columns = [*([value] * len(tiles) for value in key), *map(list, zip(*tiles))]
                     kinds = [pa.int64()] * 3 + [pa.list_(pa.int64()), pa.binary()]
                     yield pa.RecordBatch.from_arrays(list(map(pa.array, columns, kinds)), names=[*KEY, "start", "periods", "words"])
 
 
+def _tiles_of(words: np.ndarray) -> Iterator[tuple[int, list[int], bytes]]:
+    """(first word, periods to look at, words) of the tiles of one text."""
+    numbers = np.unique(words, return_inverse=True)[1].astype(np.int32)
+    for octave, at, distances in repeated_boundaries(words, len(words)):
+        # Every stretch of this length lies whole in one tile.
+        reach = 2 * TIMES * octave
+        step = max(TILE, 4 * reach)
+        for tile in np.unique(np.maximum(np.concatenate((at, at - reach)), 0) // step).tolist():
+            first, end = tile * step, (tile + 1) * step + reach
+            periods = np.unique(distances[(at >= first) & (at < end)]).tolist()
+            yield first, periods, numbers[first:end].tobytes()
+
+
 def runs_in_tile(words: np.ndarray, periods: list[int]) -> list[tuple[int, int, int]]:
     """(start, end, period) of the stretches that have one of ``periods`` as least period, at least four times."""
     found = []
@@ -147,18 +166,15 @@ def _stitched(pieces: DataFrame) -> DataFrame:
 def _collapsed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each text without the words that a run repeats: all of a run after its first period."""
     for batch in batches:
-        counts, kept = [], []
+        kept = []
         for text, runs in zip(batch["text"], batch["runs"]):
             words = text.as_py().encode().split()
-            counts.append(len(words))
-            if len(runs):
-                change = np.zeros(len(words) + 1, np.int64)
-                for run in runs.as_py():
-                    change[run["start"] + run["period"]] += 1
-                    change[run["start"] + run["length"]] -= 1
-                words = [words[i] for i in np.flatnonzero(np.cumsum(change[:-1]) == 0).tolist()]
-            kept.append(b" ".join(words).decode())
-        columns = [batch["doc_id"], pa.array(counts, pa.int64()), batch["runs"], pa.array(kept, pa.string())]
+            change = np.zeros(len(words) + 1, np.int64)
+            for run in runs.as_py():
+                change[run["start"] + run["period"]] += 1
+                change[run["start"] + run["length"]] -= 1
+            kept.append(b" ".join([words[i] for i in np.flatnonzero(np.cumsum(change[:-1]) == 0).tolist()]).decode())
+        columns = [batch["doc_id"], batch["n_words"], batch["runs"], pa.array(kept, pa.string())]
         yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "n_words", "runs", "collapsed"])
 
 
@@ -169,16 +185,18 @@ def collapse_runs(documents: DataFrame) -> DataFrame:
     period.  ``collapsed`` has the words that no run repeats, with single spaces.
     """
     rows = with_key(documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text")))
-    marked = rows.mapInArrow(_marked, rows.withColumn("repeats", F.lit(True)).schema)
-    repeating = marked.where("repeats").drop("repeats")
-    tiles = repeating.select(*KEY, "text").mapInArrow(_tiles, "_doc long, _hash long, start long, periods array<long>, words binary")
-    tiles = tiles.repartition(*KEY, "start", "periods")
-    pieces = tiles.mapInArrow(_solved, "_doc long, _hash long, period long, start long, end long")
-    found = repeating.join(_stitched(pieces), KEY, "left")
-    both = found.unionByName(marked.where("NOT repeats").drop("repeats").withColumn("runs", F.lit(None).cast(RUNS)))
-    both = both.select("doc_id", "text", F.coalesce("runs", F.array().cast(RUNS)).alias("runs"))
     kind = documents.schema["doc_id"].dataType.simpleString()
-    return both.mapInArrow(_collapsed, f"doc_id {kind}, n_words long, runs {RUNS}, collapsed string")
+    tiles = rows.select(*KEY, "text").mapInArrow(_tiles, "_doc long, _hash long, start long, periods array<long>, words binary")
+    tiles = tiles.repartition(*KEY, "start", "periods")
+    runs = _stitched(tiles.mapInArrow(_solved, "_doc long, _hash long, period long, start long, end long"))
+
+    joined = rows.mapInArrow(_joined, f"doc_id {kind}, _doc long, _hash long, text string, n_words long, collapsed string")
+    none = F.array().cast(RUNS)
+    repeating = joined.where("collapsed IS NULL").drop("collapsed").join(runs, KEY, "left")
+    repeating = repeating.select("doc_id", "text", "n_words", F.coalesce("runs", none).alias("runs"))
+    repeating = repeating.mapInArrow(_collapsed, f"doc_id {kind}, n_words long, runs {RUNS}, collapsed string")
+    others = joined.where("collapsed IS NOT NULL").select("doc_id", "n_words", none.alias("runs"), "collapsed")
+    return others.unionByName(repeating)
 
 
 def run_summary(documents: DataFrame) -> DataFrame:
