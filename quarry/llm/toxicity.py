@@ -173,6 +173,9 @@ def measures(data: np.ndarray, offsets: np.ndarray, lexicon: Lexicon) -> list[np
         sums = np.concatenate(([0], np.cumsum(mask)))
         return sums[offsets[1:]] - sums[offsets[:-1]]
 
+    # Bytes at least one or two places into their text, and those with one after them.
+    into = np.arange(len(data)) - np.repeat(offsets[:-1], np.diff(offsets))
+    followed = np.append(into[1:] > 0, False)[: len(data)]
     letters, capital = _letters(data), (data >= 65) & (data <= 90)
     capitals = np.concatenate(([0], np.cumsum(capital)))
     shouted = (ends - starts > 1) & (capitals[ends] - capitals[starts] == ends - starts)
@@ -180,8 +183,10 @@ def measures(data: np.ndarray, offsets: np.ndarray, lexicon: Lexicon) -> list[np
     # Signs and digits between two letters; an apostrophe, a hyphen or a full stop hides nothing.
     hidden = np.zeros(len(data), bool)
     hidden[1:-1] = signs[1:-1] & letters[:-2] & letters[2:] & ~np.isin(data[1:-1], [39, 45, 46])
+    hidden &= (into > 0) & followed
     stretched = np.zeros(len(data), bool)
     stretched[2:] = letters[2:] & (data[2:] == data[1:-1]) & (data[2:] == data[:-2])
+    stretched &= into > 1
     return [
         np.log1p(n_words),
         np.bincount(owner, weight, count) * per_word,

@@ -27,18 +27,18 @@ def test_scores_of_texts_kept_out(spark, large_root):
 
 def test_measures():
     # Made-up texts, "dolt" standing for an insult.
-    texts = ["You DOLT! why?", "", "do.lt d0lt sooo dolt", "a b c d e f g dolt you"]
+    texts = ["You DOLT! why?", "", "o do.lt d0lt soo dolt aaa", "a b c d e f g dolt you"]
     data = np.frombuffer("".join(texts).encode(), np.uint8)
     offsets = np.cumsum([0, *map(len, texts)])
     *_, kinds = toxicity._terms(np.frombuffer(b"dolt", np.uint8), np.array([0, 4]))
     lexicon = toxicity.Lexicon(next(kinds)[1], np.array([3.5]))
     found = dict(zip(toxicity.MEASURES, toxicity.measures(data, offsets, lexicon)))
-    assert np.allclose(found["length"], np.log1p([3, 0, 6, 9]))
-    assert np.allclose(found["clear"], [1 / 3, 0, 1 / 6, 1 / 9])
+    assert np.allclose(found["length"], np.log1p([3, 0, 8, 9]))
+    assert np.allclose(found["clear"], [1 / 3, 0, 1 / 8, 1 / 9])
     assert np.allclose(found["near_you"], [1 / 3, 0, 0, 1 / 9])
     assert np.allclose(found["heaviest"], [3.5, 0, 3.5, 3.5])
     assert np.allclose(found["shouted"], [1 / 3, 0, 0, 0]) and np.allclose(found["exclaimed"], [1 / 3, 0, 0, 0])
-    assert np.allclose(found["hidden"], [0, 0, 1 / 6, 0]) and np.allclose(found["stretched"], [0, 0, 1 / 6, 0])
+    assert np.allclose(found["hidden"], [0, 0, 1 / 8, 0]) and np.allclose(found["stretched"], [0, 0, 1 / 8, 0])
 
 
 def test_odd_documents(spark, documents, no_documents, medium_root):
