@@ -39,7 +39,7 @@ BITS = 26
 #: Phrases that a task adds up at a time.
 GATHERED = 1 << 21
 #: A prefix that begins more than this share of all words has its stripe cut into parts, by next word.
-HOT_SHARE, PARTS = 1 / 1000, 64
+HOT_SHARE, HOT_PARTS = 1 / 1000, 64
 
 _BREAKS = np.isin(np.arange(256), [*b".,;:!?", *range(10, 14)])
 _SPACES = np.isin(np.arange(256), [32, 9])
@@ -107,24 +107,33 @@ def marked_phrases(phrases: DataFrame) -> Bitmap:
     return Bitmap(bytes(bits))
 
 
-def _stripes(prefixes: np.ndarray, words: np.ndarray, hot: np.ndarray) -> pa.RecordBatch:
-    """The counters of next words by prefix, from the two hashes of every phrase."""
-    part = np.where(np.isin(prefixes, hot), words % np.uint64(PARTS), np.uint64(0)).astype(np.int32)
-    order = np.lexsort((words, part, prefixes))
+def _stripes(prefixes: np.ndarray, words: np.ndarray, hot: np.ndarray, parts: int) -> pa.RecordBatch:
+    """The counters of next words by prefix, from the two hashes of every phrase; a row holds those of one part."""
+    spread = np.where(np.isin(prefixes, hot), words % np.uint64(HOT_PARTS), np.uint64(0))
+    part = (mixed(prefixes + spread) % np.uint64(parts)).astype(np.int32)
+    order = np.lexsort((words, prefixes, part))
     prefixes, part, words = prefixes[order], part[order], words[order]
-    stripe = np.ones(len(order), bool)
-    stripe[1:] = (prefixes[1:] != prefixes[:-1]) | (part[1:] != part[:-1])
+    row, stripe = np.ones((2, len(order)), bool)
+    row[1:] = part[1:] != part[:-1]
+    stripe[1:] = row[1:] | (prefixes[1:] != prefixes[:-1])
     entry = stripe.copy()
     entry[1:] |= words[1:] != words[:-1]
-    at, first = np.flatnonzero(entry), np.flatnonzero(stripe)
-    counts = np.diff(np.append(at, len(order)))
-    offsets = pa.array(np.append(np.searchsorted(at, first), len(at)), pa.int32())
-    entries = [pa.ListArray.from_arrays(offsets, pa.array(values, pa.int64())) for values in (words[at].view(np.int64), counts)]
-    return pa.RecordBatch.from_arrays([pa.array(prefixes[first].view(np.int64)), pa.array(part[first]), *entries], names=["prefix", "part", "next", "n"])
+    rows, stripes, entries = map(np.flatnonzero, (row, stripe, entry))
+    counts = np.diff(np.append(entries, len(order)))
+    within = lambda outer, inner: pa.array(np.append(np.searchsorted(inner, outer), len(inner)), pa.int32())
+    followed = within(stripes, entries)
+    counters = [pa.ListArray.from_arrays(followed, pa.array(values, pa.int64())) for values in (words[entries].view(np.int64), counts)]
+    held = pa.StructArray.from_arrays([pa.array(prefixes[stripes].view(np.int64)), *counters], names=["prefix", "next", "n"])
+    return pa.RecordBatch.from_arrays([pa.array(part[rows]), pa.ListArray.from_arrays(within(rows, stripes), held)], names=["part", "stripes"])
 
 
 def gathered_stripes(texts: DataFrame, length: int, frequent: Bitmap, hot: np.ndarray) -> DataFrame:
-    """(prefix, part, next, n): stripes of the phrases of ``length`` words whose two shorter phrases are marked."""
+    """(part, stripes): stripes of the phrases of ``length`` words whose two shorter phrases are marked.
+
+    Stripes travel together with the others of their part.  There are a few parts
+    for each shuffle partition, so they grow in number with the cluster.
+    """
+    parts = 4 * int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
@@ -141,12 +150,12 @@ def gathered_stripes(texts: DataFrame, length: int, frequent: Bitmap, hot: np.nd
                 held.append((phrases[at], words[at + length - 1]))
                 size += len(at)
                 if size >= GATHERED:
-                    yield _stripes(*map(np.concatenate, zip(*held)), hot)
+                    yield _stripes(*map(np.concatenate, zip(*held)), hot, parts)
                     held, size = [], 0
         if size:
-            yield _stripes(*map(np.concatenate, zip(*held)), hot)
+            yield _stripes(*map(np.concatenate, zip(*held)), hot, parts)
 
-    return texts.select("text", "code").mapInArrow(gathered, "prefix long, part int, next array<long>, n array<long>")
+    return texts.select("text", "code").mapInArrow(gathered, "part int, stripes array<struct<prefix: long, next: array<long>, n: array<long>>>")
 
 
 def _named(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -158,8 +167,10 @@ def _named(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def merged_stripes(stripes: DataFrame, least: int) -> DataFrame:
     """(prefix, next, n, id) of the phrases that stand at least ``least`` times, all stripes of a prefix added up."""
-    entries = stripes.repartition("prefix", "part").select("prefix", "part", F.explode(F.arrays_zip("next", "n")).alias("entry"))
-    merged = entries.groupBy("prefix", "part", F.col("entry.next").alias("next")).agg(F.sum("entry.n").alias("n"))
+    named = lambda prefix: lambda word, n: F.struct(prefix.alias("prefix"), word.alias("next"), n.alias("n"))
+    entries = F.flatten(F.transform("stripes", lambda stripe: F.zip_with(stripe["next"], stripe["n"], named(stripe["prefix"]))))
+    entries = stripes.repartition("part").select("part", F.explode(entries).alias("entry")).select("part", "entry.*")
+    merged = entries.groupBy("part", "prefix", "next").agg(F.sum("n").alias("n"))
     return merged.where(F.col("n") >= least).select("prefix", "next", "n").mapInArrow(_named, "prefix long, next long, n long, id long")
 
 
