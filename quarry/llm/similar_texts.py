@@ -8,8 +8,10 @@ pair; one with many is split by further tokens.  Runs are repeated until a pair
 at the least similarity meets with the target probability.
 
 Texts that are still many on the longest path are mostly versions of one text.
-Such a crowd is compared in full: it is cut into blocks, and the common shingles
-of all texts of two blocks are counted at once, as a product of matrices.
+Such a crowd is compared in full.  Each text is kept as its difference from one
+text of the crowd, which is small for versions; the common shingles of two texts
+follow from their differences.  The crowd is cut into blocks, and all texts of two
+blocks are compared at once, as a product of matrices.
 
 Every pair found is checked on its whole sets, and counted once however often it
 meets.  Classes are the connected components of the links.
@@ -42,7 +44,7 @@ RUNS = 8
 DEPTHS = (1, 2, 4)
 #: Texts on a path that are compared pair by pair.
 SMALL = 20
-#: Bytes of shingles in a block of a crowd, and what a text counts for besides its shingles.
+#: Bytes of differences in a block of a crowd, and what a text counts for besides its shingles.
 BLOCK = 1 << 23
 TEXT = 1 << 11
 #: Shingles that are counted at once.
@@ -133,10 +135,25 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             bounds = np.searchsorted(text, np.arange(len(offsets)))
             sets = [np.unique(found[a:b]).tobytes() for a, b in zip(bounds, bounds[1:])]
             ids = batch["_hash"].slice(row, len(sets))
-            sizes = pa.array(map(len, sets), pa.int64())
+            sizes = pa.array([len(own) // 8 for own in sets], pa.int64())
             yield pa.RecordBatch.from_arrays([ids, sizes, pa.array(sets, pa.binary())], names=["id", "size", "shingles"])
 
 
+def _differences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The shingles that only a text or only its crowd's base has, and how many of them it lacks."""
+    for batch in batches:
+        lacking, changes = [], []
+        for own, base in zip(batch["shingles"], batch["base"]):
+            own, base = (np.frombuffer(side.as_buffer(), np.uint64) for side in (own, base))
+            only = np.setxor1d(own, base, assume_unique=True)
+            changes.append(only.tobytes())
+            # What is only in the text, less what it lacks, is what it is longer by.
+            lacking.append((len(only) - len(own) + len(base)) // 2)
+        columns = [*(batch[name] for name in ("id", "crowd", "earlier", "size", "base_size")), pa.array(lacking, pa.int64())]
+        names = ["id", "crowd", "earlier", "size", "base_size", "lacking", "changes"]
+        yield pa.RecordBatch.from_arrays([*columns, pa.array(changes, pa.binary())], names=names)
+
+
 def _compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         values = []
@@ -169,13 +186,13 @@ def _block_links(table: pa.Table, similarity: float) -> Iterator[tuple[int, np.n
     ones = int(np.count_nonzero(table["first"].to_numpy()))
     within = table["one"][0] == table["two"][0]
     others = 0 if within else ones
-    sets = [np.frombuffer(own.as_buffer(), np.uint64) for own in table["shingles"]]
-    both = common_counts(sets, ones, others)
+    both = common_counts([np.frombuffer(own.as_buffer(), np.uint64) for own in table["changes"]], ones, others)
     met = common_counts([np.array(own, np.int64) for own in table["earlier"].to_pylist()], ones, others)
-    sizes = np.array([len(own) for own in sets])
+    sizes, lacking, base = (table[name].to_numpy() for name in ("size", "lacking", "base_size"))
     for row in range(ones):
         begin = row + 1 if within else 0
-        common = both[row, begin:].astype(np.float64)
+        # Both have the base's shingles but for those that either lacks; what both lack was taken off twice.
+        common = base[row] - lacking[row] - lacking[others + begin :] + both[row, begin:].astype(np.float64)
         shares = common / np.maximum(1, sizes[row] + sizes[others + begin :] - common)
         linked = np.flatnonzero((shares >= similarity) & (met[row, begin:] == 0))
         if len(linked):
@@ -219,18 +236,21 @@ def _links(spark: SparkSession, texts: DataFrame, similarity: float) -> tuple[Da
     joined = joined.join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("right")), "b")
     checked = joined.select("a", "b", "left", "right").mapInArrow(_compared, "a long, b long, similarity double")
 
-    blocks = members.join(sets.select("id", "size"), "id").groupBy("crowd").agg(F.ceil(F.sum(F.col("size") + TEXT) / BLOCK).alias("blocks"))
+    bases = stored(spark, members.groupBy("crowd").agg(F.min("id").alias("id")), "crowd_bases").join(sets, "id")
+    bases = stored(spark, bases.select("crowd", F.col("size").alias("base_size"), F.col("shingles").alias("base")), "crowd_base_sets")
+    members = members.join(sets, "id").join(bases, "crowd").select("id", "crowd", "earlier", "size", "base_size", "shingles", "base")
+    kinds = "id long, crowd long, earlier array<long>, size long, base_size long, lacking long, changes binary"
+    members = stored(spark, members.mapInArrow(_differences, kinds), "crowd_differences")
+    blocks = members.groupBy("crowd").agg(F.ceil(F.sum(F.octet_length("changes") + TEXT) / BLOCK).alias("blocks"))
     dealt = members.join(stored(spark, blocks, "crowd_blocks"), "crowd").withColumn("own", F.pmod(F.xxhash64("id"), "blocks"))
     dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     dealt = dealt.select(
-        "id",
-        "crowd",
-        "earlier",
+        *members.columns,
         F.least("own", "other").alias("one"),
         F.greatest("own", "other").alias("two"),
         (F.col("own") <= F.col("other")).alias("first"),
     )
-    return checked.where(F.col("similarity") >= similarity), dealt.join(sets.drop("size"), "id").groupBy("crowd", "one", "two")
+    return checked.where(F.col("similarity") >= similarity), dealt.groupBy("crowd", "one", "two")
 
 
 def similar_pairs(spark: SparkSession, texts: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
