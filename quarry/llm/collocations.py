@@ -24,6 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from quarry.llm.bitmap import Bitmap, marked
 from quarry.llm.blocks import mixed, segment_hashes, text_blocks, word_spans
 from quarry.llm.keys import stored
 from quarry.sources import read_table
@@ -34,8 +35,6 @@ LONGEST = 5
 #: Phrases reported for each language.
 TOP = 2000
 
-#: The first bits of a phrase's hash are its place in the bitmap of frequent phrases (8 MB).
-BITS = 26
 #: Phrases that a task adds up at a time.
 GATHERED = 1 << 21
 #: A prefix that begins more than this share of all words has its stripe cut into parts, by next word.
@@ -86,27 +85,6 @@ def _counted_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             yield pa.RecordBatch.from_arrays(columns, names=["lang", "word", "id", "n"])
 
 
-class Bitmap:
-    """Which phrases may be frequent."""
-
-    def __init__(self, bits: bytes):
-        self.bits = np.frombuffer(bits, np.uint8)
-
-    def marks(self, hashes: np.ndarray) -> np.ndarray:
-        at = (hashes >> np.uint64(64 - BITS)).astype(np.int64)
-        return (self.bits[at >> 3] >> (at & 7).astype(np.uint8)) & 1 == 1
-
-
-def marked_phrases(phrases: DataFrame) -> Bitmap:
-    """The bitmap of the phrases' ``id``; Spark makes it in parts of 4 KB."""
-    place = F.shiftrightunsigned("id", 64 - BITS) + 1
-    parts = phrases.groupBy(F.bitmap_bucket_number(place).alias("part"))
-    bits = bytearray(1 << (BITS - 3))
-    for part, found in parts.agg(F.bitmap_construct_agg(F.bitmap_bit_position(place))).collect():
-        bits[(part - 1) * len(found) : part * len(found)] = found
-    return Bitmap(bytes(bits))
-
-
 def _stripes(prefixes: np.ndarray, words: np.ndarray, hot: np.ndarray, parts: int) -> pa.RecordBatch:
     """The counters of next words by prefix, from the two hashes of every phrase; a row holds those of one part."""
     spread = np.where(np.isin(prefixes, hot), words % np.uint64(HOT_PARTS), np.uint64(0))
@@ -200,7 +178,7 @@ def frequent_phrases(spark: SparkSession, documents: DataFrame, least: int = FRE
         # At most 1 / HOT_SHARE prefixes can have this share.
         hot = shorter.where(F.col("n") > everything * HOT_SHARE).select("id").collect()
         hot = np.array([row.id for row in hot], np.int64).view(np.uint64)
-        merged = merged_stripes(gathered_stripes(texts, length, marked_phrases(shorter), hot), least)
+        merged = merged_stripes(gathered_stripes(texts, length, marked(shorter, "id"), hot), least)
         merged = stored(spark, merged, f"phrases/stripes_{length}")
         begun = shorter.select(
             F.col("id").alias("prefix"), "lang", "words", "total", F.concat("firsts", F.array("n")).alias("firsts")

@@ -31,6 +31,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.llm.bitmap import Bitmap, marked
 from quarry.llm.blocks import mixed, segment_hashes, text_blocks, window_hashes, word_spans
 from quarry.llm.keys import keyed_texts, stored
 from quarry.operators.components import connected_components
@@ -128,15 +129,23 @@ def candidates(spark: SparkSession, texts: DataFrame, similarity: float) -> tupl
     return reduce(DataFrame.unionByName, pairs).distinct(), members.select("id", "crowd", earlier.alias("earlier"))
 
 
-def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for row, data, offsets in text_blocks(batch["text"]):
-            found, text = shingles(data, offsets)
-            bounds = np.searchsorted(text, np.arange(len(offsets)))
-            sets = [np.unique(found[a:b]).tobytes() for a, b in zip(bounds, bounds[1:])]
-            ids = batch["_hash"].slice(row, len(sets))
-            sizes = pa.array([len(own) // 8 for own in sets], pa.int64())
-            yield pa.RecordBatch.from_arrays([ids, sizes, pa.array(sets, pa.binary())], names=["id", "size", "shingles"])
+def shingle_sets(texts: DataFrame, wanted: Bitmap) -> DataFrame:
+    """(id, size, shingles) of the texts that may be wanted; equal texts once."""
+
+    def sets_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            hashes = batch["_hash"].to_numpy(zero_copy_only=False).view(np.uint64)
+            batch = batch.filter(pa.array(wanted.marks(hashes)))
+            for row, data, offsets in text_blocks(batch["text"]):
+                found, text = shingles(data, offsets)
+                bounds = np.searchsorted(text, np.arange(len(offsets)))
+                sets = [np.unique(found[a:b]).tobytes() for a, b in zip(bounds, bounds[1:])]
+                ids = batch["_hash"].slice(row, len(sets))
+                sizes = pa.array([len(own) // 8 for own in sets], pa.int64())
+                yield pa.RecordBatch.from_arrays([ids, sizes, pa.array(sets, pa.binary())], names=["id", "size", "shingles"])
+
+    sets = texts.select("_hash", "text").mapInArrow(sets_of, "id long, size long, shingles binary")
+    return sets.groupBy("id").agg(F.first("size").alias("size"), F.first("shingles").alias("shingles"))
 
 
 def _differences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -227,11 +236,8 @@ def _links(spark: SparkSession, texts: DataFrame, similarity: float) -> tuple[Da
     """The links (a, b, similarity) of texts that met among few, and the blocks of crowds that are still to be compared."""
     pairs, members = candidates(spark, texts, similarity)
     pairs, members = stored(spark, pairs, "text_pairs"), stored(spark, members, "crowd_members")
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("_hash")).unionByName(members.select(F.col("id").alias("_hash"))).distinct()
-    needed = texts.select("_hash", "text").join(stored(spark, wanted, "texts_wanted"), "_hash", "left_semi")
-    sets = needed.mapInArrow(_sets, "id long, size long, shingles binary")
-    sets = sets.groupBy("id").agg(F.first("size").alias("size"), F.first("shingles").alias("shingles"))
-    sets = stored(spark, sets, "text_sets")
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("_hash")).unionByName(members.select(F.col("id").alias("_hash")))
+    sets = stored(spark, shingle_sets(texts, marked(wanted, "_hash")), "text_sets")
     joined = pairs.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("left")), "a")
     joined = joined.join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("right")), "b")
     checked = joined.select("a", "b", "left", "right").mapInArrow(_compared, "a long, b long, similarity double")
