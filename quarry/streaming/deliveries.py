@@ -82,12 +82,12 @@ def closed_days_job(
 
 CLOSED_DAYS_SQL = f"""
 WITH r AS (
-  SELECT delivered_on, try_strptime(date, '%Y-%m-%d %H:%M:%S') AS at FROM review_deliveries
+  SELECT delivered_on, try_strptime(date, '%Y-%m-%d %H:%M:%S') AS moment FROM review_deliveries
   WHERE regexp_full_match(date, '\\d{{4}}-\\d{{2}}-\\d{{2}} \\d{{2}}:\\d{{2}}:\\d{{2}}')),
-c AS (SELECT delivered_on, max(max(at)) OVER (ORDER BY delivered_on ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
-        AS clock FROM r WHERE at IS NOT NULL GROUP BY delivered_on),
-d AS (SELECT CAST(at AS DATE) AS day, coalesce(CAST(at AS DATE) + {1 + ALLOWANCE} <= clock, false) AS late
-      FROM r JOIN c USING (delivered_on) WHERE at IS NOT NULL)
+c AS (SELECT delivered_on, max(max(moment)) OVER (ORDER BY delivered_on ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+        AS clock FROM r WHERE moment IS NOT NULL GROUP BY delivered_on),
+d AS (SELECT CAST(moment AS DATE) AS day, coalesce(CAST(moment AS DATE) + {1 + ALLOWANCE} <= clock, false) AS late
+      FROM r JOIN c USING (delivered_on) WHERE moment IS NOT NULL)
 SELECT day, count(*) FILTER (NOT late) AS reviews, count(*) FILTER (late) AS dropped FROM d
-WHERE day + {1 + ALLOWANCE} <= (SELECT max(at) FROM r) GROUP BY day
+WHERE day + {1 + ALLOWANCE} <= (SELECT max(moment) FROM r) GROUP BY day
 """

@@ -7,7 +7,9 @@ import random
 
 import pytest
 
+from quarry.sources import read_table
 from quarry.streaming import deliveries
+from tests.oracle import assert_same
 
 SCHEMA = deliveries.DELIVERED
 
@@ -69,3 +71,10 @@ def test_failed_batch_is_taken_up_again(spark, out_dir, monkeypatch):
     with pytest.raises(Exception, match="stopped"):
         job()
     assert sorted(map(tuple, job().collect())) == expected(batches)
+
+
+@pytest.mark.parametrize("dataset", ["medium_root", "odd_root"])
+def test_all_deliveries_at_once(spark, request, dataset):
+    root = request.getfixturevalue(dataset)
+    counts = deliveries.delivered_counts(read_table(spark, root, "review_deliveries"))
+    assert_same(deliveries.closed_days(counts), deliveries.CLOSED_DAYS_SQL, root)
