@@ -15,11 +15,11 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions import parse_date_midnight, parse_date_text, product_long, threshold_label
-from quarry.operators import arg_extreme_group, attach_column, group_agg, metrics_table, top_k
+from quarry.operators import attach_column, group_agg, metrics_table, top_k
 from quarry.operators.ranking import distributed_sum_before
 from quarry.sinks import write_parquet
 from quarry.sources import output_dir, read_csv, read_table
@@ -169,25 +169,35 @@ def seller_target_attainment_at(spark: SparkSession, root: str) -> DataFrame:
 def sales_metrics_row(products: DataFrame, orders: DataFrame, sellers: DataFrame) -> DataFrame:
     """The seven sales metrics as one typed row (ids keep their exact integer values).
 
-    Each metric is a scalar subquery over its own aggregate, so the row is
-    one lazy plan with no cross join, and no value passes through the driver.
+    Orders are scanned twice: summed up by seller, and joined to their prices.
+    Both are reduced to one row of metrics, which the result takes as a scalar
+    subquery, so it is one lazy plan with no cross join.  Ties go to the smallest id.
     """
-    pieces = group_agg(orders, "seller_id", pieces=F.sum("num_pieces_sold"))
-    best_seller = arg_extreme_group(pieces, "seller_id", "pieces", largest=True)
-    worst_seller = arg_extreme_group(pieces, "seller_id", "pieces", largest=False)
+
+    def least(key: str, value: Column) -> Column:
+        return F.min_by(key, F.when(F.col(key).isNotNull() & value.isNotNull(), F.struct(value, F.col(key))))
+
+    pieces = orders.groupBy("seller_id").agg(F.sum("num_pieces_sold").alias("pieces"), F.count("order_id").alias("orders"))
+    by_seller = pieces.select(
+        F.struct(
+            F.coalesce(F.sum("orders"), F.lit(0)).alias("sales_count"),
+            least("seller_id", -F.col("pieces")).alias("best_seller_id"),
+            least("seller_id", F.col("pieces")).alias("worst_seller_id"),
+        )
+    )
     revenue = orders.select("order_id", "product_id", "num_pieces_sold").join(
         products.select("product_id", "price"), "product_id", "left"
     ).select("order_id", product_long("num_pieces_sold", "price").alias("revenue"))
-    best_order = arg_extreme_group(revenue, "order_id", "revenue", largest=True)
-    return orders.sparkSession.range(1).select(
+    by_order = revenue.select(
+        F.struct(F.avg("revenue").alias("average_revenue"), least("order_id", -F.col("revenue")).alias("best_order_id"))
+    )
+    metrics = orders.sparkSession.range(1).select(
         products.select(F.count("product_id")).scalar().alias("products_count"),
-        orders.select(F.count("order_id")).scalar().alias("sales_count"),
         sellers.select(F.count("seller_id")).scalar().alias("sellers_count"),
-        revenue.select(F.avg("revenue")).scalar().alias("average_revenue"),
-        best_seller.scalar().alias("best_seller_id"),
-        worst_seller.scalar().alias("worst_seller_id"),
-        best_order.scalar().alias("best_order_id"),
+        by_seller.scalar().alias("by_seller"),
+        by_order.scalar().alias("by_order"),
     )
+    return metrics.select("products_count", "sellers_count", "by_seller.*", "by_order.*").select(*SALES_METRICS)
 
 
 def sales_statistics(products: DataFrame, orders: DataFrame, sellers: DataFrame) -> DataFrame:
