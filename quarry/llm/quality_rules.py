@@ -133,7 +133,7 @@ def _measured(data: np.ndarray, offsets: np.ndarray) -> list[np.ndarray]:
 
 
 def measure_quality(documents: DataFrame) -> DataFrame:
-    """``documents`` with the measures of each ``text`` in a struct column ``quality``'s place, one row per input row.
+    """``documents`` with the measures of each ``text``, one row per input row; columns named like a measure are replaced.
 
     Columns added: n_words, word_chars (code points in words), n_symbols
     (``#*$%&|<>``), n_dup_lines (lines with a word that equal an earlier one),
