@@ -26,6 +26,8 @@ SALARY_BOUND = 100_000
 ROSTER_KEYS = ("id", "name", "location")
 # Copies emitted per task step when expanding repeat counts into rows.
 EXPAND_CHUNK = 10_000
+# Names that one task takes apart when looking for typing errors; each has a few dozen forms.
+TASK_NAMES = 50_000
 
 
 def expand_counts(df: DataFrame, count_col: str, chunk: int = EXPAND_CHUNK) -> DataFrame:
@@ -157,17 +159,23 @@ def staff_name_typos(salaries: DataFrame, skills: DataFrame) -> DataFrame:
     One error inserts, deletes or replaces one character in either the first or
     the last name.  Only names that share a form (:func:`_misspelt_forms`) are ever paired.
     """
+    # Names are short and their forms many, so the number of tasks follows the names and not their size.
+    parts = max(salaries.sparkSession.sparkContext.defaultParallelism, -(-(salaries.count() + skills.count()) // TASK_NAMES))
     paid = salaries.select("first", "last").na.drop().distinct()
     skilled = skills.select("first", "last").na.drop().distinct()
     missing = paid.join(skilled, ["first", "last"], "left_anti")
-    ask = _misspelt_forms(missing, whole="left", shortened="right")
-    give = _misspelt_forms(skilled, whole="right", shortened="left")
+    ask = _misspelt_forms(missing.repartition(parts), whole="left", shortened="right").repartition(parts, "form")
+    give = _misspelt_forms(skilled.repartition(parts), whole="right", shortened="left").repartition(parts, "form")
     give = give.withColumnsRenamed({"first": "skills_first", "last": "skills_last"})
-    return ask.join(give, "form").select("first", "last", "skills_first", "skills_last").distinct()
+    # Different forms may share a hash.
+    one_error = ((F.col("last") == F.col("skills_last")) & (F.levenshtein("first", "skills_first") == 1)) | (
+        (F.col("first") == F.col("skills_first")) & (F.levenshtein("last", "skills_last") == 1)
+    )
+    return ask.join(give, "form").where(one_error).select("first", "last", "skills_first", "skills_last").distinct()
 
 
 def _misspelt_forms(names: DataFrame, whole: str, shortened: str) -> DataFrame:
-    """(first, last, form): forms that two names share if one typing error turns one into the other.
+    """(first, last, form): hashes of the forms that two names share if one typing error turns one into the other.
 
     A name as it stands equals what a longer one leaves without a character:
     ``whole`` and ``shortened`` label these, the other way round for the other names.
@@ -179,8 +187,7 @@ def _misspelt_forms(names: DataFrame, whole: str, shortened: str) -> DataFrame:
         places = F.coalesce(places, F.array().cast("array<int>"))
 
         def form(kind: str, at: Column, text: Column, changed=changed, kept=kept) -> Column:
-            parts = {"part": F.lit(changed), "kind": F.lit(kind), "at": at, "text": text, "kept": F.col(kept)}
-            return F.struct(*(value.alias(name) for name, value in parts.items()))
+            return F.xxhash64(F.lit(changed), F.lit(kind), at, text, F.col(kept))
 
         def without(at: Column, changed=changed) -> Column:
             text = F.col(changed)
