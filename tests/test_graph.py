@@ -54,6 +54,24 @@ def test_centrality_matches_power_iteration(spark, small_root):
     assert all(ranked[i].score >= ranked[i + 1].score for i in range(n - 1))
 
 
+def test_centrality_settles_in_few_steps(spark, monkeypatch):
+    rows = [(f"u{i}", f"b{i + step:02}") for i in range(30) for step in (0, 1)]
+    reviews = spark.createDataFrame(rows, "user_id string, business_id string")
+    hops, for_parts = [], graph._for_parts
+    monkeypatch.setattr(graph, "_for_parts", lambda frame: hops.append(1) or for_parts(frame))
+    scores = {r.business_id: r.score for r in graph.business_centrality(spark, reviews, tolerance=1e-3).collect()}
+    # A plain walk takes some forty steps of two hops.
+    assert len(hops) <= 2 * 18
+    expected = np.full(31, 1 / 31)
+    step = np.zeros((31, 31))
+    for i in range(30):
+        for a in (i, i + 1):
+            step[a, i : i + 2] += 0.5 / (1 if a in (0, 30) else 2)
+    for _ in range(300):
+        expected = 0.15 / 31 + 0.85 * expected @ step
+    assert np.allclose([scores[b] for b in sorted(scores)], expected, rtol=1e-3)
+
+
 def test_graph_jobs_on_reviews_without_reviewers(spark):
     rows = [("r1", None, "b1"), ("r2", None, "b2")]
     reviews = spark.createDataFrame(rows, "review_id string, user_id string, business_id string")
