@@ -30,6 +30,8 @@ from quarry.streaming.jobs import batch_name, read_result, read_stream, run
 
 # Hash buckets of a store; pick so that one bucket holds roughly a file's worth of rows.
 BUCKETS = 16
+# Rows that one task of a merge compares, or nearly.
+TASK_ROWS = 250_000
 
 
 ARRIVAL = "_arrival struct<batch: bigint, modified: timestamp, file: string, row: bigint>"
@@ -58,6 +60,18 @@ def snapshot_number(spark: SparkSession, store: str, schema: str, maker: str) ->
     return 0 if known["last"] is None else known["last"] + 1
 
 
+def latest_rows(rows: DataFrame, key: str, values: list[str], least: int) -> DataFrame:
+    """The row of each key that arrived last, with its bucket, compared in ``least`` tasks or more.
+
+    Spark deals work by bytes, but short rows take far more memory in a task than
+    in files.  So tasks are cut by the number of rows.
+    """
+    tasks = max(least, -(-rows.count() // TASK_ROWS))
+    latest = F.max_by(F.struct(*values), F.col("_arrival"))
+    dealt = rows.repartition(tasks, "bucket", key)
+    return dealt.groupBy("bucket", key).agg(latest.alias("_latest")).select("bucket", key, "_latest.*")
+
+
 def merge_batch(
     spark: SparkSession, batch: DataFrame, store: str, key: str, schema: str, maker: str, buckets: int = BUCKETS
 ) -> None:
@@ -65,10 +79,9 @@ def merge_batch(
 
     ``batch`` holds the source columns and ``_modified``, ``_file`` and ``_row``.
     Only the buckets the batch touches are read and rewritten; the bucket
-    list is bounded by ``buckets``, so it is broadcast.  The latest row per
-    key is chosen by an aggregate, so copies of one key are reduced inside
-    each task before any shuffle.  Rows are then gathered by bucket, and a
-    large bucket is written by several tasks.
+    list is bounded by ``buckets``, so it is broadcast.  Once the latest row per
+    key is chosen, rows are gathered by bucket, and a large bucket is written by
+    several tasks.
     """
     number = snapshot_number(spark, store, schema, maker)
     columns = [f.strip().split(" ")[0] for f in schema.split(",")]
@@ -85,8 +98,7 @@ def merge_batch(
     previous = current(spark, store, schema, before=number).join(touched, "bucket", "left_semi").drop("batch", "maker")
     both = previous.unionByName(incoming)
     values = [c for c in columns if c != key] + ["_arrival"]
-    latest = F.max_by(F.struct(*values), F.col("_arrival"))
-    merged = both.groupBy("bucket", key).agg(latest.alias("_latest")).select("bucket", key, "_latest.*")
+    merged = latest_rows(both, key, values, buckets)
     path = f"{store}/batch={number}/maker={maker}"
     merged.hint("rebalance", "bucket").write.mode("overwrite").partitionBy("bucket").parquet(path)
 
@@ -116,7 +128,7 @@ def upsert_stream(
     )
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        # The batch is read twice (its bucket list and its rows): keep it for the merge.
+        # The batch is read several times (its bucket list, its size and its rows): keep it for the merge.
         batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             merge_batch(spark, batch, store, key, schema, batch_name(spark, checkpoint, batch_id), buckets)

@@ -178,3 +178,13 @@ def test_daily_counts_and_latest_checkins_take_late_rows(spark, out_dir):
         latest = jobs.checkin_latest_job(spark, visits + "/*", os.path.join(out_dir, "latest"), os.path.join(out_dir, "ck_latest"))
     assert sorted(map(tuple, days.collect())) == [(dt.date(2019, 1, 1), 1), (dt.date(2020, 1, 2), 1)]
     assert sorted(map(tuple, latest.collect())) == [("b1", dt.date(2020, 1, 5)), ("b2", dt.date(2018, 1, 1))]
+
+
+def test_tasks_of_a_merge_are_cut_by_rows(spark, monkeypatch):
+    monkeypatch.setattr(upsert, "TASK_ROWS", 500)
+    arrival = "struct(0L AS batch, timestamp'2020-01-01' AS modified, 'f' AS file, id AS row) AS _arrival"
+    rows = spark.range(20_000).selectExpr("id % 10000 AS key", "id AS value", "int(id % 4) AS bucket", arrival)
+    latest = upsert.latest_rows(rows, "key", ["value", "_arrival"], 2)
+    tasks = latest.groupBy(F.spark_partition_id()).count().collect()
+    assert max(row["count"] for row in tasks) <= 500
+    assert latest.where("value = key + 10000").count() == latest.count() == 10_000
