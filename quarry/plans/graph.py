@@ -155,8 +155,8 @@ def reviewer_business_bipartite_degrees_at(spark: SparkSession, root: str) -> Da
 
 
 def business_scores_at(spark: SparkSession, root: str) -> DataFrame:
-    """The scores alone, settled further than the ranking needs so that each is within 1e-6 of its limit."""
-    ranked = business_centrality(spark, read_table(spark, root, "reviews"), tolerance=TOLERANCE / 10)
+    """The scores alone, settled further than the ranking needs: nine digits of each are right."""
+    ranked = business_centrality(spark, read_table(spark, root, "reviews"), tolerance=TOLERANCE / 1000)
     return ranked.select("business_id", "score")
 
 
