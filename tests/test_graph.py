@@ -72,6 +72,25 @@ def test_centrality_settles_in_few_steps(spark, monkeypatch):
     assert np.allclose([scores[b] for b in sorted(scores)], expected, rtol=1e-3)
 
 
+def test_only_busy_nodes_of_the_ranking_are_dealt_in_parts(spark, monkeypatch):
+    rows = [(f"u{i % 7}", f"b{i % 5}") for i in range(20)] + [(f"u{i}", "b0") for i in range(7)]
+    reviews = spark.createDataFrame(rows, "user_id string, business_id string")
+    sizes, for_parts = [], graph._for_parts
+
+    def counted(frame):
+        sizes.append((frame.count(), for_parts(frame).count()))
+        return for_parts(frame)
+
+    monkeypatch.setattr(graph, "_for_parts", counted)
+    whole = {r.business_id: (r.score, r.reviewers) for r in graph.business_centrality(spark, reviews, tolerance=0.1).collect()}
+    assert sizes and all(before == after for before, after in sizes)
+    sizes.clear()
+    monkeypatch.setattr(graph, "PART_EDGES", 2)
+    parted = {r.business_id: (r.score, r.reviewers) for r in graph.business_centrality(spark, reviews, tolerance=0.1).collect()}
+    assert all(before < after for before, after in sizes)
+    assert whole.keys() == parted.keys() and np.allclose([whole[b] for b in whole], [parted[b] for b in whole], rtol=1e-12)
+
+
 def test_graph_jobs_on_reviews_without_reviewers(spark):
     rows = [("r1", None, "b1"), ("r2", None, "b2")]
     reviews = spark.createDataFrame(rows, "review_id string, user_id string, business_id string")
