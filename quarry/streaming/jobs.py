@@ -29,6 +29,8 @@ state store provider so that state lives on local disk, not in the JVM heap.
 from __future__ import annotations
 
 import json
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -40,6 +42,8 @@ from quarry.plans.reviews import FULL_REVIEW_SCHEMA, TIPS_BY_YEAR_SCHEMA, denorm
 from quarry.sources import schemas as S
 
 ENRICHED_SCHEMA = f"review_id string, {FULL_REVIEW_SCHEMA}"
+# Rows of a batch that one task compares or looks up, or nearly.
+TASK_ROWS = 100_000
 
 # ---------------------------------------------------------------------------
 # Plumbing
@@ -181,6 +185,23 @@ def enriched_reviews(reviews: DataFrame, reviewers: DataFrame, businesses: DataF
     return denormalise(review_facts(reviews, keep_id=True), reviewers, businesses)
 
 
+@contextmanager
+def tasks_by_rows(batch: DataFrame) -> Iterator[None]:
+    """Within this context, shuffles of ``batch`` are dealt to more tasks the more rows it has.
+
+    Set for the session, not by ``repartition``: only then does Spark still split
+    the partition of a heavily reviewed business.  The session's own number is the
+    least, and holds again afterwards.
+    """
+    conf, name = batch.sparkSession.conf, "spark.sql.shuffle.partitions"
+    own = conf.get(name)
+    conf.set(name, str(max(int(own), -(-batch.count() // TASK_ROWS))))
+    try:
+        yield
+    finally:
+        conf.set(name, own)
+
+
 def add_missing_reviews(
     spark: SparkSession, batch: DataFrame, reviewers: DataFrame, businesses: DataFrame, out: str, maker: str
 ) -> None:
@@ -194,7 +215,8 @@ def add_missing_reviews(
     fresh = batch.where(F.col("review_id").isNotNull()).join(stored.select("review_id"), "review_id", "left_anti")
     rows = enriched_reviews(fresh.dropDuplicates(["review_id"]), reviewers, businesses)
     writer = rows.withColumn("maker", F.lit(maker)).hint("rebalance", "year").write.mode("overwrite")
-    writer.option("partitionOverwriteMode", "dynamic").partitionBy("year", "maker").parquet(out)
+    with tasks_by_rows(batch):
+        writer.option("partitionOverwriteMode", "dynamic").partitionBy("year", "maker").parquet(out)
 
 
 # ---------------------------------------------------------------------------

@@ -188,3 +188,22 @@ def test_tasks_of_a_merge_are_cut_by_rows(spark, monkeypatch):
     tasks = latest.groupBy(F.spark_partition_id()).count().collect()
     assert max(row["count"] for row in tasks) <= 500
     assert latest.where("value = key + 10000").count() == latest.count() == 10_000
+
+
+def test_tasks_of_a_batch_of_reviews_are_cut_by_rows(spark, out_dir, monkeypatch):
+    monkeypatch.setattr(jobs, "TASK_ROWS", 500)
+    batch = spark.range(20_000).selectExpr("concat('r', id) AS review_id")
+    names = ["spark.sql.shuffle.partitions", "spark.sql.adaptive.enabled"]
+    before = [spark.conf.get(name) for name in names]
+    # Adaptive execution would join such small tasks.
+    spark.conf.set(names[1], "false")
+    try:
+        # Rows carry the number of the task that told their ids apart.
+        monkeypatch.setattr(jobs, "enriched_reviews", lambda rows, *_: rows.selectExpr("review_id", "spark_partition_id() AS year"))
+        jobs.add_missing_reviews(spark, batch, *dimensions(spark), out_dir, "m")
+    finally:
+        spark.conf.set(names[1], before[1])
+    tasks = spark.read.parquet(out_dir).groupBy("year").count().collect()
+    assert sum(row["count"] for row in tasks) == 20_000
+    assert max(row["count"] for row in tasks) < 1000
+    assert [spark.conf.get(name) for name in names] == before
